@@ -159,3 +159,9 @@ def build_training_table(
         .withColumn("label_rule_version", F.lit(study.label_rule))
         .select("person_id", *features, *LABEL_COLUMNS)
     )
+
+
+def label_rule_of(table: DataFrame) -> str | None:
+    """The rule by which a training table was labeled, or None if it has no rows."""
+    row = table.select("label_rule_version").first()
+    return row and row.label_rule_version

@@ -74,11 +74,11 @@ def run_cards(predictions: DataFrame) -> DataFrame:
     return cards.groupBy("run_name").agg(*named(**picks))
 
 
-def leaderboard(cards: DataFrame) -> DataFrame:
-    """The headline figures of ``run_cards``, ranked by validation macro F1."""
-    described = [name for name in cards.columns if name not in ("validation", "test")]
+def leaderboard(cards: DataFrame, *kept: str) -> DataFrame:
+    """The headline figures and ``kept`` columns of ``run_cards``, ranked by validation macro F1."""
     return cards.where("validation IS NOT NULL").select(
-        *described,
+        "run_name",
+        *kept,
         *named(
             n_validation="validation.members",
             n_test="coalesce(test.members, 0)",

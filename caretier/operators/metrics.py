@@ -14,6 +14,12 @@ from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 
 AUDIT_COLUMNS = ("gender", "race", "age_band")
 
+SCORE_CARD_TYPE = """struct<
+    members: bigint, macro_f1: double, accuracy: double, high_risk_recall: double,
+    roc_auc_ovr: double,
+    per_class: map<string, struct<precision: double, recall: double, f1: double, support: bigint>>,
+    confusion_matrix: array<array<bigint>>>"""
+
 _CLASSES = range(len(RISK_CLASSES))
 _TIERS = array_of(map(quoted, RISK_CLASSES))
 

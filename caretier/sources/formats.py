@@ -4,7 +4,7 @@ Each ``save_*`` function replaces the dataset at its path and returns the writte
 later steps read the files instead of computing the rows again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
     # With a null marker that no value has, an empty field is null but "" stays empty text.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 
@@ -85,10 +85,11 @@ def save_matrix(encoded: DataFrame, path: str, width: int, ids: Sequence[str] =
     return written.selectExpr(*ids, f"array({', '.join(fields)}) AS features")
 
 
-def save_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write independent reports side by side, each as JSON in ``folder`` under its name."""
-    spark = next(iter(reports.values())).sparkSession
+def save_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and write independent reports side by side, each as JSON under its name."""
     written = map_concurrently(
-        spark, lambda name: save_json(reports[name], f"{folder}/{name}"), reports
+        spark, lambda name: save_json(reports[name](), f"{folder}/{name}"), reports
     )
     return dict(zip(reports, written))
