@@ -1,33 +1,40 @@
-"""Diagnosis codes, concept ids and age bands."""
+"""Diagnosis codes, concept ids and age bands. Columns are given by name."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretier.functions.sql import quoted
 from caretier.vocabulary import AGE_BAND_ENDS, AGE_BANDS
 
 
-def code_prefix(code: Column) -> Column:
+def code_prefix(code: str) -> Column:
     """The three-digit category of an ICD-9 code: 250 for ``25000`` and for ``250.00``.
 
     Leading white space is skipped. V codes, E codes and short codes have no category.
     """
-    return F.regexp_substr(code, F.lit(r"^\s*[0-9]{3}")).cast("int")
+    # Most codes start with their digits, and those need no extraction by pattern.
+    return F.expr(
+        rf"""int(CASE WHEN {code} RLIKE r'^\d\d\d' THEN left({code}, 3)
+                      ELSE regexp_substr({code}, r'^\s+\d\d\d') END)"""
+    )
 
 
-def decode(code: Column, names: Mapping[int, str], fallback: str | None = None) -> Column:
+def decode(code: str, names: Mapping[int, str], fallback: str | None = None) -> Column:
     """The name of a code. Other codes become ``fallback``, or their own digits without one."""
-    otherwise = code.cast("string") if fallback is None else F.lit(fallback)
-    return F.coalesce(*(F.when(code == key, name) for key, name in names.items()), otherwise)
+    known = " ".join(f"WHEN {key} THEN {quoted(name)}" for key, name in names.items())
+    otherwise = f"string({code})" if fallback is None else quoted(fallback)
+    return F.expr(f"CASE {code} {known} ELSE {otherwise} END")
 
 
-def band(value: Column, ends: Sequence[float], labels: Sequence[str]) -> Column:
+def band(value: str, ends: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the first band whose end is at or above ``value``; the last band is open."""
-    closed = (F.when(value <= end, label) for end, label in zip(ends, labels[:-1], strict=True))
-    return F.coalesce(*closed, F.when(value.isNotNull(), labels[-1]))
+    *closed, last = map(quoted, labels)
+    cases = (f"WHEN {value} <= {end} THEN {label}" for end, label in zip(ends, closed, strict=True))
+    return F.expr(f"CASE {' '.join(cases)} WHEN {value} IS NOT NULL THEN {last} END")
 
 
-def age_band(age: Column) -> Column:
+def age_band(age: str) -> Column:
     """The Medicare age band of ``age``."""
     return band(age, AGE_BAND_ENDS, AGE_BANDS)

@@ -1,4 +1,4 @@
-"""Claim dates, coverage spans and UTC time buckets."""
+"""Claim dates, coverage spans and UTC time buckets. Columns are given by name."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +8,38 @@ from caretier.study import DateWindow
 
 DAYS_PER_MONTH = 30.4375
 HOUR_SECONDS = 3600
-DAY_SECONDS = 86400
+
+
+def _parsed(column: str) -> str:
+    text = f"string(`{column}`)"
+    digits = f"replace({text}, '-')"
+    # The usual form is cast as it stands, which is several times faster than rebuilding it.
+    return rf"""try_cast(CASE
+        WHEN {text} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d\z' THEN {text}
+        WHEN {digits} RLIKE r'^(?!0000)\d{{8}}\z'
+            THEN overlay(overlay({digits}, '-', 7, 0), '-', 5, 0)
+        END AS date)"""
 
 
 def _is_typed(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, DateType)
 
 
-def parse_date(text: Column) -> Column:
-    """The day that ``yyyy-MM-dd`` or ``yyyyMMdd`` text names, or null if it names none.
-
-    Dashes may stand anywhere. The usual form is cast as it is, which is several times faster.
-    """
-    text = text.cast("string")
-    dash = F.lit("-")
-    digits = F.replace(text, dash)
-    iso = F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text).when(
-        digits.rlike(r"^(?!0000)\d{8}\z"), F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0)
-    )
-    return iso.try_cast("date")
+def parse_date(column: str) -> Column:
+    """The day that ``yyyy-MM-dd`` or ``yyyyMMdd`` text names, or null if it names none."""
+    return F.expr(_parsed(column))
 
 
 def read_date(frame: DataFrame, column: str) -> Column:
     """A date column of ``frame``, whether it is already typed or still exported text."""
-    return F.col(column) if _is_typed(frame, column) else parse_date(F.col(column))
+    return F.col(column) if _is_typed(frame, column) else parse_date(column)
 
 
-def within(day: Column, window: DateWindow | None) -> Column:
+def within(day: str, window: DateWindow | None) -> Column:
     """Whether ``day`` lies in ``window``. Without a window every row does, dated or not."""
-    return F.lit(True) if window is None else day.between(window.first, window.last)
+    if window is None:
+        return F.lit(True)
+    return F.expr(f"{day} >= DATE '{window.first}' AND {day} <= DATE '{window.last}'")
 
 
 def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Column:
@@ -45,41 +48,31 @@ def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Co
     On typed dates the whole range reaches the Parquet scan. On text its upper end does, since
     dashes sort before digits, and later rows are discarded without being parsed.
     """
-    inside = within(read_date(frame, column), window)
     if window is None or _is_typed(frame, column):
-        return inside
-    return (F.col(column).cast("string") <= window.last.isoformat().replace("-", "")) & inside
+        return within(column, window)
+    last_digits = window.last.isoformat().replace("-", "")
+    return F.expr(f"string(`{column}`) <= '{last_digits}'") & within(_parsed(column), window)
 
 
-def span_months(start: Column, end: Column, window: DateWindow | None = None) -> Column:
+def span_months(start: str, end: str, window: DateWindow | None = None) -> Column:
     """Whole months from ``start`` to ``end``, clipped to ``window``.
 
     A span that is reversed or lacks either date has 0 months.
     """
-    known = start.isNotNull() & end.isNotNull()
+    ordered = f"{start} <= {end}"
     if window is not None:
-        start, end = F.greatest(start, F.lit(window.first)), F.least(end, F.lit(window.last))
-    days = F.greatest(F.when(known, F.datediff(end, start)), F.lit(0))
-    return F.bround(days / DAYS_PER_MONTH).cast("bigint")
+        start = f"greatest({start}, DATE '{window.first}')"
+        end = f"least({end}, DATE '{window.last}')"
+    days = f"if({ordered}, greatest(datediff({end}, {start}), 0), 0)"
+    return F.expr(f"bigint(rint({days} / {DAYS_PER_MONTH}D))")
 
 
-def year_text(day: Column) -> Column:
+def year_text(day: str) -> Column:
     """The year of ``day`` as four digits."""
-    return F.lpad(F.year(day).cast("string"), 4, "0")
+    return F.expr(f"lpad(year({day}), 4, '0')")
 
 
-def period_start(instant: Column, seconds: int | Column) -> Column:
+def period_start(instant: str, seconds: int | str) -> Column:
     """The start of the epoch-aligned period that holds ``instant``, in any session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)
-
-
-def utc_day(instant: Column) -> Column:
-    """The UTC day of ``instant`` as ``2024-05-13``, in any session time zone."""
-    days = F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int")
-    return F.date_from_unix_date(days).cast("string")
-
-
-def utc_hour(instant: Column) -> Column:
-    """The UTC hour of ``instant`` as ``2024-05-13T09``, in any session time zone."""
-    hour = F.floor(F.pmod(F.unix_seconds(instant), F.lit(DAY_SECONDS)) / HOUR_SECONDS)
-    return F.concat_ws("T", utc_day(instant), F.lpad(hour.cast("string"), 2, "0"))
+    epoch = f"unix_seconds({instant})"
+    return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds}))")

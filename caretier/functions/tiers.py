@@ -1,37 +1,37 @@
-"""Risk tiers, their indexes, and the score that they are cut from."""
+"""Risk tiers, their indexes, and the score that they are cut from. Columns are given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretier.functions.sql import array_of, quoted
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 
+TIER_ARRAY = array_of(map(quoted, RISK_CLASSES))
 
-def _tiers() -> Column:
-    return F.lit(list(RISK_CLASSES))
 
-
-def tier_index(tier: Column) -> Column:
+def tier_index(tier: str) -> Column:
     """0 for Low, 1 for Medium, 2 for High, and null for any other text."""
-    return (F.nullif(F.array_position(_tiers(), tier), F.lit(0)) - 1).cast("int")
+    cases = (f"WHEN {quoted(name)} THEN {index}" for index, name in enumerate(RISK_CLASSES))
+    return F.expr(f"CASE {tier} {' '.join(cases)} END")
 
 
-def tier_name(index: Column) -> Column:
+def tier_name(index: str) -> Column:
     """The tier with the given class index."""
-    return F.get(_tiers(), index.cast("int"))
+    return F.expr(f"get({TIER_ARRAY}, {index})")
 
 
 def likeliest_tier() -> Column:
     """The tier whose probability column is largest. Ties go to the lower tier."""
-    best = F.greatest(*PROBABILITY_COLUMNS)
-    pairs = zip(PROBABILITY_COLUMNS, RISK_CLASSES)
-    return F.coalesce(*(F.when(F.col(column) == best, tier) for column, tier in pairs))
+    pairs = zip(PROBABILITY_COLUMNS, map(quoted, RISK_CLASSES))
+    cases = " ".join(f"WHEN {column} THEN {tier}" for column, tier in pairs)
+    return F.expr(f"CASE greatest({', '.join(PROBABILITY_COLUMNS)}) {cases} END")
 
 
-def probability_columns(probabilities: Column) -> dict[str, Column]:
+def probability_columns(array: str) -> dict[str, Column]:
     """An array of three probabilities as one named column per tier."""
-    return {name: F.get(probabilities, index) for index, name in enumerate(PROBABILITY_COLUMNS)}
+    return {name: F.get(array, index) for index, name in enumerate(PROBABILITY_COLUMNS)}
 
 
 def utilization_score(visits: str, inpatient: str, eras: str, inpatient_weight: int) -> Column:
     """One point per visit and per drug era, and ``inpatient_weight`` more per hospital stay."""
-    return F.col(visits) + inpatient_weight * F.col(inpatient) + F.col(eras)
+    return F.expr(f"{visits} + {inpatient_weight} * {inpatient} + {eras}")

@@ -62,7 +62,7 @@ class Encoding:
 
     def encode(self, table: DataFrame) -> DataFrame:
         """Training rows as ``person_id``, ``split``, ``label_index`` and ``features``."""
-        label = tier_index(F.col("risk_class")).alias("label_index")
+        label = tier_index("risk_class").alias("label_index")
         return table.select("person_id", "split", label, self.vector().alias("features"))
 
     def _marks(self) -> list[tuple[str, str]]:

@@ -23,10 +23,7 @@ from caretier.vocabulary import RISK_CLASSES
 
 CLASS_INDEXES = range(len(RISK_CLASSES))
 
-# Fitting makes hundreds of passes, so a task should be worth its start-up yet fit in memory.
-MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
-
 SPLIT_CANDIDATES = 256
 DEEPEST_TREE = 30
 
@@ -39,21 +36,20 @@ class Examples:
     class_sizes: list[int]
 
     @classmethod
-    def of(cls, encoded: DataFrame) -> "Examples":
+    def of(cls, encoded: DataFrame, task_cost: int) -> "Examples":
         """Lay out encoded rows for fitting.
 
-        They are saved in an order that depends on their ids alone. Seeded row sampling then
-        picks the same rows in every run, and also when a lost executor's task is run again.
+        A fit makes hundreds of passes. If a task costs as much as ``task_cost`` rows to start
+        and to merge, a pass is quickest with the square root of rows over that cost in tasks.
+
+        The rows are saved in an order that depends on their ids alone. Seeded sampling then
+        picks the same rows on any cluster, and also when a lost executor's task is run again.
         """
         counted = dict(encoded.groupBy("label_index").count().collect())
         sizes = [counted.get(index, 0) for index in CLASS_INDEXES]
         if not any(sizes):
             raise ValueError("there are no train rows to fit a model on")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(sum(sizes) / MIN_ROWS_PER_TASK)),
-            math.ceil(sum(sizes) / MAX_ROWS_PER_TASK),
-        )
+        tasks = math.ceil(max(math.sqrt(sum(sizes) / task_cost), sum(sizes) / MAX_ROWS_PER_TASK))
         # Declaring the classes gives every model three outputs, even if train lacks a class.
         classes = {"ml_attr": {"type": "nominal", "vals": list(RISK_CLASSES)}}
         rows = (
@@ -78,6 +74,7 @@ class Learner:
 
     kind: ClassVar[str]
     part_type: ClassVar[type[Model]]
+    task_cost: ClassVar[int] = 4_000
 
     seed: int = 42
 
@@ -107,7 +104,7 @@ class Logistic(Learner):
 
     inverse_penalty: float = 1.0
     max_iterations: int = 5000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-9
 
     def fit(self, examples: Examples) -> list[Model]:
         estimator = LogisticRegression(
@@ -128,6 +125,7 @@ class Forest(Learner):
 
     kind = "forest"
     part_type = RandomForestClassificationModel
+    task_cost = 250
 
     trees: int = 300
     max_depth: int = 6
@@ -144,6 +142,8 @@ class Forest(Learner):
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             maxBins=SPLIT_CANDIDATES,
+            # Otherwise every pass ships all the trees grown so far to every task.
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return [estimator.fit(examples.rows.withColumn("weight", balance))]

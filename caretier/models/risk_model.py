@@ -34,7 +34,8 @@ class RiskModel:
         """Fit the encoding and the model on the train split of a training table."""
         train = in_split(table, "train")
         encoding = Encoding.fit(train)
-        return cls(learner, encoding, learner.fit(Examples.of(encoding.encode(train))))
+        examples = Examples.of(encoding.encode(train), learner.task_cost)
+        return cls(learner, encoding, learner.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":

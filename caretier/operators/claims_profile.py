@@ -71,8 +71,8 @@ def describe_coverage(periods: DataFrame) -> DataFrame:
         median_months=f"median / {DAYS_PER_MONTH}",
     )
     years = F.array(
-        F.concat(F.lit("start_year_"), year_text(F.col("first_day"))),
-        F.concat(F.lit("end_year_"), year_text(F.col("last_day"))),
+        F.concat(F.lit("start_year_"), year_text("first_day")),
+        F.concat(F.lit("end_year_"), year_text("last_day")),
     )
     by_year = (
         spans.select(F.explode(years).alias("metric"))
@@ -116,11 +116,11 @@ def describe_event_density(claims: Tables, further_tables: Sequence[str] = ()) -
 
 def visits_by_type(visits: DataFrame, other_label: str | None = None) -> DataFrame:
     """Visit rows by decoded type. Unknown concepts keep their id, or share ``other_label``."""
-    concept = F.col("visit_concept_id")
-    decoded = decode(concept, {**VISIT_TYPES, 0: "Unmapped (0)"}, other_label)
+    missing = F.when(F.isnull("visit_concept_id"), "Missing")
+    decoded = decode("visit_concept_id", {**VISIT_TYPES, 0: "Unmapped (0)"}, other_label)
     typed = f"visit_type IN ({', '.join(map(quoted, VISIT_TYPES.values()))})"
     return (
-        visits.groupBy(F.when(concept.isNull(), "Missing").otherwise(decoded).alias("visit_type"))
+        visits.groupBy(missing.otherwise(decoded).alias("visit_type"))
         .agg(*named(visits="count(*)"))
         .select(
             "*",
@@ -200,7 +200,7 @@ def family_sizes(conditions: DataFrame, families: Sequence[str] = HEADLINE_FAMIL
     )
     lines = (
         conditions.selectExpr("person_id", "condition_source_value AS code")
-        .withColumn("category", code_prefix(F.col("code")))
+        .withColumn("category", code_prefix("code"))
         .selectExpr("person_id", "code", f"explode({matches}) AS family")
         .where("family IS NOT NULL")
     )
@@ -226,7 +226,8 @@ def _death_reports(claims: Tables) -> DataFrame:
     """Death ``reports`` per member and year, with the age reached in that year if known."""
     deaths = claims["death"]
     return (
-        deaths.groupBy("person_id", year_text(read_date(deaths, "death_date")).alias("year"))
+        deaths.withColumn("day", read_date(deaths, "death_date"))
+        .groupBy("person_id", year_text("day").alias("year"))
         .agg(*named(reports="count(*)"))
         .join(claims["person"].select("person_id", "year_of_birth"), "person_id", "left")
         .selectExpr("person_id", "year", "reports", "int(int(year) - year_of_birth) AS age")

@@ -123,7 +123,7 @@ def with_split(labeled: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         split: f"bigint(bround(n * {percent} * 0.01))"
         for split, percent in zip(SPLITS[:-1], study.split_percents)
     }
-    split = deal_by_hash(labeled, sizes, SPLITS[-1], f"{study.seed}:", stratum="risk_class")
+    split = deal_by_hash(labeled, sizes, SPLITS[-1], f"{study.split_seed}:", stratum="risk_class")
     return labeled.withColumn("split", split)
 
 

@@ -25,7 +25,7 @@ def unique_events(capture: DataFrame) -> DataFrame:
 
 def with_hour(events: DataFrame) -> DataFrame:
     """Add ``hour_start``, the UTC hour of the request."""
-    return events.withColumn("hour_start", period_start(F.col("inference_time"), HOUR_SECONDS))
+    return events.withColumn("hour_start", period_start("inference_time", HOUR_SECONDS))
 
 
 def with_features(capture: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def with_prediction(capture: DataFrame) -> DataFrame:
     probabilities = F.when(answered, response_probabilities(F.col("response_body")))
     return (
         capture.withColumn("probabilities", probabilities)
-        .withColumns(probability_columns(F.col("probabilities")))
+        .withColumns(probability_columns("probabilities"))
         .withColumn("predicted_risk", likeliest_tier())
         .drop("probabilities")
     )
@@ -64,14 +64,14 @@ def usable_labels(ground_truth: DataFrame) -> DataFrame:
 
     Of an event's labels the greatest wins: the latest, and among those the highest tier.
     """
-    tier = tier_index(F.col("ground_truth_data.data")).alias("tier")
+    tier = tier_index("ground_truth_data.data").alias("tier")
     labels = ground_truth.select("event_id", F.struct("labeled_at", tier).alias("label"))
     return labels.where("label.tier IS NOT NULL")
 
 
 def unpack_label(rows: DataFrame) -> DataFrame:
     """Replace ``label`` by ``true_risk`` and ``labeled_at``."""
-    true_risk = tier_name(F.col("label.tier")).alias("true_risk")
+    true_risk = tier_name("label.tier").alias("true_risk")
     return rows.select("*", true_risk, "label.labeled_at").drop("label")
 
 

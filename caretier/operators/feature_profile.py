@@ -57,7 +57,7 @@ def summarize(features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) ->
 def count_categories(features: DataFrame) -> DataFrame:
     """Members and their share by age band, gender, race and state. Null races are left out."""
     return (
-        features.withColumn("race", decode(F.col("race"), RACES))
+        features.withColumn("race", decode("race", RACES))
         .unpivot([], list(CATEGORY_FEATURES), "dimension", "category")
         .where("category IS NOT NULL")
         .groupBy("dimension", "category")
@@ -156,7 +156,7 @@ def with_value_terciles(
     if edges is None:
         log.warning("terciles of %s are undefined: too many members share one value", column)
         return rows.withColumn(name, F.lit(None).cast("string")).limit(0)
-    return rows.withColumn(name, band(F.col(column), edges, labels))
+    return rows.withColumn(name, band(column, edges, labels))
 
 
 def flags_by_visit_tercile(features: DataFrame) -> DataFrame:

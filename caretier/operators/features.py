@@ -54,12 +54,12 @@ def feature_tables(features: Iterable[str] = MEMBER_FEATURES) -> list[str]:
 
 def demographics(claims: Tables, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Age, age band, gender, race and ethnicity per person, and state if locations are given."""
-    age = (study.index_year - F.col("year_of_birth")).cast("int")
-    people = claims["person"].select(
+    people = claims["person"].withColumn("age", F.expr(f"int({study.index_year} - year_of_birth)"))
+    people = people.select(
         "person_id",
-        age.alias("age"),
-        age_band(age).alias("age_band"),
-        decode(F.col("gender_concept_id"), GENDERS, "Unknown").alias("gender"),
+        "age",
+        age_band("age").alias("age_band"),
+        decode("gender_concept_id", GENDERS, "Unknown").alias("gender"),
         *named(race="int(race_source_value)", ethnicity="int(ethnicity_source_value)"),
         "location_id",
     )
@@ -86,9 +86,8 @@ def _mark_windows(
     facts: DataFrame, date_column: str, window: DateWindow | None, outcome: DateWindow | None
 ) -> DataFrame:
     """Mark each row for both windows, so that one scan feeds the features and the label."""
-    day = F.col("day")
-    dated = facts.withColumn("day", read_date(facts, date_column))
-    return dated.withColumns({"counted": within(day, window), "in_outcome": within(day, outcome)})
+    marks = {"counted": within("day", window), "in_outcome": within("day", outcome)}
+    return facts.withColumn("day", read_date(facts, date_column)).withColumns(marks)
 
 
 def visit_counts(
@@ -120,7 +119,7 @@ def era_counts(
 
 def coverage_months(periods: DataFrame, window: DateWindow | None = None) -> DataFrame:
     """Observed months in ``window``. Each period is rounded alone, and overlaps count twice."""
-    months = span_months(F.col("first_day"), F.col("last_day"), window)
+    months = span_months("first_day", "last_day", window)
     spans = coverage_spans(periods).withColumn("months", months)
     return _per_member(spans, observation_months="sum(months)")
 
@@ -134,7 +133,7 @@ def condition_counts(conditions: DataFrame, window: DateWindow | None = None) ->
     }
     codes = lines.groupBy("person_id", F.col("condition_source_value").alias("code")).count()
     return _per_member(
-        codes.withColumn("category", code_prefix(F.col("code"))),
+        codes.withColumn("category", code_prefix("code")),
         **flags,
         distinct_conditions="count(code)",
         condition_rows="sum(count)",

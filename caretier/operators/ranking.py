@@ -52,7 +52,7 @@ def rank_tercile(rows: DataFrame, column: str) -> Column:
     """The tercile of ``mean_ranks`` as a plain expression, found by one pass over ``rows``."""
     ends = dict(mean_ranks(rows, column).groupBy("tercile").max(column).collect())
     lower = [tier for tier in RISK_CLASSES[:-1] if tier in ends]
-    return band(F.col(column), [ends[tier] for tier in lower], [*lower, RISK_CLASSES[-1]])
+    return band(column, [ends[tier] for tier in lower], [*lower, RISK_CLASSES[-1]])
 
 
 def deal_by_hash(

@@ -166,8 +166,8 @@ def date_groups(tables: Tables) -> DataFrame:
     groups = (
         cells.groupBy("column_number", "cell")
         .count()
-        .withColumn("day", parse_date(F.col("cell")))
-        .groupBy("column_number", F.coalesce(year_text(F.col("day")), unparsed).alias("date_group"))
+        .withColumn("day", parse_date("cell"))
+        .groupBy("column_number", F.coalesce(year_text("day"), unparsed).alias("date_group"))
         .agg(
             *named(
                 row_count="sum(count)",

@@ -32,7 +32,7 @@ DEFAULT_ALARMS = (
 
 def count_by_minute(events: DataFrame) -> DataFrame:
     """Sums per endpoint and minute. Those of separate batches of events can be added up."""
-    minute = period_start(F.col("inference_time"), MINUTE_SECONDS).alias("minute_start")
+    minute = period_start("inference_time", MINUTE_SECONDS).alias("minute_start")
     return events.groupBy("endpoint_name", "hour_start", minute).agg(
         *named(
             invocations="count(*)",
@@ -47,7 +47,7 @@ def roll_up(minutes: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Requests, server errors and mean latency in tumbling windows of each length in seconds."""
     if any(period % MINUTE_SECONDS or HOUR_SECONDS % period for period in periods):
         raise ValueError("a window must be a whole number of minutes that divides the hour")
-    start = period_start(F.col("minute_start"), F.col("period_seconds")).alias("window_start")
+    start = period_start("minute_start", "period_seconds").alias("window_start")
     return (
         minutes.withColumn("period_seconds", F.explode(F.lit(list(periods))))
         .groupBy("endpoint_name", "hour_start", "period_seconds", start)
@@ -84,14 +84,14 @@ def recent_traffic(capture: DataFrame, as_of: datetime | None = None, hours: int
     """
     time = F.col("inference_time")
     if as_of is None:
-        latest = F.unix_seconds(period_start(F.max(time), FIVE_MINUTES))
+        latest = F.unix_seconds(F.max(period_start("inference_time", FIVE_MINUTES)))
         end = (capture.agg(latest).first()[0] or 0) + FIVE_MINUTES
     else:
         end = as_of.timestamp()
     since, until = (F.timestamp_seconds(F.lit(edge)) for edge in (end - hours * HOUR_SECONDS, end))
     events = capture.where((time >= since) & (time < until)).select(*TRAFFIC_COLUMNS).distinct()
     windows = events.groupBy(
-        "endpoint_name", period_start(time, FIVE_MINUTES).alias("window_start")
+        "endpoint_name", period_start("inference_time", FIVE_MINUTES).alias("window_start")
     )
     endpoint = "OVER (PARTITION BY endpoint_name)"
     weighted = f"try_divide(sum(mean_latency_ms * timed) {endpoint}, sum(timed) {endpoint})"

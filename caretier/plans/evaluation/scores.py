@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.operators.scores import latest_scores, rank_worklist, rejected_lines
+from caretier.plans.inputs import run_scores
 from caretier.runtime import output_folder, run_concurrently
 from caretier.sources.formats import save_csv, save_parquet
 from caretier.sources.tables import read_table
@@ -12,11 +13,6 @@ from caretier.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed score of each run and member."""
-    return latest_scores(read_table(spark, data_dir, "score_output"))
-
-
 def parse_score_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw scorer lines into probabilities and a tier, and set unusable lines aside."""
     out_dir = output_folder(spark, out_dir)

@@ -1,4 +1,4 @@
-"""The two built tables, for the jobs that start from them.
+"""The derived tables that several jobs start from.
 
 If the data folder holds a table that its build job wrote there, that copy is used. Otherwise
 the requested columns are computed from the claims, reading only the tables that they need.
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretier.operators.cohort import build_training_table, training_tables
 from caretier.operators.features import build_member_features, feature_tables
+from caretier.operators.frames import in_split
+from caretier.operators.scores import latest_scores
 from caretier.runtime import materialize
-from caretier.schemas import LABEL_COLUMNS, MEMBER_FEATURES, TRAINING_FEATURES
+from caretier.schemas import LABEL_COLUMNS, MEMBER_FEATURES, NUMERIC_INPUTS, TRAINING_FEATURES
 from caretier.sources import files
 from caretier.sources.formats import read_member_features, read_training_table
-from caretier.sources.tables import read_tables
+from caretier.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,3 +55,13 @@ def training_rows(
         table = read_training_table(spark, path)
         return materialize(table.select("person_id", *features, *LABEL_COLUMNS))
     return build_training_table(read_tables(spark, data_dir, training_tables(features)), features)
+
+
+def numeric_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric model inputs of the train split."""
+    return in_split(training_rows(spark, data_dir, NUMERIC_INPUTS), "train")
+
+
+def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed score of each batch scoring run and member."""
+    return latest_scores(read_table(spark, data_dir, "score_output"))

@@ -5,17 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from caretier.models.encoding import Encoding
 from caretier.operators import baseline
 from caretier.operators.frames import in_split
-from caretier.plans.inputs import training_rows
+from caretier.plans.inputs import numeric_train_rows, training_rows
 from caretier.runtime import output_folder, run_concurrently
-from caretier.schemas import NUMERIC_INPUTS
 from caretier.sources.formats import save_json, save_matrix, save_parquet
 
 
-def numeric_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric inputs of the train split."""
-    return in_split(training_rows(spark, data_dir, NUMERIC_INPUTS), "train")
-
-
 def monitoring_baseline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from caretier.functions.sql import named
 from caretier.operators import baseline, events, live_checks, traffic
 from caretier.operators.events import HOURLY
 from caretier.operators.live_checks import DEFAULT_LAYOUT, RequestLayout
-from caretier.plans.monitoring.baseline import numeric_train_rows
+from caretier.plans.inputs import numeric_train_rows
 from caretier.runtime import output_folder
 from caretier.sources import files
 from caretier.sources.formats import save_parquet

@@ -21,20 +21,40 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# Spark's buffers and file splits are sized for a cluster. These suit one machine.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on the master that ``spark-submit`` or ``settings`` name."""
     builder = SparkSession.builder.appName("caretier")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session that runs on this machine alone."""
+    sizes = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**LOCAL_SETTINGS, **sizes, **(settings or {})})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -62,7 +62,7 @@ def read_export_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     dates = [name for name in header if name.endswith("_date")]
     stored = {name: "string" if name in dates else declared.get(name, "string") for name in header}
     rows = read_csv(spark, path, ddl(stored), nullValue="")
-    return rows.withColumns({name: parse_date(F.col(name)) for name in dates})
+    return rows.withColumns({name: parse_date(name) for name in dates})
 
 
 def read_export(

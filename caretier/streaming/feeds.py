@@ -11,7 +11,7 @@ from caretier.operators.events import unique_events, unpack_label, usable_labels
 from caretier.operators.frames import stack
 from caretier.schemas import CAPTURE_COLUMNS, GROUND_TRUTH_COLUMNS
 from caretier.sources.tables import small_table, stream_table
-from caretier.streaming.ledger import HourlyLedger, KeyedLedger, hours_of
+from caretier.streaming.ledger import DailyLedger, KeyedLedger
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,10 +30,6 @@ def label_stream(
     return stream_table(spark, data_dir, "ground_truth", GROUND_TRUTH_COLUMNS, files_per_batch)
 
 
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return small_table(stream.sparkSession, [], stream.schema)
-
-
 class Feed(Protocol):
     """A stream of ``deliveries``, and the means to tell what is new in a micro-batch of it."""
 
@@ -62,24 +58,22 @@ class EventFeed:
 
     def __init__(self, capture: DataFrame, folder: str, parse: Transform = lambda events: events):
         self.deliveries = with_hour(capture)
-        self._ledger = HourlyLedger(capture.sparkSession, folder)
         self._parse = parse
+        self._ledger = DailyLedger(capture.sparkSession, folder, parse(self.deliveries).schema)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        hours = hours_of(batch)
-        recorded = self._ledger.read(batch.select("event_id").schema, hours)
-        seen = recorded.where(f"batch_id < {batch_id}")
-        fresh = self._parse(unique_events(batch).join(seen, "event_id", "anti"))
-        self._ledger.record(fresh, batch_id)
-        written = self._ledger.read(fresh.schema, hours)
-        return written.where(f"batch_id = {batch_id}").drop("batch_id")
+        fresh = unique_events(batch)
+        if batch_id > 0:
+            fresh = fresh.join(self._ledger.earlier_rows(batch, batch_id), "event_id", "anti")
+        days = self._ledger.record(self._parse(fresh), batch_id)
+        return self._ledger.read(days, batch_id)
 
     def no_changes(self) -> DataFrame:
-        return self._parse(_no_rows(self.deliveries))
+        return self._ledger.read(days=[])
 
     def events(self) -> DataFrame:
         """All recorded events, one row each."""
-        return self._ledger.read(self.no_changes().schema).drop("batch_id")
+        return self._ledger.read()
 
 
 class LabelFeed:
@@ -104,25 +98,31 @@ class LabelFeed:
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         best = batch.groupBy("event_id").agg(*named(event="max(event)", label="max(label)"))
         arrived = self._ledger.record(best, batch_id)
-        return self._difference(self._ledger.earlier_rows(arrived, batch_id), arrived)
+        known = arrived.withColumn("earlier", F.lit(False))
+        if batch_id > 0:
+            earlier = self._ledger.earlier_rows(arrived, batch_id)
+            known = known.unionByName(earlier.withColumn("earlier", F.lit(True)))
+        return _label_changes(known)
 
     def no_changes(self) -> DataFrame:
-        return self._difference(_no_rows(self.deliveries), _no_rows(self.deliveries))
-
-    @staticmethod
-    def _difference(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = named(
-            event="max(event)",
-            label_now="max(label)",
-            label_before="if(any(earlier AND event IS NOT NULL), max(if(earlier, label, NULL)), NULL)",
-        )
-        both_versions = rows_of(["label", "weight"], [("label_now", "1"), ("label_before", "-1")])
-        changed = (
-            stack([earlier.withColumn("earlier", F.lit(True)), arrived])
-            .groupBy("event_id")
-            .agg(*known)
-            .where("event.predicted_risk IS NOT NULL AND NOT label_now <=> label_before")
-            .select("event_id", "event.*", both_versions)
-            .where("label IS NOT NULL")
-        )
-        return with_hour(unpack_label(changed))
+        nothing = small_table(self.deliveries.sparkSession, [], self.deliveries.schema)
+        return _label_changes(nothing.withColumn("earlier", F.lit(False)))
+
+
+def _label_changes(known: DataFrame) -> DataFrame:
+    """Compare each event's label over all ``known`` rows with that over the ``earlier`` ones."""
+    had_event = "any(earlier AND event IS NOT NULL)"
+    labels = named(
+        event="max(event)",
+        label_now="max(label)",
+        label_before=f"if({had_event}, max(if(earlier, label, NULL)), NULL)",
+    )
+    both_versions = rows_of(["label", "weight"], [("label_now", "1"), ("label_before", "-1")])
+    changed = (
+        known.groupBy("event_id")
+        .agg(*labels)
+        .where("event.predicted_risk IS NOT NULL AND NOT label_now <=> label_before")
+        .select("event_id", "event.*", both_versions)
+        .where("label IS NOT NULL")
+    )
+    return with_hour(unpack_label(changed))

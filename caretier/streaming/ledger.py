@@ -5,65 +5,82 @@ stop overwrites its own folders and ignores them when it looks back, so it has t
 as if it had run once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretier.functions.dates import utc_hour
+from caretier.functions.dates import HOUR_SECONDS
 from caretier.sources import files
 from caretier.sources.tables import small_table
 
-_DAY_LENGTH = len("yyyy-mm-dd")
+# Both are counted from the epoch, so that they don't depend on the session's time zone.
+_HOUR = f"unix_seconds(hour_start) DIV {HOUR_SECONDS}"
+_DAY = f"string(date_from_unix_date(int(floor({_HOUR} / 24))))"
 
 
-def hours_of(rows: DataFrame) -> list[str]:
-    """The UTC hours of ``rows``. The list grows with their time span, not with their number."""
-    hours = rows.select("hour_start").distinct().select(utc_hour(F.col("hour_start")))
-    return sorted(hour for (hour,) in hours.collect())
+def replace_days(rows: DataFrame, folder: str, *partitions: str, rebalance: bool = True) -> None:
+    """Overwrite the partitions of the UTC days that ``rows`` lie in, and leave all others.
 
-
-def replace_partitions(rows: DataFrame, folder: str, *partitions: str) -> None:
-    """Overwrite the partitions that ``rows`` belong to, and leave all others as they are."""
-    writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+    Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
+    """
+    filed = rows.selectExpr("*", f"{_DAY} AS utc_day")
+    writer = (filed.hint("rebalance", "utc_day") if rebalance else filed).write
+    writer = writer.partitionBy("utc_day", *partitions).option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite")
 
 
 @dataclass(frozen=True)
-class HourlyLedger:
-    """Rows with an ``hour_start``, filed by UTC day so that a few hours can be read alone."""
+class DailyLedger:
+    """Rows with an ``hour_start``, filed by UTC day so that a few days can be read alone."""
 
     spark: SparkSession
     folder: str
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of one micro-batch."""
-        filed = rows.withColumn("utc_hour", utc_hour(F.col("hour_start"))).selectExpr(
-            "*", f"left(utc_hour, {_DAY_LENGTH}) AS utc_day", f"{batch_id}L AS batch_id"
-        )
-        replace_partitions(filed, self.folder, "utc_day", "batch_id")
-
-    def read(self, schema: StructType, hours: Sequence[str] | None = None) -> DataFrame:
-        """The ``schema`` columns and ``batch_id`` of the rows in ``hours``, or of all rows."""
-        days = files.list_names(self.spark, self.folder)
-        if hours is not None:
-            days = sorted({f"utc_day={hour[:_DAY_LENGTH]}" for hour in hours}.intersection(days))
-        wanted = StructType(list(schema)).add("batch_id", "long")
-        if not days:
-            return small_table(self.spark, [], wanted)
-        stored = StructType(list(wanted)).add("utc_hour", "string").add("utc_day", "string")
-        reader = self.spark.read.schema(stored).option("basePath", self.folder)
-        rows = reader.parquet(*(f"{self.folder}/{day}" for day in days))
-        if hours is not None:
-            rows = rows.where(F.col("utc_hour").isin(list(hours)))
-        return rows.select(*wanted.names)
+    schema: StructType
+
+    def record(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Write the rows of one micro-batch, and return the days that they lie in."""
+        stamped = rows.selectExpr("*", f"{_HOUR} AS utc_hour", f"{batch_id}L AS batch_id")
+        replace_days(stamped, self.folder, "batch_id", rebalance=False)
+        return self._days(batch_id)
+
+    def read(self, days: Iterable[str] | None = None, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of some days, or those that one micro-batch added to these days."""
+        rows = self._scan(self._days() if days is None else days)
+        if batch_id is not None:
+            rows = rows.where(f"batch_id = {batch_id}")
+        return rows.select(*self.schema.names)
+
+    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before ``batch_id`` recorded for the hours that ``batch`` lies in."""
+        # One row per hour: this grows with the time span of the batch, not with its size.
+        hours = dict(batch.select("hour_start").distinct().selectExpr(_HOUR, _DAY).collect())
+        rows = self._scan(set(hours.values()))
+        earlier = rows.where(F.col("utc_hour").isin(list(hours))).where(f"batch_id < {batch_id}")
+        return earlier.select(*self.schema.names)
+
+    def _days(self, batch_id: int | None = None) -> list[str]:
+        return [
+            name.removeprefix("utc_day=")
+            for name in files.list_names(self.spark, self.folder)
+            if batch_id is None
+            or files.exists(self.spark, f"{self.folder}/{name}/batch_id={batch_id}")
+        ]
+
+    def _scan(self, days: Iterable[str]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("utc_hour", "long").add("batch_id", "long")
+        paths = [f"{self.folder}/utc_day={day}" for day in days]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        if not present:
+            return small_table(self.spark, [], stored)
+        return self.spark.read.schema(stored).option("basePath", self.folder).parquet(*present)
 
 
 @dataclass(frozen=True)
 class KeyedLedger:
-    """Rows that are looked up by ``event_id``, for data that carries no event time.
+    """Rows that are looked up by ``event_id``, for data that carries no request time.
 
     Files are sorted by id. As ids rise over time, Parquet statistics let a read of an id range
     skip the older batches.
@@ -80,8 +97,6 @@ class KeyedLedger:
 
     def earlier_rows(self, recorded: DataFrame, batch_id: int) -> DataFrame:
         """What the batches before ``batch_id`` recorded about the events in ``recorded``."""
-        if batch_id == 0:
-            return recorded.limit(0)
         lowest, highest = recorded.agg(F.min("event_id"), F.max("event_id")).first()
         stored = StructType(list(recorded.schema)).add("batch_id", "long")
         return (

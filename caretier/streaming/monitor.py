@@ -3,20 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretier.functions.dates import utc_hour
 from caretier.sources import files
 from caretier.streaming.feeds import Feed, Transform
-from caretier.streaming.ledger import HourlyLedger, hours_of, replace_partitions
+from caretier.streaming.ledger import DailyLedger, replace_days
 
 
 @dataclass(frozen=True)
 class HourlyMonitor:
-    """Folds the changes of a feed into the table ``report``, with one partition per UTC hour.
+    """Folds the changes of a feed into a table of hourly reports, partitioned by UTC day.
 
-    Each micro-batch is reduced by ``count`` and added to a ledger. The hours that it touched
+    Each micro-batch is reduced by ``count`` and added to a ledger. The days that it touched
     are then reported anew from all their counts. A late event so revises its hour without the
     hour's earlier events being read again, and every step can be repeated after a stop.
 
@@ -48,19 +46,11 @@ class HourlyMonitor:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the reports up to date with one micro-batch."""
-        ledger = HourlyLedger(self._spark, f"{self.folder}/counts")
-        counts = self.count(self.feed.changes(batch, batch_id)).persist()
-        try:
-            hours = hours_of(counts)
-            if not hours:
-                return
-            ledger.record(counts, batch_id)
-        finally:
-            counts.unpersist()
-        revised = self.report(ledger.read(counts.schema, hours).drop("batch_id"))
-        filed = revised.withColumn("utc_hour", utc_hour(F.col("hour_start")))
-        # Rebalancing gives a quiet hour one file and spreads a busy hour over several tasks.
-        replace_partitions(filed.hint("rebalance", "utc_hour"), self._reports, "utc_hour")
+        counts = self.count(self.feed.changes(batch, batch_id))
+        ledger = DailyLedger(self._spark, f"{self.folder}/counts", counts.schema)
+        days = ledger.record(counts, batch_id)
+        if days:
+            replace_days(self.report(ledger.read(days)), self._reports)
 
     def reports(self) -> DataFrame:
         """The current reports of all hours."""

@@ -36,7 +36,7 @@ class Study:
         inpatient_weight: Points that a hospital stay adds on top of counting as a visit.
         eras_require_visit: Whether a member without an outcome visit scores 0 despite drug eras.
         split_percents: Shares of train, validation, test and production within each class.
-        seed: Decides which members fall in which split.
+        split_seed: Decides which members fall in which split.
     """
 
     history: DateWindow = DateWindow.years(2008, 2008)
@@ -44,7 +44,7 @@ class Study:
     inpatient_weight: int = 3
     eras_require_visit: bool = True
     split_percents: tuple[int, int, int, int] = (40, 10, 10, 40)
-    seed: int = 42
+    split_seed: int = 42
 
     def __post_init__(self) -> None:
         if self.outcome.first <= self.history.last:
