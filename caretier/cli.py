@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=40, help="result rows to print")
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, type=parameter.annotation)
             elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
                     default = getattr(parameter.default, field.name)

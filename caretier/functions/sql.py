@@ -1,5 +1,6 @@
 """Shorthand for mixing SQL expressions with the DataFrame API."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,8 +13,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal. Braces are escaped so that ``${x}`` isn't substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def array_of(expressions: Iterable[str]) -> str:

@@ -56,3 +56,12 @@ def built_table(
     table, _ = build_and_check(spark, str(data_root / "sf0.1"), folder)
     save_csv(table, training_table_path(folder))
     return folder
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles from being merged into one task, as they wouldn't be at scale."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
