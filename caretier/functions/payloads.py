@@ -44,17 +44,16 @@ def request_vector(body: Column) -> Column:
 
     An element that isn't a decimal number is null; an empty or broken body is null as a whole.
     """
-    from_json = F.transform(json_array(body, "vector", "string"), _spoil_non_decimal)
-    from_line = F.split(_spoil_non_decimal(body), ",")
-    fields = F.when(is_json(body), from_json).when(body != "", from_line)
-    return _as_numbers(fields)
+    all_numbers = json_array(body, "vector", "double")
+    one_by_one = _as_numbers(F.transform(json_array(body, "vector", "string"), _spoil_non_decimal))
+    from_line = _as_numbers(F.split(_spoil_non_decimal(body), ","))
+    return F.when(is_json(body), F.coalesce(all_numbers, one_by_one)).when(body != "", from_line)
 
 
 def trailing_probabilities(line: Column) -> Column:
-    """The last three numbers on a line of any layout, or null if it has fewer."""
+    """The last three numbers on a line of any layout, or an empty array if it has fewer."""
     numbers = F.regexp_extract_all(line, F.lit(SCORE_NUMBER), 0)
-    last_three = _as_numbers(F.slice(numbers, -_CLASS_COUNT, _CLASS_COUNT))
-    return F.nullif(last_three, F.array().cast("array<double>"))
+    return _as_numbers(F.slice(numbers, -_CLASS_COUNT, _CLASS_COUNT))
 
 
 def _json_probabilities(body: Column) -> Column:
@@ -77,7 +76,7 @@ def _json_probabilities(body: Column) -> Column:
 
 
 def response_probabilities(body: Column) -> Column:
-    """The three probabilities in a response, or null if it has none.
+    """The three probabilities in a response; null or empty if it has none.
 
     A JSON response holds them in its first prediction: as an array, as an object's ``score``,
     or as the object's first value. Any other response ends in them.

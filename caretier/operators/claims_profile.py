@@ -13,6 +13,7 @@ from caretier.operators.distributions import (
     count_values,
     density_curves,
     describe,
+    left_closed_histogram,
     with_summary,
 )
 from caretier.operators.features import (
@@ -36,6 +37,9 @@ DENSITY_MEASURES = {
     "procedures": "procedures",
 }
 
+# Histogram bins for days covered and procedures per member, and for age at death.
+RAW_MEASURE_BINS = {"covered_days": 30, "procedures": 40, "age_at_death": 15}
+
 
 def as_metrics(totals: DataFrame, **metrics: str) -> DataFrame:
     """A row of ``metric`` and ``metric_value`` for each SQL expression over ``totals``."""
@@ -43,12 +47,16 @@ def as_metrics(totals: DataFrame, **metrics: str) -> DataFrame:
     return totals.select(rows_of(["metric", "metric_value"], rows))
 
 
+def _known_spans(periods: DataFrame) -> DataFrame:
+    return coverage_spans(periods).dropna().withColumn("days", F.datediff("last_day", "first_day"))
+
+
 def describe_coverage(periods: DataFrame) -> DataFrame:
     """How long members are observed, and in which years their periods start and end.
 
     Only periods with a member and both dates count. Months are not rounded.
     """
-    spans = coverage_spans(periods).dropna().withColumn("days", F.datediff("last_day", "first_day"))
+    spans = _known_spans(periods)
     by_period = as_metrics(
         describe(count_values(spans, "days")),
         periods="n",
@@ -252,17 +260,29 @@ def deaths_by_year(claims: Tables) -> DataFrame:
     )
 
 
-def age_densities(claims: Tables, study: Study = DEFAULT_STUDY, points: int = 200) -> DataFrame:
-    """Smooth curves of member ``age`` and of ``age_at_death``."""
-    ages = stack(
-        [
-            demographics(claims, study).selectExpr("'age' AS series", "age", "1L AS reports"),
-            _death_reports(claims).selectExpr("'age_at_death' AS series", "age", "reports"),
-        ]
-    )
-    counts = (
-        ages.where("age IS NOT NULL")
-        .groupBy("series", *named(value="age"))
+def _ages_at_death(claims: Tables) -> DataFrame:
+    """The value counts of the feature ``age_at_death``."""
+    return (
+        _death_reports(claims)
+        .where("age IS NOT NULL")
+        .groupBy(*named(feature="'age_at_death'", value="age"))
         .agg(*named(weight="sum(reports)"))
     )
-    return density_curves(counts, ["series"], points).withColumnRenamed("grid_value", "age_value")
+
+
+def age_densities(claims: Tables, study: Study = DEFAULT_STUDY, points: int = 200) -> DataFrame:
+    """Smooth curves of member ``age`` and of ``age_at_death``."""
+    ages = count_feature_values(demographics(claims, study), ["age"])
+    curves = density_curves(stack([ages, _ages_at_death(claims)]), ["feature"], points)
+    return curves.withColumnsRenamed({"feature": "series", "grid_value": "age_value"})
+
+
+def bin_raw_measures(claims: Tables) -> DataFrame:
+    """Histograms of the measures in ``RAW_MEASURE_BINS``, which the feature table doesn't hold."""
+    covered = _known_spans(claims["observation_period"]).groupBy("person_id")
+    counts = [
+        count_feature_values(covered.agg(*named(covered_days="sum(days)")), ["covered_days"]),
+        count_feature_values(build_member_features(claims, ["procedures"]), ["procedures"]),
+        _ages_at_death(claims),
+    ]
+    return left_closed_histogram(stack(counts), RAW_MEASURE_BINS)

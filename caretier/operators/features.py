@@ -6,7 +6,7 @@ so a catch-all member who holds a large share of a table is spread over the whol
 The per-member blocks all come out partitioned by ``person_id`` and join without moving again.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,12 +124,16 @@ def coverage_months(periods: DataFrame, window: DateWindow | None = None) -> Dat
     return _per_member(spans, observation_months="sum(months)")
 
 
-def condition_counts(conditions: DataFrame, window: DateWindow | None = None) -> DataFrame:
+def condition_counts(
+    conditions: DataFrame,
+    window: DateWindow | None = None,
+    families: Mapping[str, tuple[int, int]] = CHRONIC_FAMILIES,
+) -> DataFrame:
     """A 0/1 flag per chronic family, claim lines, and distinct codes as written."""
     lines = conditions.where(dated_within(conditions, "condition_start_date", window))
     flags = {
         family: f"max(if(category BETWEEN {first} AND {last}, 1L, 0L))"
-        for family, (first, last) in CHRONIC_FAMILIES.items()
+        for family, (first, last) in families.items()
     }
     codes = lines.groupBy("person_id", F.col("condition_source_value").alias("code")).count()
     return _per_member(

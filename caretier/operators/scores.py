@@ -11,7 +11,7 @@ from caretier.functions.tiers import likeliest_tier
 from caretier.operators.ranking import with_position
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 
-_USABLE = "person_id IS NOT NULL AND probabilities IS NOT NULL"
+_USABLE = "person_id IS NOT NULL AND get(probabilities, 0) IS NOT NULL"
 
 # SQL aggregates for the share of rows predicted as each tier.
 TIER_SHARES = {

@@ -8,6 +8,7 @@ from caretier.errors import ChecksFailed
 from caretier.functions.sql import named
 from caretier.models.risk_model import RiskModel
 from caretier.operators.frames import in_split, row_count
+from caretier.operators.metrics import recall_by_slice
 from caretier.operators.scores import TIER_SHARES, rank_worklist
 from caretier.plans.inputs import training_rows
 from caretier.plans.modeling.training import champion_model_dir
@@ -59,6 +60,17 @@ def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return score_members(production_members(table), model, out_dir)
 
 
+def champion_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_members: int = 30
+) -> DataFrame:
+    """Audit the latest model's recall by gender, race and age band, on members it never saw."""
+    table, out_dir = training_rows(spark, data_dir), output_folder(spark, out_dir)
+    model = RiskModel.load(spark, champion_model_dir(table, out_dir))
+    unseen = table.where("split != 'train'").withColumnRenamed("risk_class", "true_risk")
+    audit = recall_by_slice(model.score(unseen), ["split"], min_members=min_members)
+    return save_csv(audit, f"{out_dir}/fairness_audit")
+
+
 def stream_score_capture(
     spark: SparkSession,
     data_dir: str,

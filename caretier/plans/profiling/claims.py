@@ -169,3 +169,9 @@ def mortality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density curves of member age and of age at death."""
     return claims_profile.age_densities(read_tables(spark, data_dir, ["person", "death"]))
+
+
+def claims_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build histograms of days covered and procedures per member, and of age at death."""
+    needed = ["person", "observation_period", "procedure_occurrence", "death"]
+    return claims_profile.bin_raw_measures(read_tables(spark, data_dir, needed))

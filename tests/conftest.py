@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is half an hour off the UTC hours, to expose any reliance on it."""
     settings = {
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Tests plan far more than they compute, so the JVM's optimizing compiler doesn't pay off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = local_session(cores=8, memory="6g", settings=settings)

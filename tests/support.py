@@ -6,11 +6,13 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from caretier.schemas import CAPTURE_COLUMNS, CLAIMS_COLUMNS, GROUND_TRUTH_COLUMNS
+from caretier.vocabulary import RISK_CLASSES
 
 INPUT_COLUMNS = {
     **CLAIMS_COLUMNS,
@@ -71,6 +73,13 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def macro_f1(truth: pd.Series, guesses: pd.Series) -> float:
+    """The mean F1 of the three risk classes."""
+    marks = [(truth == tier, guesses == tier) for tier in RISK_CLASSES]
+    scores = [2 * (true & chosen).sum() / (true.sum() + chosen.sum()) for true, chosen in marks]
+    return sum(scores) / len(scores)
+
+
 def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any row order and up to floating-point noise."""
     actual = frame.toArrow()

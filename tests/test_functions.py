@@ -121,8 +121,8 @@ def test_trailing_probabilities(spark):
         ".2\t.4 .4": [0.2, 0.4, 0.4],
         "-1-2-3": [1.0, 2.0, 3.0],
         "1.2.3.4": [1.2, 0.3, 0.4],
-        "[0.9987, 0.00": None,
-        "nan,nan,nan": None,
+        "[0.9987, 0.00": [],
+        "nan,nan,nan": [],
         None: None,
     }
     check_cases(spark, trailing_probabilities(F.col(VALUE)), cases)

@@ -21,19 +21,13 @@ from caretier.plans.modeling import scoring, training
 from caretier.schemas import NUMERIC_INPUTS
 from caretier.sources.tables import small_table
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
-from tests.support import run_sql, tuples
+from tests.support import macro_f1, run_sql, tuples
 
 LEARNERS = {"linear": Logistic(), "forest": Forest(trees=30), "boosted": Boosted(rounds=6)}
 TINY = Forest(trees=2, max_depth=2)
 PROBABILITIES = list(PROBABILITY_COLUMNS)
 
 
-def macro_f1(truth, guesses):
-    hits = truth == guesses
-    sizes = [(truth == tier).sum() + (guesses == tier).sum() for tier in RISK_CLASSES]
-    return np.mean([2 * hits[truth == tier].sum() for tier in RISK_CLASSES] / np.maximum(sizes, 1))
-
-
 @pytest.fixture(scope="module")
 def table(spark, built_table):
     return training_rows(spark, built_table)
@@ -135,6 +129,17 @@ def test_batch_and_stream_give_each_production_member_the_same_score(
     assert member.request_body.startswith(f"{member.age},{member.observation_months},")
 
 
+def test_the_audit_matches_recall_computed_in_pandas(spark, built_table, table, swept):
+    scored = Registry.under(spark, swept).load().score(table).drop("features").toPandas()
+    scored["race"] = scored.race.astype("Int64").astype(str)
+    audit = scoring.champion_audit(spark, built_table, swept).collect()
+    assert {cell.split for cell in audit} == {"validation", "test", "production"}
+    for cell in audit:
+        in_class = scored[(scored.split == cell.split) & (scored.risk_class == cell.risk_class)]
+        guesses = in_class[in_class[cell.slice_name] == cell.slice_value].predicted_risk
+        assert (cell.members, cell.hits) == (len(guesses), (guesses == cell.risk_class).sum())
+
+
 def test_scoring_refuses_repeated_members(spark, table, swept, tmp_path):
     members = scoring.production_members(table)
     with pytest.raises(ChecksFailed, match="scoring"):
