@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from caretier.functions.sql import named
 from caretier.models.learners import Boosted, Logistic
-from caretier.models.risk_model import RiskModel, part_path
+from caretier.models.risk_model import RiskModel, SavedModel
 from caretier.operators.frames import in_split, stack, top_rows
 
 CURVE_SPLITS = ("train", "validation")
 
 
-def _saved_nodes(spark: SparkSession, model_dir: str, parts: int) -> DataFrame:
+def _tree_nodes(spark: SparkSession, saved: SavedModel) -> DataFrame:
     """All tree nodes of a saved model. MLlib stores them as Parquet, numbered in pre-order."""
     return stack(
-        spark.read.parquet(f"{part_path(model_dir, part)}/data").selectExpr(
+        spark.read.parquet(f"{path}/data").selectExpr(
             f"{part} AS part",
             "treeID AS tree",
             "nodeData.id AS node",
@@ -27,18 +27,18 @@ def _saved_nodes(spark: SparkSession, model_dir: str, parts: int) -> DataFrame:
             "nodeData.prediction",
             "nodeData.split.featureIndex AS feature_index",
         )
-        for part in range(parts)
+        for part, path in enumerate(saved.part_paths)
     )
 
 
 def most_split_features(spark: SparkSession, model_dir: str, size: int = 15) -> DataFrame:
     """The inputs that the most inner nodes of a saved tree model test."""
-    model = RiskModel.load(spark, model_dir)
-    if isinstance(model.learner, Logistic):
+    saved = SavedModel.at(spark, model_dir)
+    if isinstance(saved.learner, Logistic):
         raise ValueError("a logistic model has no splits to count")
-    feature = F.get(F.lit(model.encoding.feature_names), F.col("feature_index"))
+    feature = F.get(F.lit(saved.encoding.feature_names), F.col("feature_index"))
     counts = (
-        _saved_nodes(spark, model_dir, len(model.parts))
+        _tree_nodes(spark, saved)
         .where("NOT is_leaf")
         .groupBy(feature.alias("feature"))
         .agg(*named(split_count="count(*)"))
@@ -47,20 +47,27 @@ def most_split_features(spark: SparkSession, model_dir: str, size: int = 15) ->
     return ranked.select("importance_rank", "feature", "split_count")
 
 
-def _leaf_steps(spark: SparkSession, model: RiskModel, model_dir: str) -> np.ndarray:
-    """What each leaf adds to its class's margin, indexed by class, tree and leaf."""
-    leaves = (
-        _saved_nodes(spark, model_dir, len(model.parts))
-        .where("is_leaf")
-        .toArrow()
-        .to_pandas()
-        .sort_values("node")
-    )
+def _leaf_steps(nodes: DataFrame, model: RiskModel) -> np.ndarray:
+    """What each leaf adds to its class's log-odds, indexed by class, tree and leaf.
+
+    The table's size follows from the rounds and the depth, whatever the size of the data.
+    """
+    leaves = nodes.where("is_leaf").toArrow().to_pandas().sort_values("node")
     leaf = leaves.groupby(["part", "tree"]).cumcount()
     weights = np.array([part.treeWeights for part in model.parts])
     values = np.zeros((*weights.shape, leaf.max() + 1))
     values[leaves["part"], leaves["tree"], leaf] = leaves["prediction"]
-    return values * weights[:, :, None]
+    # MLlib's margin is half the log-odds.
+    return 2 * values * weights[:, :, None]
+
+
+def _with_leaves(encoded: DataFrame, model: RiskModel, columns: list[str]) -> DataFrame:
+    """Add a column per class with the leaf that the row reaches in each of its trees."""
+    rows = encoded.withColumn("vector", array_to_vector("features"))
+    for part, column in zip(model.parts, columns):
+        names = {part.leafCol: column, part.rawPredictionCol: "", part.probabilityCol: ""}
+        rows = part.transform(rows, names).drop("prediction")
+    return rows.withColumns({column: vector_to_array(column) for column in columns})
 
 
 def loss_by_round(table: DataFrame, model_dir: str) -> DataFrame:
@@ -73,27 +80,16 @@ def loss_by_round(table: DataFrame, model_dir: str) -> DataFrame:
     model = RiskModel.load(spark, model_dir)
     if not isinstance(model.learner, Boosted):
         raise ValueError("only a boosted model has a loss curve")
-    steps = _leaf_steps(spark, model, model_dir)
+    steps = _leaf_steps(_tree_nodes(spark, SavedModel.at(spark, model_dir)), model)
     trees = np.arange(steps.shape[1])
-    leaf_columns = [f"leaves_{index}" for index in range(len(model.parts))]
-
-    rows = model.encoding.encode(in_split(table, *CURVE_SPLITS))
-    rows = rows.withColumn("vector", array_to_vector("features"))
-    for part, column in zip(model.parts, leaf_columns):
-        unwanted = dict.fromkeys((part.rawPredictionCol, part.probabilityCol), "")
-        rows = part.transform(rows, {part.leafCol: column, **unwanted}).drop("prediction")
-        rows = rows.withColumn(column, vector_to_array(column))
+    leaf_columns = [f"leaves_{index}" for index in range(len(steps))]
 
     def sum_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for split, members in batch.groupby("split"):
-                margins = np.stack(
-                    [
-                        class_steps[trees, np.stack(members[column]).astype(int)].cumsum(axis=1)
-                        for class_steps, column in zip(steps, leaf_columns)
-                    ]
-                )
-                log_scores = -np.logaddexp(0, -2 * margins)
+                leaves = (np.stack(members[column]).astype(int) for column in leaf_columns)
+                taken = [of_class[trees, reached] for of_class, reached in zip(steps, leaves)]
+                log_scores = -np.logaddexp(0, -np.cumsum(taken, axis=2))
                 own = log_scores[members["label_index"].to_numpy(), np.arange(len(members))]
                 losses = (np.logaddexp.reduce(log_scores) - own).sum(axis=0)
                 sums = {"boosting_round": trees + 1, "members": len(members), "loss": losses}
@@ -108,7 +104,8 @@ def loss_by_round(table: DataFrame, model_dir: str) -> DataFrame:
         for split in CURVE_SPLITS
     }
     return (
-        rows.select("split", "label_index", *leaf_columns)
+        _with_leaves(model.encoding.encode(in_split(table, *CURVE_SPLITS)), model, leaf_columns)
+        .select("split", "label_index", *leaf_columns)
         .mapInPandas(sum_losses, "split string, boosting_round int, members bigint, loss double")
         .groupBy("boosting_round")
         .agg(*named(**sizes, **means))

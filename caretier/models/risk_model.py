@@ -16,9 +16,23 @@ from caretier.sources import files
 from caretier.vocabulary import PROBABILITY_COLUMNS
 
 
-def part_path(folder: str, index: int) -> str:
-    """Where a model saved in ``folder`` keeps one of its MLlib parts."""
-    return f"{folder}/part-{index}"
+@dataclass(frozen=True)
+class SavedModel:
+    """What a model folder holds, as far as can be told without loading its MLlib parts."""
+
+    learner: Learner
+    encoding: Encoding
+    part_paths: list[str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "SavedModel":
+        """Read the description of the model in ``folder``."""
+        description = files.read_document(spark, f"{folder}/model.json")
+        return cls(
+            learner_from(description),
+            Encoding.load(spark, f"{folder}/encoding.json"),
+            [f"{folder}/{part}" for part in description["parts"]],
+        )
 
 
 @dataclass(frozen=True)
@@ -40,21 +54,18 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """Read a saved model."""
-        description = files.read_document(spark, f"{folder}/model.json")
-        learner = learner_from(description)
-        paths = [part_path(folder, index) for index in range(description["parts"])]
-        parts = map_concurrently(spark, learner.part_type.load, paths)
-        return cls(learner, Encoding.load(spark, f"{folder}/encoding.json"), parts)
+        saved = SavedModel.at(spark, folder)
+        parts = map_concurrently(spark, saved.learner.part_type.load, saved.part_paths)
+        return cls(saved.learner, saved.encoding, parts)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the parts, the encoding and, last, the description that makes it loadable."""
-
-        def save_part(index: int) -> None:
-            self.parts[index].write().overwrite().save(part_path(folder, index))
-
-        map_concurrently(spark, save_part, range(len(self.parts)))
+        parts = {f"part-{index}": part for index, part in enumerate(self.parts)}
+        map_concurrently(
+            spark, lambda name: parts[name].write().overwrite().save(f"{folder}/{name}"), parts
+        )
         self.encoding.save(spark, f"{folder}/encoding.json")
-        description = {**self.learner.describe(), "parts": len(self.parts)}
+        description = {**self.learner.describe(), "parts": list(parts)}
         files.write_document(spark, f"{folder}/model.json", description)
 
     def score(self, members: DataFrame) -> DataFrame:
@@ -66,8 +77,8 @@ class RiskModel:
         rows = encoded.withColumn("vector", array_to_vector("features"))
         outputs = [f"output_{index}" for index in range(len(self.parts))]
         for part, output in zip(self.parts, outputs):
-            wanted = {part.probabilityCol: output, part.rawPredictionCol: "", part.predictionCol: ""}
-            rows = part.transform(rows, wanted).withColumn(output, vector_to_array(output))
+            names = {part.probabilityCol: output, part.rawPredictionCol: "", part.predictionCol: ""}
+            rows = part.transform(rows, names).withColumn(output, vector_to_array(output))
         probabilities = dict(zip(PROBABILITY_COLUMNS, self.learner.combine(outputs)))
         scored = rows.select(*encoded.columns, *named(**probabilities))
         return scored.withColumn("predicted_risk", likeliest_tier())

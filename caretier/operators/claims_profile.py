@@ -23,6 +23,7 @@ from caretier.operators.features import (
     demographics,
 )
 from caretier.operators.frames import row_count, stack, top_rows
+from caretier.schemas import OPTIONAL_EVENT_TABLES
 from caretier.sources.tables import Tables, small_table
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import CHRONIC_FAMILIES, HEADLINE_FAMILIES, INPATIENT, VISIT_TYPES
@@ -90,16 +91,16 @@ def describe_coverage(periods: DataFrame) -> DataFrame:
     return stack([by_period, by_member, by_year])
 
 
-def describe_event_density(claims: Tables, further_tables: Sequence[str] = ()) -> DataFrame:
+def describe_event_density(claims: Tables) -> DataFrame:
     """The distribution of each kind of event per person, persons without any included.
 
-    The rows of ``further_tables``, such as measurements, are described under their own names.
+    Optional event tables that are among the ``claims`` are described under their own names.
     """
     members = build_member_features(claims, list(DENSITY_MEASURES.values())).withColumnsRenamed(
         {count: measure for measure, count in DENSITY_MEASURES.items()}
     )
     sources = {measure: SOURCE_OF_COUNT[count] for measure, count in DENSITY_MEASURES.items()}
-    for name in further_tables:
+    for name in sorted(set(OPTIONAL_EVENT_TABLES).intersection(claims)):
         rows = claims[name].groupBy("person_id").agg(*named(**{name: "count(*)"}))
         members = members.join(rows, "person_id", "left").fillna({name: 0})
         sources[name] = name

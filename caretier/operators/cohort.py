@@ -9,7 +9,7 @@ from caretier.functions.dates import read_date
 from caretier.functions.sql import named
 from caretier.functions.tiers import utilization_score
 from caretier.operators.features import coverage_spans, demographics, feature_tables, with_counts
-from caretier.operators.frames import stack
+from caretier.operators.frames import broadcast_if_small, stack
 from caretier.operators.ranking import deal_by_hash, mean_ranks, rank_tercile
 from caretier.runtime import materialize
 from caretier.schemas import LABEL_COLUMNS, TRAINING_FEATURES
@@ -110,8 +110,7 @@ def _scored_cohort(claims: Tables, study: Study, features: Sequence[str] = ()) -
 def label_cohort(claims: Tables, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each cohort member's outcome counts, score, percentile rank and risk class."""
     scored = materialize(_scored_cohort(claims, study))
-    # One row per distinct score, which mean_ranks bounds. A shuffle would pile up the zeros.
-    ranks = F.broadcast(mean_ranks(scored, "score"))
+    ranks = broadcast_if_small(mean_ranks(scored, "score"))
     return scored.join(ranks, "score").select(
         "person_id", *OUTCOME_COUNTS, "score", "rank_pct", *named(risk_class="tercile")
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -17,6 +19,17 @@ def row_count(frame: DataFrame) -> Column:
     return frame.groupBy().count().scalar()
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``frame``, computed and marked for broadcast if it has at most ``max_rows`` narrow rows.
+
+    A larger one is returned as it is, for an ordinary join whose skew Spark splits at run time.
+    """
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows in ``order``, numbered from 1 in the column ``rank``.
 

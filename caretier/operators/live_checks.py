@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import array_of, named, quoted
+from caretier.functions.tiers import TIER_ARRAY
 from caretier.operators.events import HOURLY
+from caretier.operators.frames import broadcast_if_small
 from caretier.operators.metrics import quality
 from caretier.schemas import NUMERIC_INPUTS
-from caretier.vocabulary import RISK_CLASSES
 
 VIOLATIONS = ("missing_count", "fractional_count", "negative_count", "out_of_range_count")
 DRIFT_LIMIT = Fraction(1, 10)
@@ -100,11 +101,10 @@ def count_by_step(events: DataFrame, steps: DataFrame) -> DataFrame:
         """live.feature = step.feature
            AND (above IS NULL OR value > above) AND (up_to IS NULL OR value <= up_to)"""
     )
-    # One row per distinct count that occurs in training, which stays small at any scale.
     return (
         _count_input_values(events)
         .alias("live")
-        .join(F.broadcast(steps.alias("step")), inside)
+        .join(broadcast_if_small(steps).alias("step"), inside)
         .groupBy(*HOURLY, "live.feature", "below", "through", "train_rows")
         .agg(*named(seen="sum(seen)"))
     )
@@ -173,7 +173,7 @@ def report_bias(counts: DataFrame) -> DataFrame:
     rest_recall = selected_share(f"{rest} AND {truly}")
     return (
         counts.where("in_facet IS NOT NULL")
-        .selectExpr("*", f"explode({array_of(map(quoted, RISK_CLASSES))}) AS risk_class")
+        .selectExpr("*", f"explode({TIER_ARRAY}) AS risk_class")
         .groupBy(*HOURLY, "risk_class")
         .agg(
             *named(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import array_of, named, quoted, round_ratio, rows_of
+from caretier.functions.tiers import TIER_ARRAY
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 
 AUDIT_COLUMNS = ("gender", "race", "age_band")
@@ -21,7 +22,6 @@ SCORE_CARD_TYPE = """struct<
     confusion_matrix: array<array<bigint>>>"""
 
 _CLASSES = range(len(RISK_CLASSES))
-_TIERS = array_of(map(quoted, RISK_CLASSES))
 
 
 def _ratio(part: str, whole: str) -> str:
@@ -164,7 +164,7 @@ def score_card(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         {round_ratio("accuracy")} AS accuracy,
         {round_ratio("high_risk_recall")} AS high_risk_recall,
         {round_ratio("mean_auc")} AS roc_auc_ovr,
-        map_from_arrays({_TIERS}, transform(per_class, c -> named_struct(
+        map_from_arrays({TIER_ARRAY}, transform(per_class, c -> named_struct(
             'precision', {round_ratio("c.class_precision")},
             'recall', {round_ratio("c.class_recall")},
             'f1', {round_ratio("c.class_f1")},

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caretier.functions.codes import band
 from caretier.functions.sql import named, quoted, rows_of
+from caretier.operators.frames import broadcast_if_small
 from caretier.runtime import materialize
 from caretier.vocabulary import RISK_CLASSES
 
@@ -133,5 +134,5 @@ def with_position(
         .agg(*named(held="count(*)", first_serial="min(_serial)"))
         .select("_range", *groups, (earlier - F.col("first_serial")).alias("_shift"))
     )
-    numbered = ranged.join(shifts, ["_range", *groups])
+    numbered = ranged.join(broadcast_if_small(shifts), ["_range", *groups])
     return numbered.select(*rows.columns, *named(**{name: "_serial + _shift"}))

@@ -40,4 +40,5 @@ def member_features(
 
 def feature_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the member features for one row per person, null cells, repeats and column types."""
-    return check_member_features(member_rows(spark, data_dir), read_table(spark, data_dir, "person"))
+    person = read_table(spark, data_dir, "person")
+    return check_member_features(member_rows(spark, data_dir), person)

@@ -21,7 +21,7 @@ from caretier.operators.validation import failed_checks, require_passed
 from caretier.plans.inputs import training_rows, training_table_path
 from caretier.runtime import materialize, output_folder, run_concurrently
 from caretier.sources import files
-from caretier.sources.formats import save_csv, save_json
+from caretier.sources.formats import read_training_table, save_csv, save_json
 from caretier.sources.tables import read_tables
 from caretier.study import DEFAULT_STUDY, Study
 
@@ -112,10 +112,11 @@ def training_integrity(spark: SparkSession, data_dir: str, strict: bool = False)
 def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn each training row into its numeric vector and class index, with levels fixed on train.
 
-    The encoded copy of the table and the ordered feature names are kept for later scoring.
+    The ordered feature names are saved for later scoring, beside the table that they came from.
     """
     folder = f"{output_folder(spark, out_dir)}/encoding"
-    table = save_csv(training_rows(spark, data_dir), training_table_path(folder))
+    save_csv(training_rows(spark, data_dir), training_table_path(folder))
+    table = read_training_table(spark, training_table_path(folder))
     encoding = Encoding.fit_on_train(table)
     encoding.save(spark, f"{folder}/encoding.json")
     return encoding.encode(table)

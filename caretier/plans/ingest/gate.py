@@ -9,6 +9,7 @@ from caretier.operators.validation import (
     validate_claims,
 )
 from caretier.runtime import output_folder
+from caretier.schemas import OPTIONAL_TABLES
 from caretier.sources.formats import save_json
 from caretier.sources.tables import read_tables
 
@@ -24,7 +25,7 @@ def raw_validation_gate(
 
     The whole report is always written. With ``strict``, failed checks then raise.
     """
-    checks = validate_claims(read_tables(spark, data_dir), expected_rows)
+    checks = validate_claims(read_tables(spark, data_dir, optional=OPTIONAL_TABLES), expected_rows)
     report = save_json(checks, f"{output_folder(spark, out_dir)}/validation_report")
     if strict:
         require_passed(report, "raw validation")

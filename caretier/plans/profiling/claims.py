@@ -7,10 +7,9 @@ from caretier.operators.features import demographics, feature_tables
 from caretier.operators.frames import stack
 from caretier.operators.validation import FULL_EXPORT_ROWS, RowRanges, validate_claims
 from caretier.runtime import output_folder
-from caretier.schemas import CLAIMS_COLUMNS
-from caretier.sources import files
+from caretier.schemas import CLAIMS_COLUMNS, OPTIONAL_EVENT_TABLES, OPTIONAL_TABLES
 from caretier.sources.formats import save_reports
-from caretier.sources.tables import read_table, read_tables, table_path
+from caretier.sources.tables import read_table, read_tables
 
 DATED_TABLES = tuple(name for name, columns in CLAIMS_COLUMNS.items() if "date" in columns.values())
 
@@ -23,9 +22,6 @@ CLINICAL_TABLES = (
     "procedure_occurrence",
 )
 
-# Event tables that only some exports have.
-OPTIONAL_EVENT_TABLES = ("measurement", "observation")
-
 VOCABULARY_COLUMNS = {
     "person": ["location_id"],
     "visit_occurrence": ["care_site_id"],
@@ -42,7 +38,7 @@ def raw_data_profile(
     expected_rows: RowRanges = FULL_EXPORT_ROWS,
 ) -> DataFrame:
     """Write the main reports on the raw claims, and return eleven headline figures."""
-    claims = read_tables(spark, data_dir)
+    claims = read_tables(spark, data_dir, optional=OPTIONAL_TABLES)
     reports = {
         "validation_report": lambda: validate_claims(claims, expected_rows),
         "table_inventory": lambda: table_profile.inventory(claims, expected_rows),
@@ -65,12 +61,13 @@ def table_inventory(
     spark: SparkSession, data_dir: str, expected_rows: RowRanges = FULL_EXPORT_ROWS
 ) -> DataFrame:
     """List the claims tables by size, with rows per person and the expected row ranges."""
-    return table_profile.inventory(read_tables(spark, data_dir), expected_rows)
+    claims = read_tables(spark, data_dir, optional=OPTIONAL_TABLES)
+    return table_profile.inventory(claims, expected_rows)
 
 
 def table_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each claims table is missing."""
-    return table_profile.missing_by_table(read_tables(spark, data_dir))
+    return table_profile.missing_by_table(read_tables(spark, data_dir, optional=OPTIONAL_TABLES))
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
@@ -138,11 +135,9 @@ def event_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Measurements and observations are described too if the data has them.
     """
-    further = [
-        name for name in OPTIONAL_EVENT_TABLES if files.exists(spark, table_path(data_dir, name))
-    ]
-    needed = [*feature_tables(claims_profile.DENSITY_MEASURES.values()), *further]
-    return claims_profile.describe_event_density(read_tables(spark, data_dir, needed), further)
+    needed = feature_tables(claims_profile.DENSITY_MEASURES.values())
+    claims = read_tables(spark, data_dir, needed, OPTIONAL_EVENT_TABLES)
+    return claims_profile.describe_event_density(claims)
 
 
 def visit_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

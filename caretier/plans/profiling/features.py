@@ -18,7 +18,7 @@ from caretier.operators.integrity import check_member_features
 from caretier.plans.inputs import member_features_path, member_rows
 from caretier.runtime import output_folder
 from caretier.schemas import NUMERIC_INPUTS
-from caretier.sources.formats import save_csv, save_reports
+from caretier.sources.formats import read_member_features, save_csv, save_reports
 from caretier.sources.tables import read_table
 from caretier.vocabulary import CHRONIC_FLAGS
 
@@ -44,7 +44,8 @@ def member_feature_profile(
     The reports describe a CSV copy of the table that is kept beside them.
     """
     folder = f"{output_folder(spark, out_dir)}/feature_profile"
-    features = save_csv(member_rows(spark, data_dir), member_features_path(folder))
+    save_csv(member_rows(spark, data_dir), member_features_path(folder))
+    features = read_member_features(spark, member_features_path(folder))
     person = read_table(spark, data_dir, "person")
     reports = {
         "feature_integrity": lambda: check_member_features(features, person),

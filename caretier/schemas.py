@@ -103,6 +103,19 @@ CLAIMS_COLUMNS = {
 }
 CLAIMS_TABLES = tuple(CLAIMS_COLUMNS)
 
+# Further tables of the model. No feature needs them, but they are checked and profiled if present.
+OPTIONAL_EVENT_TABLES = ("measurement", "observation")
+OPTIONAL_TABLES = (
+    *OPTIONAL_EVENT_TABLES,
+    "care_site",
+    "condition_era",
+    "cost",
+    "device_exposure",
+    "drug_strength",
+    "payer_plan_period",
+    "provider",
+)
+
 _CLINICAL_COLUMNS = {
     **dict.fromkeys(CHRONIC_FLAGS, "bigint"),
     "drug_exposures": "bigint",

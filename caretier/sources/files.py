@@ -61,16 +61,26 @@ def write_document(spark: SparkSession, path: str, content: Any, *, replace: boo
     With ``replace=False`` the write fails if the file exists.
     """
     file_system, location = _locate(spark, path)
+    taken = file_system.exists(location)
+    if taken and not replace:
+        raise FileExistsError(path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(bytearray(json.dumps(content) + "\n", "utf-8"))
     finally:
         stream.close()
+    if taken:
+        _rename_over(spark, file_system, draft, location)
+    elif not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def _rename_over(
+    spark: SparkSession, file_system: JavaObject, draft: JavaObject, location: JavaObject
+) -> None:
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE if replace else rename.NONE
-    context = _hadoop(spark, "FileContext").getFileContext(
-        file_system.getUri(), file_system.getConf()
-    )
-    context.rename(draft, location, options)
+    options[0] = rename.OVERWRITE
+    open_context = _hadoop(spark, "FileContext").getFileContext
+    open_context(file_system.getUri(), file_system.getConf()).rename(draft, location, options)

@@ -31,7 +31,8 @@ def publish(sources: Mapping[str, DataFrame | None], folder: str, **figures: str
         raise ChecksFailed("publishing", problems)
 
     def publish_one(name: str) -> DataFrame:
-        return compare_copy(name, present[name], save_csv(present[name], f"{folder}/{name}"), figures)
+        copy = save_csv(present[name], f"{folder}/{name}")
+        return compare_copy(name, present[name], copy, figures)
 
     spark = next(iter(present.values())).sparkSession
     report = materialize(stack(map_concurrently(spark, publish_one, present)))

@@ -34,11 +34,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str] = CLAIMS_TABLES
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str] = CLAIMS_TABLES,
+    optional: Iterable[str] = (),
 ) -> dict[str, DataFrame]:
-    """Open several tables, or fail naming every one that is missing."""
+    """Open several tables, or fail naming every missing one that isn't ``optional``."""
     names = list(dict.fromkeys(names))
     _require(spark, folder, names)
+    names += [name for name in optional if files.exists(spark, table_path(folder, name))]
     paths = [table_path(folder, name) for name in names]
     return dict(zip(names, map_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 

@@ -49,7 +49,10 @@ def test_member_features_by_hand(spark, tmp_path):
     features = member_features(spark, data, str(tmp_path / "out"))
     assert dict(features.dtypes) == MEMBER_FEATURE_COLUMNS
 
-    busy, idle = ({k: v for k, v in row.asDict().items() if v} for row in sorted(features.collect()))
+    busy, idle = (
+        {name: value for name, value in member.asDict().items() if value}
+        for member in sorted(features.collect())
+    )
     shared = {"age": 70, "age_band": "65-74", "race": 1}
     assert idle == {"person_id": 2, "gender": "Unknown", "state": "Missing", **shared}
     assert busy == {

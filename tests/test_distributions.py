@@ -101,7 +101,8 @@ def test_saved_sketches_describe_the_train_split(spark, built_table):
     assert len(found) == len(NUMERIC_INPUTS) * len(PERCENT_POINTS)
     for row in found:
         values = train[row.feature].to_numpy()
-        assert (row.item_count, row.min_value, row.max_value) == (len(values), *np.sort(values)[[0, -1]])
+        assert row.item_count == len(values)
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
         assert_rank_error_within_one_percent(values, row.percent_point, row.quantile_value)
 
 

@@ -38,7 +38,8 @@ def test_roc_areas_equal_the_share_of_ordered_pairs(spark, many_partitions):
         + tuple(rng.choice([0.5, round(rng.random(), 1), rng.random()]) for _ in RISK_CLASSES)
         for _ in range(600)
     ]
-    schema = "run string, true_risk string, proba_low double, proba_medium double, proba_high double"
+    schema = """run string, true_risk string,
+                proba_low double, proba_medium double, proba_high double"""
     found = roc_areas(small_table(spark, rows, schema), ["run"]).collect()
 
     assert len(found) == 6

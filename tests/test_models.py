@@ -215,7 +215,8 @@ def test_scoring_takes_the_latest_version_that_has_a_model_and_was_not_rejected(
 def test_the_whole_job_resumes_after_a_stop(spark, small_data):
     progress = end_to_end.rehearse_restart(spark, small_data, TINY).sort("stage_order").collect()
     splits = Counter(run_sql(sql_definition("training_table"), small_data)["split"].to_pylist())
-    assert [(stage.stage_name, stage.finished_in_attempt, stage.output_rows) for stage in progress] == [
+    record = [(row.stage_name, row.finished_in_attempt, row.output_rows) for row in progress]
+    assert record == [
         ("raw_validation_gate", 1, 24),
         ("member_features", 1, 100),
         ("training_table", 1, splits.total()),
