@@ -27,7 +27,7 @@ from caretier.plans.modeling import scoring
 from caretier.plans.modeling import training as model_training
 from caretier.plans.monitoring import baseline, requests, streams
 from caretier.plans.profiling import claims, features
-from caretier.runtime import build_session
+from caretier.runtime import build_session, local_session
 from caretier.study import DateWindow
 
 Job = Callable[..., DataFrame]
@@ -136,6 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=40, help="result rows to print")
+        command.add_argument("--cores", type=int, help="run on this machine with so many cores")
+        command.add_argument("--memory", default="8g", help="heap size when --cores is given")
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=parameter.annotation)
@@ -169,8 +171,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caretier").setLevel(logging.INFO)
+    spark = local_session(options.cores, options.memory) if options.cores else build_session()
     try:
-        options.job(build_session(), **job_arguments(options)).show(options.show, truncate=60)
+        options.job(spark, **job_arguments(options)).show(options.show, truncate=60)
     except ChecksFailed as refusal:
         print(*(f"FAILED {failure}" for failure in refusal.failures), sep="\n", file=sys.stderr)
         return 1

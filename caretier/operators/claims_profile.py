@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretier.functions.codes import code_prefix, decode
 from caretier.functions.dates import DAYS_PER_MONTH, read_date, year_text
-from caretier.functions.sql import array_of, named, quoted, rows_of
+from caretier.functions.sql import named, quoted, rows_of
 from caretier.operators.distributions import (
     count_feature_values,
     count_values,
@@ -203,20 +203,16 @@ def commonest_values(rows: DataFrame, column: str, size: int, list_name: str) ->
 
 def family_sizes(conditions: DataFrame, families: Sequence[str] = HEADLINE_FAMILIES) -> DataFrame:
     """Claim lines, codes and members in each chronic family, and in ``any_chronic`` of them."""
-    matches = array_of(
-        "if(category BETWEEN {} AND {}, {}, NULL)".format(*CHRONIC_FAMILIES[name], quoted(name))
-        for name in families
-    )
-    lines = (
-        conditions.selectExpr("person_id", "condition_source_value AS code")
-        .withColumn("category", code_prefix("code"))
-        .selectExpr("person_id", "code", f"explode({matches}) AS family")
-        .where("family IS NOT NULL")
-    )
+    ranges = [(quoted(name), *CHRONIC_FAMILIES[name]) for name in families]
+    categories = [category for _, low, high in ranges for category in range(low, high + 1)]
+    cases = (f"WHEN category BETWEEN {low} AND {high} THEN {name}" for name, low, high in ranges)
     sizes = (
-        lines.groupBy("family", "person_id", "code")
+        conditions.selectExpr("person_id", "condition_source_value AS code")
+        .where(code_prefix("code").isin(categories))
+        .groupBy("person_id", "code")
         .count()
-        .selectExpr("person_id", "code", "count", "explode(array(family, 'any_chronic')) AS family")
+        .withColumn("category", code_prefix("code"))
+        .selectExpr("*", f"explode(array(CASE {' '.join(cases)} END, 'any_chronic')) AS family")
         .groupBy("family")
         .agg(
             *named(

@@ -5,6 +5,7 @@ operator here avoids that in the way that suits its ordering key.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,8 +96,8 @@ def deal_by_hash(
 
 def _closing_buckets(keyed: DataFrame, sizes: Mapping[str, str]) -> DataFrame:
     """At most one row per stratum and part: the bucket and position at which the part ends."""
-    lengths = [f"({size})" for size in sizes.values()]
-    ends = [(quoted(part), " + ".join(lengths[: index + 1])) for index, part in enumerate(sizes)]
+    totals = accumulate(f" + ({size})" for size in sizes.values())
+    ends = [(quoted(part), f"least(0{total}, n)") for part, total in zip(sizes, totals)]
     return (
         keyed.groupBy("stratum", "bucket")
         .agg(*named(held="count(*)"))

@@ -24,11 +24,15 @@ RECORD_COUNTS = """
     SELECT 'all', 'all', count(*) FROM {table}"""
 
 
+def _group_folder(out_dir: str) -> str:
+    return f"{out_dir}/feature_group"
+
+
 def load_feature_group(
     table: DataFrame, out_dir: str, event_time: float = DEFAULT_EVENT_TIME
 ) -> FeatureGroup:
     """Replace the feature group in ``out_dir`` by one that holds ``table``."""
-    group = FeatureGroup.recreate(f"{out_dir}/feature_group", like=table)
+    group = FeatureGroup.recreate(_group_folder(out_dir), like=table)
     group.put(table, event_time)
     return group
 
@@ -57,6 +61,15 @@ def current_with_versions(group: FeatureGroup) -> DataFrame:
     return group.current().join(versions, "person_id")
 
 
+def feature_store_put(
+    spark: SparkSession, data_dir: str, out_dir: str, event_time: float
+) -> DataFrame:
+    """Add the training table to the existing feature group as a dated batch, keeping history."""
+    group = FeatureGroup.open(spark, _group_folder(out_dir))
+    group.put(training_rows(spark, data_dir), event_time)
+    return current_with_versions(group)
+
+
 def reconcile(group: FeatureGroup, members: DataFrame, source: DataFrame) -> DataFrame:
     """The stored record of each of ``members``, and whether it agrees with ``source``."""
     values = f"struct({', '.join(RECONCILED_COLUMNS)})"

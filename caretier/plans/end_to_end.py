@@ -137,7 +137,8 @@ def claims_to_worklist(
     names = [stage.__name__ for stage in stages.in_order()]
     if stop_after not in (None, *names):
         raise ValueError(f"unknown stage {stop_after!r}; choose from {', '.join(names)}")
-    attempt = _start_attempt(spark, f"{out_dir}/progress/attempts.json")
+    settings = repr((files.qualified(spark, data_dir), study, learner))
+    attempt = _start_attempt(spark, f"{out_dir}/progress/attempts.json", settings)
 
     records = []
     for order, (name, stage) in enumerate(zip(names, stages.in_order()), start=1):
@@ -156,10 +157,16 @@ def claims_to_worklist(
     return small_table(spark, records, ddl(PROGRESS_COLUMNS))
 
 
-def _start_attempt(spark: SparkSession, path: str) -> int:
-    attempt = 1 + (files.read_document(spark, path)["attempts"] if files.exists(spark, path) else 0)
-    files.write_document(spark, path, {"attempts": attempt})
-    return attempt
+def _start_attempt(spark: SparkSession, path: str, settings: str) -> int:
+    """Count this attempt. Finished stages are only valid for the settings that they ran with."""
+    record = {"attempts": 0, "settings": settings}
+    if files.exists(spark, path):
+        record = files.read_document(spark, path)
+    if record["settings"] != settings:
+        raise ValueError(f"the job was started with {record['settings']}; use another folder")
+    record["attempts"] += 1
+    files.write_document(spark, path, record)
+    return record["attempts"]
 
 
 def rehearse_restart(spark: SparkSession, data_dir: str, learner: Learner = CHAMPION) -> DataFrame:

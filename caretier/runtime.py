@@ -33,7 +33,9 @@ LOCAL_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -191,8 +191,10 @@ def test_registration_redoes_an_unfinished_run_and_reuses_a_finished_one(
     assert (version.model_version, version.approval_status) == (1, PENDING)
     monkeypatch.setattr(RiskModel, "fit", stop)
     assert training.register_run(table, out, TINY, "first") == version
-    with pytest.raises(ValueError, match="choose another name"):
+    with pytest.raises(ValueError, match="was trained as"):
         training.register_run(table, out, Forest(), "first")
+    with pytest.raises(ValueError, match="on other rows"):
+        training.register_run(table.where("age > 60"), out, TINY, "first")
 
     (metrics,) = (json.loads(part.read_text()) for part in tmp_path.glob("runs/*/metrics/*.json"))
     assert metrics["hyperparameters"]["trees"] == 2
@@ -232,3 +234,5 @@ def test_the_whole_job_stops_at_a_failed_check_when_strict(spark, small_data, tm
     with pytest.raises(ChecksFailed, match="expected_row_count person"):
         end_to_end.claims_to_worklist(spark, small_data, str(tmp_path), strict=True)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["progress", "raw_validation_gate"]
+    with pytest.raises(ValueError, match="use another folder"):
+        end_to_end.claims_to_worklist(spark, small_data, str(tmp_path), learner=TINY)

@@ -57,6 +57,13 @@ def test_split_sizes_round_half_to_even(spark):
     assert tuples(first) != tuples(second)
 
 
+def test_a_split_that_rounds_past_the_last_member_takes_those_left(spark):
+    members = [(member, "Low") for member in range(7)]
+    labeled = small_table(spark, members, "person_id bigint, risk_class string")
+    halves = with_split(labeled, Study(split_percents=(50, 0, 50, 0)))
+    assert Counter(tuples(halves, "split")) == {("train",): 4, ("test",): 3}
+
+
 def test_dealing_is_exact_when_hash_buckets_hold_many_members(spark):
     ids = range(-1000, 300_000)
     members = spark.range(ids.start, ids.stop, numPartitions=5).toDF("person_id")

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from caretier.errors import ChecksFailed
-from caretier.plans.datasets.feature_store import current_with_versions, reconcile
+from caretier.plans.datasets.feature_store import (
+    current_with_versions,
+    feature_store_ingest,
+    feature_store_put,
+    reconcile,
+)
+from caretier.plans.datasets.publishing import publish_tables
 from caretier.runtime import shared_folder
 from caretier.schemas import TRAINING_COLUMNS
 from caretier.sources import catalog, files
@@ -67,6 +73,14 @@ def test_publishing_replaces_the_last_copy_and_lists_missing_sources(spark, tmp_
     assert tuples(read_csv(spark, f"{tmp_path}/a", latest.schema)) == [(3, 3)]
 
 
+def test_the_tables_that_exist_are_published_before_a_missing_one_is_reported(
+    spark, built_table, tmp_path
+):
+    with pytest.raises(ChecksFailed, match="member_features has no source"):
+        publish_tables(spark, built_table, str(tmp_path))
+    assert not read_training_table(spark, f"{tmp_path}/published/training_table").isEmpty()
+
+
 def test_each_split_is_readable_alone_and_replaced_on_rerun(spark, tmp_path):
     schema, folder = "person_id bigint, split string", str(tmp_path / "splits")
     publish_splits(small_table(spark, [(1, "train"), (2, "test")], schema), folder)
@@ -108,6 +122,12 @@ def test_late_and_repeated_batches_never_displace_a_newer_record(spark, tmp_path
     assert fresh.history().isEmpty() and fresh.current().isEmpty()
 
 
+def test_a_later_training_table_becomes_a_second_version(spark, built_table, tmp_path):
+    members = feature_store_ingest(spark, built_table, str(tmp_path), event_time=1).count()
+    current = feature_store_put(spark, built_table, str(tmp_path), event_time=2)
+    assert tuples(current.groupBy("event_time", "versions").count()) == [(2.0, 2, members)]
+
+
 def test_a_put_that_was_stopped_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
     group = FeatureGroup.recreate(str(tmp_path), like=visits_of(spark))
     group.put(visits_of(spark, (1, 10)), 100)
