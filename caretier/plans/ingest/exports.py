@@ -5,14 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.errors import ChecksFailed
-from caretier.functions.sql import named, quoted
-from caretier.operators.frames import stack
+from caretier.functions.sql import named
 from caretier.operators.table_profile import column_statistics
 from caretier.runtime import map_concurrently, materialize, output_folder
 from caretier.schemas import CLAIMS_TABLES
 from caretier.sources.exports import find_tables, read_export
-from caretier.sources.formats import read_csv, save_parquet
-from caretier.sources.raw_zone import landed_sizes, mirror
+from caretier.sources.formats import save_parquet
+from caretier.sources.raw_zone import landed_records, landed_sizes, mirror
 from caretier.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -42,21 +41,13 @@ def sync_export(
     if len(entries) != expected_tables:
         raise ChecksFailed("sync", [f"expected {expected_tables} tables but saw {len(entries)}"])
 
-    def count_records(table: str) -> DataFrame:
-        lenient = {"mode": "PERMISSIVE", "enforceSchema": "true"}
-        records = read_csv(spark, f"{raw_dir}/{entries[table]}", "first string", **lenient)
-        return records.selectExpr(f"{quoted(table)} AS table_name")
-
-    records = stack(map(count_records, entries)).groupBy("table_name").count()
+    action = "if(copied_files > 0, 'copied', 'skipped')"
     return (
         materialize(copied.join(landed_sizes(spark, raw_dir, entries), "table_name", "left"))
-        .join(records, "table_name", "left")
+        .join(landed_records(spark, raw_dir, entries), "table_name", "left")
         .select(
             "table_name",
-            *named(
-                action="if(copied_files > 0, 'copied', 'skipped')",
-                landed_rows="coalesce(count, 0)",
-            ),
+            *named(action=action, landed_rows="coalesce(landed_rows, 0)"),
             "landed_bytes",
             *copied.drop("table_name").columns,
         )

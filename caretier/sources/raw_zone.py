@@ -13,9 +13,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretier.functions.sql import named
+from caretier.functions.sql import named, quoted
+from caretier.operators.frames import stack
 from caretier.runtime import materialize
 from caretier.sources import files
+from caretier.sources.formats import read_csv
 from caretier.sources.tables import small_table
 
 
@@ -91,6 +93,19 @@ def landed_sizes(spark: SparkSession, raw_dir: str, entries: Mapping[str, str])
     return _by_table(listed, entries, landed_bytes="sum(bytes)")
 
 
+def landed_records(spark: SparkSession, raw_dir: str, entries: Mapping[str, str]) -> DataFrame:
+    """The ``landed_rows`` of each table: the CSV records of its files, less a header for each."""
+    any_columns = {"header": "false", "mode": "PERMISSIVE"}
+    records = stack(
+        read_csv(spark, f"{raw_dir}/{entry}", "first string", **any_columns).selectExpr(
+            f"{quoted(table)} AS table_name", "_metadata.file_name"
+        )
+        for table, entry in entries.items()
+    )
+    per_file = records.groupBy("table_name", "file_name").count()
+    return per_file.groupBy("table_name").agg(*named(landed_rows="sum(count - 1)"))
+
+
 def _by_table(listed: DataFrame, entries: Mapping[str, str], **aggregates: str) -> DataFrame:
     tables = F.map_from_arrays(F.lit(list(entries.values())), F.lit(list(entries)))
     table = tables[F.substring_index("file", "/", 1)]
