@@ -50,8 +50,11 @@ def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Co
     """
     if window is None or _is_typed(frame, column):
         return within(column, window)
-    last_digits = window.last.isoformat().replace("-", "")
-    return F.expr(f"string(`{column}`) <= '{last_digits}'") & within(_parsed(column), window)
+    not_later = f"string(`{column}`) <= '{window.last.isoformat().replace('-', '')}'"
+    # Tested by distance from the window's middle, as two comparisons would parse the text twice.
+    length = (window.last - window.first).days
+    offset = f"datediff({_parsed(column)}, DATE '{window.first}')"
+    return F.expr(f"{not_later} AND abs(2 * {offset} - {length}) <= {length}")
 
 
 def span_months(start: str, end: str, window: DateWindow | None = None) -> Column:

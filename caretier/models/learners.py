@@ -23,7 +23,7 @@ from caretier.vocabulary import RISK_CLASSES
 
 CLASS_INDEXES = range(len(RISK_CLASSES))
 
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 100_000
 SPLIT_CANDIDATES = 256
 DEEPEST_TREE = 30
 

@@ -16,6 +16,8 @@ from caretier.functions.dates import HOUR_SECONDS
 from caretier.sources import files
 from caretier.sources.tables import small_table
 
+ID_RANGES = 32
+
 # Both are counted from the epoch, so that they don't depend on the session's time zone.
 _HOUR = f"unix_seconds(hour_start) DIV {HOUR_SECONDS}"
 _DAY = f"string(date_from_unix_date(int(floor({_HOUR} / 24))))"
@@ -82,8 +84,8 @@ class DailyLedger:
 class KeyedLedger:
     """Rows that are looked up by ``event_id``, for data that carries no request time.
 
-    Files are sorted by id. As ids rise over time, Parquet statistics let a read of an id range
-    skip the older batches.
+    Files are sorted by id. As ids rise over time, Parquet statistics let a read of some id ranges
+    skip the batches outside them.
     """
 
     spark: SparkSession
@@ -97,12 +99,24 @@ class KeyedLedger:
 
     def earlier_rows(self, recorded: DataFrame, batch_id: int) -> DataFrame:
         """What the batches before ``batch_id`` recorded about the events in ``recorded``."""
-        lowest, highest = recorded.agg(F.min("event_id"), F.max("event_id")).first()
         stored = StructType(list(recorded.schema)).add("batch_id", "long")
         return (
             self.spark.read.schema(stored)
             .parquet(self.folder)
-            .where((F.col("batch_id") < batch_id) & F.col("event_id").between(lowest, highest))
+            .where(f"batch_id < {batch_id} AND ({_covering_ranges(recorded)})")
             .join(recorded, "event_id", "semi")
             .drop("batch_id")
         )
+
+
+def _covering_ranges(rows: DataFrame) -> str:
+    """SQL for a few tight ranges that hold all ids of ``rows``.
+
+    With a single range, one label for an old event would have all batches since then read.
+    """
+    lowest, highest = rows.agg(F.min("event_id"), F.max("event_id")).first()
+    if lowest is None:
+        return "false"
+    stretch = F.expr(f"event_id DIV {(highest - lowest) // ID_RANGES + 1}")
+    ranges = rows.groupBy(stretch).agg(F.min("event_id"), F.max("event_id")).collect()
+    return " OR ".join(f"event_id BETWEEN {low} AND {high}" for _, low, high in ranges)
