@@ -24,10 +24,10 @@ def is_json(body: Column) -> Column:
 
 def json_array(body: Column, field: str, element_type: str) -> Column:
     """The array ``field`` of a JSON object; null if the JSON is broken or has no such array."""
-    # Spark ignores text after a complete object. Inside a list, such text is an error.
-    listed = F.concat(F.lit("["), body, F.lit(",null]"))
-    schema = f"array<struct<{field}: array<{element_type}>>>"
-    return F.get(F.from_json(listed, schema, _STRICT_JSON), 0)[field]
+    # Spark ignores text after a complete object. With more JSON to follow, such text is an error.
+    wrapped = F.concat(F.lit('[{"body":'), body, F.lit("},null]"))
+    schema = f"array<struct<body: struct<{field}: array<{element_type}>>>>"
+    return F.try_element_at(F.from_json(wrapped, schema, _STRICT_JSON), F.lit(-2))["body"][field]
 
 
 def _as_numbers(fields: Column) -> Column:

@@ -1,6 +1,7 @@
 """The three model families, each as its settings and the MLlib fit that they stand for."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
@@ -69,7 +70,7 @@ class Examples:
 
 
 @dataclass(frozen=True)
-class Learner:
+class Learner(ABC):
     """A model family. A fitted model consists of one or more MLlib models, its parts."""
 
     kind: ClassVar[str]
@@ -78,9 +79,9 @@ class Learner:
 
     seed: int = 42
 
+    @abstractmethod
     def fit(self, examples: Examples) -> list[Model]:
         """Fit the parts."""
-        raise NotImplementedError
 
     def combine(self, outputs: Sequence[str]) -> list[str]:
         """SQL for each class's probability, from the probability arrays of the parts."""

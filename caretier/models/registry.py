@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.models.risk_model import RiskModel
+from caretier.operators.frames import small_table
 from caretier.sources import files
-from caretier.sources.tables import small_table
 
 PENDING = "PendingManualApproval"
 APPROVED = "Approved"

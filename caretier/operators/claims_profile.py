@@ -22,9 +22,8 @@ from caretier.operators.features import (
     coverage_spans,
     demographics,
 )
-from caretier.operators.frames import row_count, stack, top_rows
+from caretier.operators.frames import Tables, row_count, small_table, stack, top_rows
 from caretier.schemas import OPTIONAL_EVENT_TABLES
-from caretier.sources.tables import Tables, small_table
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import CHRONIC_FAMILIES, HEADLINE_FAMILIES, INPATIENT, VISIT_TYPES
 

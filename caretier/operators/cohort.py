@@ -9,11 +9,10 @@ from caretier.functions.dates import read_date
 from caretier.functions.sql import named
 from caretier.functions.tiers import utilization_score
 from caretier.operators.features import coverage_spans, demographics, feature_tables, with_counts
-from caretier.operators.frames import broadcast_if_small, stack
+from caretier.operators.frames import Tables, broadcast_if_small, stack
 from caretier.operators.ranking import deal_by_hash, mean_ranks, rank_tercile
 from caretier.runtime import materialize
 from caretier.schemas import LABEL_COLUMNS, TRAINING_FEATURES
-from caretier.sources.tables import Tables
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import SPLITS
 

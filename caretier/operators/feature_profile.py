@@ -11,9 +11,8 @@ from caretier.functions.codes import band, decode
 from caretier.functions.sql import array_of, named, quoted, rows_of
 from caretier.functions.tiers import utilization_score
 from caretier.operators.distributions import count_feature_values, describe, tercile_edges
-from caretier.operators.frames import top_rows
+from caretier.operators.frames import small_table, top_rows
 from caretier.runtime import materialize
-from caretier.sources.tables import small_table
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import AGE_BANDS, CHRONIC_FLAGS, RACES, RISK_CLASSES
 

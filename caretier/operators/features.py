@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from caretier.functions.codes import age_band, code_prefix, decode
 from caretier.functions.dates import dated_within, read_date, span_months, within
 from caretier.functions.sql import named
+from caretier.operators.frames import Tables
 from caretier.schemas import MEMBER_FEATURES
-from caretier.sources.tables import Tables
 from caretier.study import DEFAULT_STUDY, DateWindow, Study
 from caretier.vocabulary import (
     CHRONIC_FAMILIES,

@@ -6,10 +6,9 @@ from caretier.functions.sql import named
 from caretier.operators.claims_profile import as_metrics
 from caretier.operators.distributions import describe
 from caretier.operators.features import condition_counts
-from caretier.operators.frames import stack
+from caretier.operators.frames import Tables, stack
 from caretier.operators.ranking import deal_by_hash
 from caretier.runtime import materialize
-from caretier.sources.tables import Tables
 from caretier.vocabulary import HEADLINE_FAMILIES
 
 HEADLINE_TABLES = ("person", "visit_occurrence", "condition_occurrence", "death")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from caretier.functions.dates import parse_date, year_text
 from caretier.functions.sql import named, quoted, rows_of
-from caretier.operators.frames import stack, top_rows
+from caretier.operators.frames import Tables, small_table, stack, top_rows
 from caretier.operators.validation import FULL_EXPORT_ROWS, RowRanges
-from caretier.sources.tables import Tables, small_table
 
 ColumnsByTable = Mapping[str, Sequence[str]]
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from caretier.errors import ChecksFailed
 from caretier.functions.sql import named, quoted, rows_of
-from caretier.operators.frames import stack
-from caretier.sources.tables import Tables
+from caretier.operators.frames import Tables, stack
 
 RowRanges = Mapping[str, tuple[int, int]]
 

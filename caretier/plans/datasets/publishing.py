@@ -6,14 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.functions.sql import named, quoted
-from caretier.operators.frames import stack
+from caretier.operators.frames import small_table, stack
 from caretier.plans.inputs import member_rows, training_rows, training_table_path
 from caretier.runtime import map_concurrently, materialize, output_folder
 from caretier.schemas import TRAINING_COLUMNS, ddl
 from caretier.sources import catalog
 from caretier.sources.formats import CSV_READ_OPTIONS, save_csv
 from caretier.sources.publishing import publish, publish_splits
-from caretier.sources.tables import small_table
 from caretier.vocabulary import RISK_CLASSES, SPLITS
 
 log = logging.getLogger(__name__)

@@ -12,6 +12,7 @@ from caretier.functions.sql import round_ratio
 from caretier.models.learners import CHAMPION, Learner
 from caretier.models.registry import Registry
 from caretier.operators.comparison import VISITS_BASELINE, with_truth
+from caretier.operators.frames import small_table
 from caretier.operators.metrics import quality
 from caretier.operators.validation import FULL_EXPORT_ROWS, RowRanges, failed_checks
 from caretier.plans.datasets.feature_store import load_feature_group
@@ -26,7 +27,6 @@ from caretier.runtime import output_folder
 from caretier.schemas import ddl
 from caretier.sources import files
 from caretier.sources.formats import save_csv
-from caretier.sources.tables import small_table
 from caretier.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import named
+from caretier.operators.frames import small_table
 from caretier.schemas import ddl
 from caretier.sources import catalog, files
-from caretier.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import named, quoted
-from caretier.operators.frames import stack
+from caretier.operators.frames import small_table, stack
 from caretier.runtime import materialize
 from caretier.sources import files
 from caretier.sources.formats import read_csv
-from caretier.sources.tables import small_table
 
 
 def _list_files(spark: SparkSession, root: str, entries: Iterable[str]) -> DataFrame:

@@ -1,18 +1,13 @@
 """Input tables: a folder that holds ``<name>.parquet`` for each, as a file or a folder."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from caretier.runtime import map_concurrently
 from caretier.schemas import CLAIMS_TABLES, ddl
 from caretier.sources import files
 
-Tables = Mapping[str, DataFrame]
-
 SUFFIX = ".parquet"
 
 
@@ -61,15 +56,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, because a stream over a plain path refuses a table that is one file.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """A few literal rows as a local relation, which takes no Python worker to read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from caretier.functions.sql import named, rows_of
 from caretier.operators.events import unique_events, unpack_label, usable_labels, with_hour
-from caretier.operators.frames import stack
+from caretier.operators.frames import small_table, stack
 from caretier.schemas import CAPTURE_COLUMNS, GROUND_TRUTH_COLUMNS
-from caretier.sources.tables import small_table, stream_table
+from caretier.sources.tables import stream_table
 from caretier.streaming.ledger import DailyLedger, KeyedLedger
 
 Transform = Callable[[DataFrame], DataFrame]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretier.functions.dates import HOUR_SECONDS
+from caretier.operators.frames import small_table
 from caretier.sources import files
-from caretier.sources.tables import small_table
 
 ID_RANGES = 32
 

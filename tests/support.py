@@ -44,8 +44,10 @@ def add_rows(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema((name, STORED_TYPES[kind]) for name, kind in INPUT_COLUMNS[table].items())
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    name = f"part-{next(_file_numbers):06d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / name)
+    # Written under a hidden name first, as a running stream must never see half a file.
+    draft = path / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(path / f"part-{next(_file_numbers):06d}.parquet")
 
 
 def write_dataset(folder: Path, **tables: Sequence[Mapping]) -> str:

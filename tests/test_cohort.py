@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from caretier.errors import ChecksFailed
 from caretier.operators.cohort import build_training_table, cohort_members, label_cohort
 from caretier.operators.features import build_member_features
+from caretier.operators.frames import small_table
 from caretier.operators.integrity import check_member_features, check_training_table
 from caretier.operators.validation import require_passed, validate_claims
 from caretier.plans.datasets.members import member_features
 from caretier.plans.datasets.training import training_table
 from caretier.schemas import MEMBER_FEATURE_COLUMNS, TRAINING_FEATURES
-from caretier.sources.tables import read_tables, small_table
+from caretier.sources.tables import read_tables
 from caretier.study import DateWindow, Study
 from tests.odd_rows import period, person, visit
 from tests.support import add_rows, tuples, write_dataset

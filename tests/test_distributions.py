@@ -15,12 +15,12 @@ from caretier.operators.distributions import (
     tercile_edges,
 )
 from caretier.operators.feature_profile import correlate
+from caretier.operators.frames import small_table
 from caretier.operators.table_profile import estimate_distinct
 from caretier.plans.monitoring.baseline import baseline_quantile_sketch
 from caretier.plans.profiling.claims import cardinalities, cardinality_estimates
 from caretier.schemas import NUMERIC_INPUTS
 from caretier.sources.formats import read_training_table
-from caretier.sources.tables import small_table
 from tests.support import tuples
 
 samples = st.lists(st.lists(st.integers(-5, 60), min_size=1, max_size=25), min_size=20, max_size=20)

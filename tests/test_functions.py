@@ -1,5 +1,6 @@
 """Column expressions, on hand-worked cases and against plain Python."""
 
+import json
 import random
 import re
 from datetime import date
@@ -19,7 +20,7 @@ from caretier.functions.payloads import (
 )
 from caretier.functions.sql import quoted, round_ratio
 from caretier.functions.tiers import likeliest_tier
-from caretier.sources.tables import small_table
+from caretier.operators.frames import small_table
 from caretier.study import DateWindow, Study
 from caretier.vocabulary import GENDERS
 from tests.odd_rows import DATES
@@ -33,7 +34,8 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def check_cases(spark, expression, cases, kind="string"):
-    assert dict(zip(cases, evaluate(spark, expression, cases, kind))) == cases
+    results = zip(cases.items(), evaluate(spark, expression, cases, kind))
+    assert [(value, found) for (value, wanted), found in results if found != wanted] == []
 
 
 def python_date(text):
@@ -134,7 +136,8 @@ def test_request_vector(spark):
         '{"vector": [1, null, 2.5e-1, true]}': [1.0, None, 0.25, None],
         '{"vector": []}': [],
         '{"vector": [1, 2': None,
-        '{"vector": [1]}}': None,
+        '{"vector": [1]}}]': None,
+        '{"vector": [1]}, {"vector": [2]}': None,
         "{'vector': [1]}": None,
         '{"values": [1]}': None,
         "": None,
@@ -162,6 +165,47 @@ def test_response_probabilities(spark):
     check_cases(spark, response_probabilities(F.col(VALUE)), cases)
 
 
+def damaged_copies(body):
+    """Made-up corruptions of a body: every prefix, and every character dropped or added."""
+    places = range(1, len(body) + 1)
+    return [
+        *(body[:place] for place in places),
+        *(body[:place] + body[place + 1 :] for place in places),
+        *(body[:place] + extra + body[place:] for place in places for extra in '[]{},:"x-. '),
+    ]
+
+
+def json_list(body, field):
+    try:
+        found = json.loads(body).get(field)
+    except ValueError:
+        return None
+    return found if isinstance(found, list) else None
+
+
+def python_probabilities(body):
+    first = (json_list(body, "predictions") or [None])[0]
+    if isinstance(first, dict):
+        first = first.get("score", next(iter(first.values()), None))
+    is_triple = isinstance(first, list) and [type(x) in (int, float) for x in first] == [True] * 3
+    return first if is_triple else None
+
+
+def test_damaged_requests_are_read_like_python_reads_them(spark):
+    bodies = damaged_copies('{"id": 7, "vector": [12, null, 0.5e1], "tags": {"a": [true]}}')
+    cases = {body: json_list(body, "vector") for body in bodies}
+    check_cases(spark, request_vector(F.col(VALUE)), cases)
+
+
+def test_damaged_responses_are_read_like_python_reads_them(spark):
+    bodies = [
+        *damaged_copies('{"predictions": [[0.1, 0.2, 0.7], [1]]}'),
+        *damaged_copies('{"predictions": [{"p": [1, 0, 0], "score": [0.1, 0.2, 0.7]}], "v": 1}'),
+    ]
+    cases = {body: python_probabilities(body) for body in bodies}
+    check_cases(spark, response_probabilities(F.col(VALUE)), cases)
+
+
 def test_numbers_are_written_like_printf(spark):
     rng = random.Random(1)
     near_ties = [

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from caretier.operators.comparison import VISITS_BASELINE, judge_champion
+from caretier.operators.frames import small_table
 from caretier.operators.metrics import recall_by_slice, roc_areas, score_card
-from caretier.sources.tables import small_table
 from caretier.vocabulary import RISK_CLASSES
 from tests.support import tuples
 

@@ -13,13 +13,13 @@ from caretier.models.registry import APPROVED, PENDING, REJECTED, Registry
 from caretier.models.risk_model import RiskModel
 from caretier.models.runs import Run
 from caretier.operators.comparison import VISITS_BASELINE
+from caretier.operators.frames import small_table
 from caretier.plans import end_to_end
 from caretier.plans.definitions import sql_definition
 from caretier.plans.evaluation.baselines import benchmark_baselines
 from caretier.plans.inputs import training_rows
 from caretier.plans.modeling import scoring, training
 from caretier.schemas import NUMERIC_INPUTS
-from caretier.sources.tables import small_table
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 from tests.support import macro_f1, run_sql, tuples
 

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caretier.operators.cohort import with_split
+from caretier.operators.frames import small_table
 from caretier.operators.ranking import deal_by_hash, mean_ranks, rank_tercile, with_position
-from caretier.sources.tables import small_table
 from caretier.study import Study
 from caretier.vocabulary import SPLITS
 from tests.support import tuples

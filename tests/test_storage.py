@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from caretier.errors import ChecksFailed
+from caretier.operators.frames import small_table
 from caretier.plans.datasets.feature_store import (
     current_with_versions,
     feature_store_ingest,
@@ -18,7 +19,6 @@ from caretier.sources import catalog, files
 from caretier.sources.feature_store import FeatureGroup
 from caretier.sources.formats import read_csv, read_training_table, save_csv, save_matrix
 from caretier.sources.publishing import compare_copy, publish, publish_splits, split_path
-from caretier.sources.tables import small_table
 from tests.support import tuples
 
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretier.operators import traffic
+from caretier.operators.frames import small_table
 from caretier.operators.live_checks import RequestLayout
 from caretier.plans.definitions import sql_definition
 from caretier.plans.monitoring import streams
 from caretier.schemas import CLAIMS_TABLES
 from caretier.sources.tables import read_table
 from caretier.streaming import monitor
+from caretier.streaming.feeds import EventFeed, capture_stream
+from caretier.streaming.ledger import KeyedLedger
 from tests.odd_rows import NOON, label, request
 from tests.support import add_rows, assert_same_table, run_sql, tuples, write_dataset
 
@@ -93,6 +96,33 @@ def test_late_events_clear_an_alarm_and_leave_other_days_untouched(spark, tmp_pa
     assert later_day == sorted(out.glob("alarms/*/utc_day=2024-05-17/**/*.parquet")) != []
 
 
+def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", endpoint_capture=[request(1)])
+    running = monitor.HourlyMonitor(
+        EventFeed(capture_stream(spark, data), f"{tmp_path}/out/events"),
+        f"{tmp_path}/out",
+        count=traffic.count_by_minute,
+        report=lambda minutes: traffic.roll_up(minutes, [3600]),
+    )
+    query = running.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_rows(tmp_path / "data", "endpoint_capture", [request(1), request(2, latency_ms=300)])
+        query.processAllAvailable()
+        assert query.lastProgress["stateOperators"] == []
+    finally:
+        query.stop()
+    assert tuples(running.reports(), "invocations", "mean_latency_ms") == [(2, 200)]
+
+
+def test_earlier_rows_are_found_across_the_whole_id_range(spark, tmp_path):
+    ledger, ids = KeyedLedger(spark, str(tmp_path)), [-(2**63), -1, 0, 5, 2**63 - 1]
+    ledger.record(small_table(spark, [(id_,) for id_ in (*ids, 3)], "event_id bigint"), 0)
+    again = ledger.record(small_table(spark, [(id_,) for id_ in ids], "event_id bigint"), 1)
+    assert tuples(ledger.earlier_rows(again, 1)) == tuples(again)
+    assert ledger.earlier_rows(again.limit(0), 1).isEmpty()
+
+
 def test_recent_traffic_averages_windows_and_requests(spark, tmp_path):
     slower = [request(number, minutes=-1, latency_ms=200) for number in (2, 3, 4, 4)]
     outside = [request(5, minutes=-180.01), request(6, minutes=0)]
