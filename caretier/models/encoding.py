@@ -12,7 +12,7 @@ from caretier.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from caretier.sources import files
 
 # More levels than this means that a categorical column holds ids or free text by mistake.
-MAX_LEVELS = 2_000
+MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)

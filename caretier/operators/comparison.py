@@ -100,7 +100,7 @@ def judge_champion(
     The champion is chosen on validation figures alone. If it then fails on the test split no
     runner-up is tried, as that would be choosing on test.
     """
-    to_beat = baselines.where(f"baseline = '{VISITS_BASELINE}'").select("metrics.macro_f1")
+    to_beat = baselines.where(f"baseline = '{VISITS_BASELINE}'").select("macro_f1")
     best_qualified = "min(if(qualified, run_rank, NULL)) OVER ()"
     return (
         board.withColumn("baseline_macro_f1", to_beat.scalar())

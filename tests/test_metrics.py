@@ -76,11 +76,7 @@ def test_champion_needs_recall_and_must_strictly_beat_the_baseline(
         """run_name string, val_macro_f1 double, val_high_recall double, test_macro_f1 double,
            run_rank int""",
     )
-    baselines = small_table(
-        spark,
-        [(VISITS_BASELINE, {"macro_f1": 0.5})],
-        "baseline string, metrics struct<macro_f1: double>",
-    )
+    baselines = small_table(spark, [(VISITS_BASELINE, 0.5)], "baseline string, macro_f1 double")
     decision = judge_champion(board, baselines).collect()
     assert [run.run_name for run in decision if run.is_champion] == champions
     assert [run.run_name for run in decision if run.accepted] == accepted
