@@ -16,8 +16,8 @@ from caretier.operators.frames import broadcast_if_small
 from caretier.runtime import materialize
 from caretier.vocabulary import RISK_CLASSES
 
-# Leading hexadecimal digits of a hash that name its bucket: 65,536 buckets of even size.
-HASH_BUCKET_DIGITS = 4
+# Leading hexadecimal digits of a hash that name its bucket: 4,096 buckets of even size.
+HASH_BUCKET_DIGITS = 3
 
 
 def mean_ranks(rows: DataFrame, column: str) -> DataFrame:

@@ -46,13 +46,11 @@ class DailyLedger:
         """Write the rows of one micro-batch, and return the days that they lie in."""
         stamped = rows.selectExpr("*", f"{_HOUR} AS utc_hour", f"{batch_id}L AS batch_id")
         replace_days(stamped, self.folder, "batch_id", rebalance=False)
-        return self._days(batch_id)
+        return [day for day in self._days() if files.exists(self.spark, self._path(day, batch_id))]
 
     def read(self, days: Iterable[str] | None = None, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of some days, or those that one micro-batch added to these days."""
-        rows = self._scan(self._days() if days is None else days)
-        if batch_id is not None:
-            rows = rows.where(f"batch_id = {batch_id}")
+        rows = self._scan(self._days() if days is None else days, batch_id)
         return rows.select(*self.schema.names)
 
     def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -63,17 +61,16 @@ class DailyLedger:
         earlier = rows.where(F.col("utc_hour").isin(list(hours))).where(f"batch_id < {batch_id}")
         return earlier.select(*self.schema.names)
 
-    def _days(self, batch_id: int | None = None) -> list[str]:
-        return [
-            name.removeprefix("utc_day=")
-            for name in files.list_names(self.spark, self.folder)
-            if batch_id is None
-            or files.exists(self.spark, f"{self.folder}/{name}/batch_id={batch_id}")
-        ]
+    def _days(self) -> list[str]:
+        return [name.removeprefix("utc_day=") for name in files.list_names(self.spark, self.folder)]
 
-    def _scan(self, days: Iterable[str]) -> DataFrame:
+    def _path(self, day: str, batch_id: int | None) -> str:
+        path = f"{self.folder}/utc_day={day}"
+        return path if batch_id is None else f"{path}/batch_id={batch_id}"
+
+    def _scan(self, days: Iterable[str], batch_id: int | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add("utc_hour", "long").add("batch_id", "long")
-        paths = [f"{self.folder}/utc_day={day}" for day in days]
+        paths = [self._path(day, batch_id) for day in days]
         present = [path for path in paths if files.exists(self.spark, path)]
         if not present:
             return small_table(self.spark, [], stored)

@@ -26,6 +26,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is half an hour off the UTC hours, to expose any reliance on it."""
     settings = {
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         # Tests plan far more than they compute, so the JVM's optimizing compiler doesn't pay off.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from caretier.operators.cohort import with_split
@@ -88,3 +89,17 @@ def test_positions_span_ranges_despite_a_hot_group_and_a_hot_value(spark, many_p
         placed[run] += 1
     assert tuples(ranked) == sorted(expected)
     assert max(ranked.rdd.glom().map(len).collect()) < len(rows) / 4
+
+
+def test_ranks_are_unchanged_when_tasks_fail_and_run_again(spark, many_partitions):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            raise ConnectionError("this task was lost after handing on its rows")
+
+    def unreliable(frame):
+        return frame.mapInArrow(fail_once, frame.schema)
+
+    ranked = with_position(unreliable(spark.range(2000, numPartitions=3)), [F.desc("id")], "place")
+    assert tuples(unreliable(ranked)) == [(number, 1999 - number) for number in range(2000)]
