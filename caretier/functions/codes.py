@@ -21,6 +21,14 @@ def code_prefix(code: str) -> Column:
     )
 
 
+def family_marks(category: str, families: Mapping[str, tuple[int, int]]) -> dict[str, Column]:
+    """For each disease family, 1 if ``category`` lies in its range and 0 otherwise."""
+    return {
+        family: F.expr(f"if({category} BETWEEN {first} AND {last}, 1L, 0L)")
+        for family, (first, last) in families.items()
+    }
+
+
 def decode(code: str, names: Mapping[int, str], fallback: str | None = None) -> Column:
     """The name of a code. Other codes become ``fallback``, or their own digits without one."""
     known = " ".join(f"WHEN {key} THEN {quoted(name)}" for key, name in names.items())

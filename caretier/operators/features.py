@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretier.functions.codes import age_band, code_prefix, decode
+from caretier.functions.codes import age_band, code_prefix, decode, family_marks
 from caretier.functions.dates import dated_within, read_date, span_months, within
 from caretier.functions.sql import named
 from caretier.operators.frames import Tables
@@ -131,14 +131,11 @@ def condition_counts(
 ) -> DataFrame:
     """A 0/1 flag per chronic family, claim lines, and distinct codes as written."""
     lines = conditions.where(dated_within(conditions, "condition_start_date", window))
-    flags = {
-        family: f"max(if(category BETWEEN {first} AND {last}, 1L, 0L))"
-        for family, (first, last) in families.items()
-    }
     codes = lines.groupBy("person_id", F.col("condition_source_value").alias("code")).count()
+    categories = codes.withColumn("category", code_prefix("code"))
     return _per_member(
-        codes.withColumn("category", code_prefix("code")),
-        **flags,
+        categories.withColumns(family_marks("category", families)),
+        **{family: f"max({family})" for family in families},
         distinct_conditions="count(code)",
         condition_rows="sum(count)",
     )

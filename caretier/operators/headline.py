@@ -2,31 +2,37 @@
 
 from pyspark.sql import DataFrame
 
+from caretier.functions.codes import code_prefix, family_marks
 from caretier.functions.sql import named
 from caretier.operators.claims_profile import as_metrics
 from caretier.operators.distributions import describe
-from caretier.operators.features import condition_counts
 from caretier.operators.frames import Tables, stack
 from caretier.operators.ranking import deal_by_hash
 from caretier.runtime import materialize
-from caretier.vocabulary import HEADLINE_FAMILIES
+from caretier.vocabulary import CHRONIC_FAMILIES, HEADLINE_FAMILIES
 
 HEADLINE_TABLES = ("person", "visit_occurrence", "condition_occurrence", "death")
 
 
 def _rows_per_id(claims: Tables) -> DataFrame:
     """What the tables hold on each ``person_id``, whether it is ``enrolled``, unknown or null."""
-    conditions = condition_counts(claims["condition_occurrence"])
+    conditions = (
+        claims["condition_occurrence"]
+        .withColumn("category", code_prefix("condition_source_value"))
+        .withColumns(family_marks("category", CHRONIC_FAMILIES))
+    )
     rows = stack(
         [
             claims["person"].selectExpr("person_id", "1 AS enrolled"),
             claims["visit_occurrence"].selectExpr("person_id", "1 AS visits"),
             claims["death"].selectExpr("person_id", "1 AS deaths"),
-            conditions.select("person_id", "condition_rows", *HEADLINE_FAMILIES),
+            conditions.selectExpr("person_id", "1 AS condition_rows", *HEADLINE_FAMILIES),
         ]
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in rows.columns if name != "person_id"}
-    return rows.groupBy("person_id").agg(*named(**totals))
+    counts = ("enrolled", "visits", "deaths", "condition_rows")
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    flags = {name: f"coalesce(max({name}), 0)" for name in HEADLINE_FAMILIES}
+    return rows.groupBy("person_id").agg(*named(**totals, **flags))
 
 
 def _figures(per_id: DataFrame) -> DataFrame:

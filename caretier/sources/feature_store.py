@@ -79,11 +79,7 @@ class FeatureGroup:
         accepted = _newest(records.dropna(subset=IDENTIFIER))
         unseen = accepted.join(self.history().where(same_time), IDENTIFIER, "anti")
         unseen.write.parquet(self._history, mode="append")
-
-        spare = "current-b" if self._current_name() == "current-a" else "current-a"
-        merged = _newest(self.current().unionByName(self.history().where(same_time)))
-        merged.write.parquet(f"{self.folder}/{spare}", mode="overwrite")
-        files.write_document(self.spark, self._pointer, {"current": spare})
+        self._advance_current(self.history().where(same_time))
 
         tally = named(ingested=f"count({IDENTIFIER})", failed=f"count_if({IDENTIFIER} IS NULL)")
         counts = IngestCounts(*records.agg(*tally).first())
@@ -119,6 +115,13 @@ class FeatureGroup:
     def _pointer(self) -> str:
         return f"{self.folder}/current.json"
 
+    def _advance_current(self, records: DataFrame) -> None:
+        in_use = self._current_name()
+        spare = "current-b" if in_use == "current-a" else "current-a"
+        merged = _newest(self.current().unionByName(records)) if in_use else records
+        merged.write.parquet(f"{self.folder}/{spare}", mode="overwrite")
+        files.write_document(self.spark, self._pointer, {"current": spare})
+
     def _current_name(self) -> str | None:
         return files.read_document(self.spark, self._pointer)["current"]
 
