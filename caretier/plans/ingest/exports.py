@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretier.errors import ChecksFailed
 from caretier.functions.sql import named
-from caretier.operators.table_profile import column_statistics
-from caretier.runtime import map_concurrently, materialize, output_folder
+from caretier.operators.table_profile import inventory
+from caretier.runtime import map_concurrently, output_folder
 from caretier.schemas import CLAIMS_TABLES
 from caretier.sources.exports import find_tables, read_export
 from caretier.sources.formats import save_parquet
@@ -26,9 +26,8 @@ def sync_export(
 ) -> DataFrame:
     """Mirror an export into the raw zone, copying only files that are absent or differ in size.
 
-    A rerun so repairs a copy that was cut short and otherwise does nothing. Returns a row per
-    table with its ``action``, file and byte counts, and the records that can be read from the
-    raw zone. Those are only counted if ``landed_rows`` is used.
+    A rerun repairs a copy that was cut short and otherwise reads no file. Returns a row per
+    table with its ``action`` and its counts of files and bytes.
 
     Raises:
         ChecksFailed: After copying, if the export doesn't have ``expected_tables`` tables.
@@ -40,18 +39,16 @@ def sync_export(
     log.info("%s files copied, %s skipped; %s of %s bytes moved", *totals.first())
     if len(entries) != expected_tables:
         raise ChecksFailed("sync", [f"expected {expected_tables} tables but saw {len(entries)}"])
+    action = named(action="if(copied_files > 0, 'copied', 'skipped')")
+    return copied.select("table_name", *action, *copied.drop("table_name").columns)
 
-    action = "if(copied_files > 0, 'copied', 'skipped')"
-    return (
-        materialize(copied.join(landed_sizes(spark, raw_dir, entries), "table_name", "left"))
-        .join(landed_records(spark, raw_dir, entries), "table_name", "left")
-        .select(
-            "table_name",
-            *named(action=action, landed_rows="coalesce(landed_rows, 0)"),
-            "landed_bytes",
-            *copied.drop("table_name").columns,
-        )
-    )
+
+def measure_export(spark: SparkSession, data_dir: str, layout: str = "plain") -> DataFrame:
+    """Read a landed export to its end, and give each table's records and bytes."""
+    entries = find_tables(spark, data_dir, layout)
+    records = landed_records(spark, data_dir, entries)
+    sizes = landed_sizes(spark, data_dir, entries)
+    return records.join(sizes, "table_name", "right").fillna({"landed_rows": 0})
 
 
 def load_export(
@@ -60,11 +57,11 @@ def load_export(
     """Convert each table of an export to typed Parquet, which the other jobs take as their data.
 
     Compressed CSV can't be split or read by column, so it is parsed only this once. Returns
-    rows, nulls, distinct values and characters of every loaded column.
+    the sizes of the loaded tables.
     """
     out_dir = output_folder(spark, out_dir)
     tables = read_export(spark, data_dir, layout)
     written = map_concurrently(
         spark, lambda name: save_parquet(tables[name], table_path(out_dir, name)), tables
     )
-    return column_statistics(dict(zip(tables, written)))
+    return inventory(dict(zip(tables, written)))

@@ -75,6 +75,11 @@ def top_missing_columns(spark: SparkSession, data_dir: str, size: int = 20) -> D
     return table_profile.most_missing_columns(read_tables(spark, data_dir, CLINICAL_TABLES), size)
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows, nulls, distinct values and characters of every column, to verify a load."""
+    return table_profile.column_statistics(read_tables(spark, data_dir, optional=OPTIONAL_TABLES))
+
+
 def cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the locations, care sites, diagnoses, diagnosed members and drugs in use."""
     claims = read_tables(spark, data_dir, VOCABULARY_COLUMNS)

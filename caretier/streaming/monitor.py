@@ -15,7 +15,7 @@ class HourlyMonitor:
     """Folds the changes of a feed into a table of hourly reports, partitioned by UTC day.
 
     Each micro-batch is reduced by ``count`` and added to a ledger. The days that it touched
-    are then reported anew from all their counts. A late event so revises its hour without the
+    are then reported anew from all their counts. A late event thus revises its hour without the
     hour's earlier events being read again, and every step can be repeated after a stop.
 
     Attributes:

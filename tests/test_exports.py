@@ -9,8 +9,8 @@ import pytest
 
 from caretier.errors import ChecksFailed
 from caretier.operators.cohort import label_cohort
-from caretier.plans.ingest.exports import load_export, sync_export
-from caretier.plans.profiling.claims import event_density
+from caretier.plans.ingest.exports import load_export, measure_export, sync_export
+from caretier.plans.profiling.claims import column_profile, event_density
 from caretier.schemas import CLAIMS_COLUMNS
 from caretier.sources.exports import read_export
 from caretier.sources.tables import read_tables
@@ -65,6 +65,10 @@ def test_a_loaded_export_gives_the_same_labels_as_its_source(spark, small_data,
     loaded = read_tables(spark, typed)
     assert {name: dict(table.dtypes) for name, table in loaded.items()} == CLAIMS_COLUMNS
     assert tuples(label_cohort(loaded)) == tuples(label_cohort(read_tables(spark, small_data)))
+    directions = column_profile(spark, typed).where("column_name = 'sig'")
+    texts = list(filter(None, run_sql("FROM drug_exposure", small_data)["sig"].to_pylist()))
+    expected = (len(set(texts)), sum(map(len, texts)))
+    assert tuples(directions, "distinct_count", "text_chars") == [expected]
     measured = event_density(spark, typed).where("measure_name = 'measurement'")
     assert tuples(measured, "table_rows", "members_with_any", "max_value") == [(4, 1, 4)]
 
@@ -91,7 +95,8 @@ def test_sync_copies_only_what_is_absent_or_cut_short(spark, tmp_path):
         write_csv(export / name, ["id", "text"], enumerate(DIRECTIONS))
 
     def sync():
-        report = sync_export(spark, str(export), str(raw), expected_tables=2)
+        copied = sync_export(spark, str(export), str(raw), expected_tables=2)
+        report = copied.join(measure_export(spark, str(raw)), "table_name")
         assert all((raw / name).read_bytes() == (export / name).read_bytes() for name in names)
         assert report.where("landed_bytes = export_bytes").count() == 2
         return tuples(report, "table_name", "action", "copied_files", "landed_rows")
