@@ -34,6 +34,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with special characters escaped, by which other libraries can open it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``, without hidden ones; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -45,18 +51,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def write_document(spark: SparkSession, path: str, content: Any, *, replace: bool = True) -> None:
-    """Write a small JSON file by rename, so that a stop never leaves half of it.
+    """Write a small JSON file, as ``write_bytes`` does."""
+    write_bytes(spark, path, (json.dumps(content) + "\n").encode(), replace=replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = True) -> None:
+    """Write a small file by rename, so that a stop never leaves half of it.
 
     With ``replace=False`` the write fails if the file exists.
     """
@@ -67,7 +83,7 @@ def write_document(spark: SparkSession, path: str, content: Any, *, replace: boo
     draft = _hadoop(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(bytearray(json.dumps(content) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if taken:
