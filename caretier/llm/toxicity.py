@@ -27,7 +27,7 @@ from caretier.operators.frames import stack
 from caretier.runtime import map_concurrently, materialize
 
 # A word also counts by its first bytes, which inflected and compound forms have in common.
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SIEVE_SIZE = 1 << 20
 
@@ -45,13 +45,19 @@ class Link:
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """How a chain is trained. It learns from at most ``max_examples`` labeled documents."""
+    """How a chain is trained. It learns from at most ``max_examples`` labeled documents.
+
+    A classifier takes the features that go most with its label, if their chi-square reaches
+    ``min_chi_square``, and minimizes the summed log loss plus ``penalty`` times half the squared
+    weights.
+    """
 
     max_examples: int = 10_000
     folds: int = 3
     features_per_category: int = 500
-    penalty: float = 0.3
-    iterations: int = 40
+    min_chi_square: float = 20.0
+    penalty: float = 0.1
+    iterations: int = 50
     seed: int = 0
 
 
@@ -91,7 +97,7 @@ def train_chain(
 
     def telling(step: int, held_out: int | None) -> list[int]:
         cells = [2 * (step * len(folds) + fold) for fold in folds if fold != held_out]
-        return _telling_features(counts, totals, cells, settings.features_per_category)
+        return _telling_features(counts, totals, cells, settings)
 
     # Nothing follows the last category, so it needs no out-of-fold models.
     fits = [(step, None) for step in steps] + list(product(steps[:-1], folds))
@@ -157,7 +163,7 @@ def _examples(
 
 
 def _telling_features(
-    counts: DataFrame, totals: list[int], cells: list[int], size: int
+    counts: DataFrame, totals: list[int], cells: list[int], settings: ChainSettings
 ) -> list[int]:
     """The features that go most with label 1 by chi-square, counting only the given cells."""
     clean, marked = (sum(totals[cell + label] for cell in cells) for label in (0, 1))
@@ -165,8 +171,10 @@ def _telling_features(
         sum(F.col("tallies")[cell + label].cast("double") for cell in cells) for label in (0, 1)
     )
     excess, holders = in_marked * clean - in_clean * marked, in_clean + in_marked
-    strength = F.try_divide(excess * excess, holders * (clean + marked - holders))
-    best = counts.where(excess > 0).orderBy(strength.desc(), "feature").limit(size)
+    margins = holders * (clean + marked - holders) * clean * marked
+    chi_square = F.try_divide(excess * excess * (clean + marked), margins)
+    best = counts.where((excess > 0) & (chi_square >= settings.min_chi_square))
+    best = best.orderBy(chi_square.desc(), "feature").limit(settings.features_per_category)
     return sorted(row.feature for row in best.select("feature").collect())
 
 
@@ -195,7 +203,6 @@ def _fit(
     model = LogisticRegression(
         featuresCol="inputs",
         regParam=settings.penalty / size,
-        elasticNetParam=0.9,
         standardization=False,
         maxIter=settings.iterations,
     ).fit(inputs.where(teaching).withColumn("label", label))
@@ -206,7 +213,7 @@ def _fit(
 
 
 def _probabilities(chain: list[Link], texts: pa.Array) -> pa.Array:
-    known = np.unique(np.concatenate([link.features[link.weights != 0] for link in chain]))
+    known = np.concatenate([link.features for link in chain])
     sieve = np.zeros(_SIEVE_SIZE, bool)
     sieve[known & (_SIEVE_SIZE - 1)] = True
     rows, features = word_features(texts)
