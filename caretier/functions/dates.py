@@ -42,19 +42,26 @@ def within(day: str, window: DateWindow | None) -> Column:
     return F.expr(f"{day} >= DATE '{window.first}' AND {day} <= DATE '{window.last}'")
 
 
-def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Column:
-    """A filter for the rows of ``frame`` whose date in ``column`` lies in ``window``.
+def maybe_within(frame: DataFrame, column: str, window: DateWindow | None) -> Column:
+    """A filter that parses nothing and keeps every row whose date in ``column`` is in ``window``.
 
     On typed dates the whole range reaches the Parquet scan. On text its upper end does, since
-    dashes sort before digits, and later rows are discarded without being parsed.
+    dashes sort before digits. The other rows that pass have text that names no day.
     """
     if window is None or _is_typed(frame, column):
         return within(column, window)
-    not_later = f"string(`{column}`) <= '{window.last.isoformat().replace('-', '')}'"
-    # Tested by distance from the window's middle, as two comparisons would parse the text twice.
-    length = (window.last - window.first).days
-    offset = f"datediff({_parsed(column)}, DATE '{window.first}')"
-    return F.expr(f"{not_later} AND abs(2 * {offset} - {length}) <= {length}")
+    text = f"string(`{column}`)"
+    first, last = (day.isoformat().replace("-", "") for day in (window.first, window.last))
+    # The bound lies just past the last day, as that day's digits may be followed by dashes.
+    not_later = f"{text} < '{int(last) + 1:08d}'"
+    return F.expr(f"{not_later} AND replace({text}, '-') BETWEEN '{first}' AND '{last}'")
+
+
+def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Column:
+    """A filter for exactly the rows of ``frame`` whose date in ``column`` lies in ``window``."""
+    if window is None or _is_typed(frame, column):
+        return within(column, window)
+    return maybe_within(frame, column, window) & parse_date(column).isNotNull()
 
 
 def span_months(start: str, end: str, window: DateWindow | None = None) -> Column:

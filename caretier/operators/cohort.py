@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from caretier.functions.dates import read_date
 from caretier.functions.sql import named
 from caretier.functions.tiers import utilization_score
-from caretier.operators.features import coverage_spans, demographics, feature_tables, with_counts
+from caretier.operators.features import (
+    OUTCOME_COUNTS,
+    coverage_spans,
+    demographics,
+    feature_tables,
+    with_counts,
+)
 from caretier.operators.frames import Tables, broadcast_if_small, stack
 from caretier.operators.ranking import deal_by_hash, mean_ranks, rank_tercile
 from caretier.runtime import materialize
@@ -18,7 +24,6 @@ from caretier.vocabulary import SPLITS
 
 ELIGIBILITY_TABLES = ("person", "observation_period", "death")
 LABEL_TABLES = ("observation_period", "death", "visit_occurrence", "drug_era")
-OUTCOME_COUNTS = ("outcome_visits", "outcome_inpatient", "outcome_eras")
 
 
 def training_tables(features: Iterable[str] = TRAINING_FEATURES) -> list[str]:

@@ -7,12 +7,13 @@ The per-member blocks all come out partitioned by ``person_id`` and join without
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretier.functions.codes import age_band, code_prefix, decode, family_marks
-from caretier.functions.dates import dated_within, read_date, span_months, within
+from caretier.functions.dates import dated_within, maybe_within, read_date, span_months, within
 from caretier.functions.sql import named
 from caretier.operators.frames import Tables
 from caretier.schemas import MEMBER_FEATURES
@@ -44,6 +45,7 @@ COUNTS_BY_TABLE = {
     "procedure_occurrence": ("distinct_procedures", "procedures"),
 }
 SOURCE_OF_COUNT = {name: table for table, names in COUNTS_BY_TABLE.items() for name in names}
+OUTCOME_COUNTS = ("outcome_visits", "outcome_inpatient", "outcome_eras")
 
 
 def feature_tables(features: Iterable[str] = MEMBER_FEATURES) -> list[str]:
@@ -85,9 +87,11 @@ def _per_member(facts: DataFrame, **aggregates: str) -> DataFrame:
 def _mark_windows(
     facts: DataFrame, date_column: str, window: DateWindow | None, outcome: DateWindow | None
 ) -> DataFrame:
-    """Mark each row for both windows, so that one scan feeds the features and the label."""
+    """Read the days that the windows span and mark each row for both, so one scan serves both."""
+    span = window.extended_over(outcome) if window and outcome else window
     marks = {"counted": within("day", window), "in_outcome": within("day", outcome)}
-    return facts.withColumn("day", read_date(facts, date_column)).withColumns(marks)
+    needed = facts.where(maybe_within(facts, date_column, span))
+    return needed.withColumn("day", read_date(facts, date_column)).withColumns(marks)
 
 
 def visit_counts(
@@ -168,20 +172,22 @@ def with_counts(
 ) -> DataFrame:
     """Add those ``features`` that are counts to one row per member, with 0 where none exist.
 
-    Only the tables behind the requested counts are read. Facts of other ids drop out.
+    Only the tables and days behind the requested counts are read. Facts of other ids drop out.
     """
     reducers = {
-        "visit_occurrence": lambda facts: visit_counts(facts, window, outcome),
-        "observation_period": lambda facts: coverage_months(facts, window),
-        "condition_occurrence": lambda facts: condition_counts(facts, window),
-        "drug_exposure": lambda facts: drug_counts(facts, window),
-        "drug_era": lambda facts: era_counts(facts, window, outcome),
-        "procedure_occurrence": lambda facts: procedure_counts(facts, window),
+        "visit_occurrence": partial(visit_counts, outcome=outcome),
+        "observation_period": coverage_months,
+        "condition_occurrence": condition_counts,
+        "drug_exposure": drug_counts,
+        "drug_era": partial(era_counts, outcome=outcome),
+        "procedure_occurrence": procedure_counts,
     }
     counts = [name for name in features if name in SOURCE_OF_COUNT]
+    with_history = {SOURCE_OF_COUNT[name] for name in counts if name not in OUTCOME_COUNTS}
     joined = members
     for table in dict.fromkeys(SOURCE_OF_COUNT[name] for name in counts):
-        joined = joined.join(reducers[table](claims[table]), "person_id", "left")
+        block = reducers[table](claims[table], window if table in with_history else outcome)
+        joined = joined.join(block, "person_id", "left")
     filled = (f"coalesce({name}, 0) AS {name}" for name in counts)
     return joined.selectExpr(*members.columns, *filled)
 

@@ -1,7 +1,9 @@
 """The choices that define a cohort, its labels and its splits."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from caretier.vocabulary import SPLITS
 
@@ -22,6 +24,10 @@ class DateWindow:
         """The window from 1 January of ``first`` to 31 December of ``last``."""
         return cls(date(first, 1, 1), date(last, 12, 31))
 
+    def extended_over(self, other: "DateWindow") -> "DateWindow":
+        """The shortest window that holds both."""
+        return DateWindow(min(self.first, other.first), max(self.last, other.last))
+
     def __str__(self) -> str:
         if self == DateWindow.years(self.first.year, self.last.year):
             return f"{self.first.year}-{self.last.year}"
@@ -53,6 +59,23 @@ class Study:
         if len(percents) != len(SPLITS) or sum(percents) != 100 or min(percents) < 0:
             raise ValueError(f"split_percents must divide 100 among {', '.join(SPLITS)}")
 
+    @classmethod
+    def described_by(cls, description: Mapping[str, Any]) -> "Study":
+        """The study that ``describe`` described."""
+        windows = {
+            name: DateWindow(*map(date.fromisoformat, description[name]))
+            for name in ("history", "outcome")
+        }
+        percents = tuple(description["split_percents"])
+        return cls(**{**description, **windows, "split_percents": percents})
+
+    def describe(self) -> dict[str, Any]:
+        """All choices, in a form that JSON can hold."""
+        return {
+            name: [str(value.first), str(value.last)] if isinstance(value, DateWindow) else value
+            for name, value in vars(self).items()
+        }
+
     @property
     def index_year(self) -> int:
         """The year at which ages are taken."""

@@ -6,7 +6,7 @@ import re
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -55,6 +55,7 @@ date_texts = st.one_of(
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(date_texts, min_size=60, max_size=60))
+@example(DATES)
 def test_dates_are_parsed_and_filtered_like_python(spark, texts):
     days = list(map(python_date, texts))
     assert evaluate(spark, parse_date(VALUE), texts) == days
