@@ -11,8 +11,8 @@ from caretier.operators.frames import in_split
 from caretier.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from caretier.sources import files
 
-# More levels than this means that a categorical column holds ids or free text by mistake.
-MAX_LEVELS = 10_000
+MAX_LEVELS_SETTING = "spark.caretier.maxLevels"
+DEFAULT_MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -22,12 +22,21 @@ class Encoding:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Encoding":
-        """Take the levels that occur in ``rows``, in code-point order."""
+    def fit(cls, rows: DataFrame, max_levels: int | None = None) -> "Encoding":
+        """Take the levels that occur in ``rows``, in code-point order.
+
+        Raises:
+            ValueError: For more than ``max_levels`` levels, which mostly means that a column holds
+                ids or free text by mistake. No level is ever dropped. The default is the session's
+                ``spark.caretier.maxLevels``, or else 10,000, so one setting serves every job.
+        """
+        if max_levels is None:
+            settings = rows.sparkSession.conf
+            max_levels = int(settings.get(MAX_LEVELS_SETTING, str(DEFAULT_MAX_LEVELS)))
         seen = rows.unpivot([], list(CATEGORICAL_INPUTS), "input", "level").dropna().distinct()
-        found = seen.take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"the categorical inputs have more than {MAX_LEVELS} levels")
+        found = seen.take(max_levels + 1)
+        if len(found) > max_levels:
+            raise ValueError(f"more than {max_levels} category levels; see {MAX_LEVELS_SETTING}")
         return cls(
             {
                 name: sorted(level for column, level in found if column == name)

@@ -29,6 +29,11 @@ SPLIT_CANDIDATES = 256
 DEEPEST_TREE = 30
 
 
+def _require_depth(depth: int) -> None:
+    if not 1 <= depth <= DEEPEST_TREE:
+        raise ValueError(f"max_depth must be from 1 to {DEEPEST_TREE}, which is MLlib's limit")
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows of ``label`` and ``vector`` that are ready to be fitted, and their class sizes."""
@@ -122,7 +127,10 @@ class Logistic(Learner):
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest in which every class weighs the same. A depth of 0 means no limit."""
+    """A random forest in which every class weighs the same.
+
+    MLlib grows no tree deeper than 30 levels, so there is no setting for unlimited depth.
+    """
 
     kind = "forest"
     part_type = RandomForestClassificationModel
@@ -132,6 +140,9 @@ class Forest(Learner):
     max_depth: int = 6
     min_leaf_rows: int = 5
 
+    def __post_init__(self) -> None:
+        _require_depth(self.max_depth)
+
     def fit(self, examples: Examples) -> list[Model]:
         class_size = F.get(F.lit(examples.class_sizes), F.col("label").cast("int"))
         balance = examples.size / len(RISK_CLASSES) / class_size
@@ -139,7 +150,7 @@ class Forest(Learner):
             featuresCol="vector",
             weightCol="weight",
             numTrees=self.trees,
-            maxDepth=self.max_depth or DEEPEST_TREE,
+            maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             maxBins=SPLIT_CANDIDATES,
@@ -168,6 +179,9 @@ class Boosted(Learner):
     row_sampling: float = 0.8
     column_sampling: float = 0.8
 
+    def __post_init__(self) -> None:
+        _require_depth(self.max_depth)
+
     def fit(self, examples: Examples) -> list[Model]:
         def fit_class(index: int) -> Model:
             estimator = GBTClassifier(
