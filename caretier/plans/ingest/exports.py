@@ -26,8 +26,9 @@ def sync_export(
 ) -> DataFrame:
     """Mirror an export into the raw zone, copying only files that are absent or differ in size.
 
-    A rerun repairs a copy that was cut short and otherwise reads no file. Returns a row per
-    table with its ``action`` and its counts of files and bytes.
+    A rerun repairs a copy that was cut short and otherwise reads no file. Files that a new export
+    has renamed or left out are kept but no longer read. Returns a row per table with its
+    ``action`` and its counts of files and bytes.
 
     Raises:
         ChecksFailed: After copying, if the export doesn't have ``expected_tables`` tables.

@@ -32,6 +32,18 @@ VERSIONED_COPY = re.compile(r"\d+\.\d+\.\d+")
 # Tables that go by another name here than in the common data model.
 TABLE_ALIASES = {"location": "member_location"}
 
+# In a raw zone, the current files of each table whose folder also holds files of older exports.
+MANIFEST = "_manifest.json"
+
+
+def current_paths(spark: SparkSession, export_dir: str, entry: str) -> list[str]:
+    """What to read for a table: its file or folder, or the files that the manifest names in it."""
+    path = f"{export_dir}/{MANIFEST}"
+    manifest = files.read_document(spark, path) if files.exists(spark, path) else {}
+    if manifest.get(entry) == []:
+        raise FileNotFoundError(f"the latest export has no files in {entry}")
+    return [f"{export_dir}/{name}" for name in manifest.get(entry, [entry])]
+
 
 def find_tables(spark: SparkSession, export_dir: str, layout: str) -> dict[str, str]:
     """The file name of each table in an export, by lower-case table name."""
@@ -50,7 +62,7 @@ def find_tables(spark: SparkSession, export_dir: str, layout: str) -> dict[str,
     return found
 
 
-def read_export_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export_table(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read one exported table with its declared types, matching columns by name in either case.
 
     Nothing is inferred, so codes keep their leading zeros. Columns that aren't declared stay
@@ -74,6 +86,6 @@ def read_export(
         raise FileNotFoundError(f"missing from {export_dir}: {', '.join(missing)}")
 
     def read(table: str) -> DataFrame:
-        return read_export_table(spark, f"{export_dir}/{found[table]}", table)
+        return read_export_table(spark, current_paths(spark, export_dir, found[table]), table)
 
     return dict(zip(found, map_concurrently(spark, read, found)))

@@ -29,12 +29,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: str | StructType, **options: str
+) -> DataFrame:
     """Read CSV with a declared schema. A header or a record that doesn't fit is an error."""
     return spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(path, schema=schema)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
+def csv_header(spark: SparkSession, path: str | list[str]) -> list[str]:
     """The lower-cased column names of a CSV dataset."""
     header = spark.read.options(**CSV_WRITE_OPTIONS).csv(path).columns
     return [name.lower() for name in header]

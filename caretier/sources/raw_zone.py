@@ -14,21 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import named, quoted
-from caretier.operators.frames import small_table, stack
+from caretier.operators.frames import stack
 from caretier.runtime import materialize
 from caretier.sources import files
+from caretier.sources.exports import MANIFEST, current_paths
 from caretier.sources.formats import read_csv
+from caretier.sources.tables import list_files
 
 
 def _list_files(spark: SparkSession, root: str, entries: Iterable[str]) -> DataFrame:
     """The ``file`` names, relative to ``root``, and ``bytes`` of all files under ``entries``."""
     present = set(files.list_names(spark, root)).intersection(entries)
-    if not present:
-        return small_table(spark, [], "file string, bytes bigint")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return listing.load([f"{root}/{entry}" for entry in sorted(present)]).selectExpr(
-        f"substring(path, {len(root) + 2}) AS file", "length AS bytes"
-    )
+    paths = [f"{root}/{entry}" for entry in sorted(present)]
+    return list_files(spark, root, paths).select("file", "bytes")
+
+
+def _list_current(spark: SparkSession, root: str, entries: Iterable[str]) -> DataFrame:
+    """The same without the files that a newer export has replaced."""
+    paths = [path for entry in entries for path in current_paths(spark, root, entry)]
+    return list_files(spark, root, paths).select("file", "bytes")
 
 
 def _copy_stale(listed: DataFrame, source_root: str, target_root: str) -> DataFrame:
@@ -65,43 +69,58 @@ def mirror(
     """Copy the files of ``entries`` that are absent from ``raw_dir`` or differ in size.
 
     ``entries`` gives the file or folder name of each table. The copying is done on return, and
-    the result counts each table's ``copied_files``, ``skipped_files`` and bytes.
+    the result counts each table's ``copied_files``, ``skipped_files`` and bytes. Landed files
+    that the export no longer has are ``surplus_files``. They stay where they are, and the zone's
+    manifest then names the files of that table that readers are to use.
     """
     export_dir, raw_dir = files.qualified(spark, export_dir), files.qualified(spark, raw_dir)
     landed = _list_files(spark, raw_dir, entries.values()).withColumnRenamed("bytes", "landed")
     compared = (
-        _list_files(spark, export_dir, entries.values())
-        .join(landed, "file", "left")
-        .selectExpr("file", "bytes", "NOT bytes <=> landed AS stale")
+        _list_current(spark, export_dir, entries.values())
+        .join(landed, "file", "full")
+        .selectExpr("file", "bytes", "bytes != coalesce(landed, -1) AS stale")
     )
-    return materialize(
-        _by_table(
-            _copy_stale(compared, export_dir, raw_dir),
-            entries,
-            copied_files="count_if(stale)",
-            skipped_files="count_if(NOT stale)",
-            copied_bytes="sum(if(stale, bytes, 0))",
-            export_bytes="sum(bytes)",
+    compared = materialize(_copy_stale(compared, export_dir, raw_dir))
+    _write_manifest(compared, raw_dir)
+    return _by_table(
+        compared,
+        entries,
+        copied_files="count_if(stale)",
+        skipped_files="count_if(NOT stale)",
+        surplus_files="count_if(bytes IS NULL)",
+        copied_bytes="sum(if(stale, bytes, 0))",
+        export_bytes="sum(bytes)",
+    )
+
+
+def _write_manifest(compared: DataFrame, raw_dir: str) -> None:
+    by_entry = compared.groupBy(F.substring_index("file", "/", 1)).agg(
+        *named(
+            current="sort_array(collect_list(file) FILTER (WHERE bytes IS NOT NULL))",
+            has_surplus="any(bytes IS NULL)",
         )
     )
+    manifest = dict(by_entry.where("has_surplus").drop("has_surplus").collect())
+    files.write_document(compared.sparkSession, f"{raw_dir}/{MANIFEST}", manifest)
 
 
 def landed_sizes(spark: SparkSession, raw_dir: str, entries: Mapping[str, str]) -> DataFrame:
     """The ``landed_bytes`` of each table in the raw zone."""
-    listed = _list_files(spark, files.qualified(spark, raw_dir), entries.values())
+    listed = _list_current(spark, files.qualified(spark, raw_dir), entries.values())
     return _by_table(listed, entries, landed_bytes="sum(bytes)")
 
 
 def landed_records(spark: SparkSession, raw_dir: str, entries: Mapping[str, str]) -> DataFrame:
     """The ``landed_rows`` of each table: the CSV records of its files, less a header for each."""
     any_columns = {"header": "false", "mode": "PERMISSIVE"}
+    paths = {table: current_paths(spark, raw_dir, entry) for table, entry in entries.items()}
     records = stack(
-        read_csv(spark, f"{raw_dir}/{entry}", "first string", **any_columns).selectExpr(
-            f"{quoted(table)} AS table_name", "_metadata.file_name"
+        read_csv(spark, paths[table], "first string", **any_columns).selectExpr(
+            f"{quoted(table)} AS table_name", "_metadata.file_path"
         )
-        for table, entry in entries.items()
+        for table in entries
     )
-    per_file = records.groupBy("table_name", "file_name").count()
+    per_file = records.groupBy("table_name", "file_path").count()
     return per_file.groupBy("table_name").agg(*named(landed_rows="sum(count - 1)"))
 
 

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretier.operators.frames import small_table
+from caretier.operators.integrity import fingerprint
 from caretier.runtime import map_concurrently
 from caretier.schemas import CLAIMS_TABLES, ddl
 from caretier.sources import files
@@ -42,6 +44,23 @@ def read_tables(
     return dict(zip(names, map_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 
 
+def list_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Every ``file`` under ``paths``, named from the qualified ``root``, with its size and time."""
+    if not paths:
+        return small_table(spark, [], "file string, bytes bigint, modified timestamp")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    name = f"substring(path, {len(root) + 2}) AS file"
+    return listing.selectExpr(name, "length AS bytes", "modificationTime AS modified")
+
+
+def tables_version(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest that changes whenever a file of these tables is added, removed or rewritten."""
+    root = files.qualified(spark, folder)
+    paths = [table_path(root, name) for name in names]
+    listed = list_files(spark, root, [path for path in paths if files.exists(spark, path)])
+    return listed.selectExpr(f"string({fingerprint(listed)})").first()[0]
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -54,5 +73,8 @@ def stream_table(
     reader = spark.readStream.schema(ddl(columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By its plain path, the output of another stream yields only the files that were committed.
+    if files.exists(spark, f"{table_path(folder, name)}/_spark_metadata"):
+        return reader.parquet(table_path(folder, name))
     # Given as a pattern, because a stream over a plain path refuses a table that is one file.
     return reader.parquet(table_path(folder, f"{{{name}}}"))

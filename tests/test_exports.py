@@ -106,3 +106,18 @@ def test_sync_copies_only_what_is_absent_or_cut_short(spark, tmp_path):
     assert sync() == [("note", "copied", 1, 20), ("person", "skipped", 0, 10)]
     with pytest.raises(ChecksFailed, match="expected 9 tables but saw 2"):
         sync_export(spark, str(export), str(raw))
+
+
+def test_an_export_with_renamed_or_fewer_files_replaces_the_landed_one(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    exports = [{"a": [1], "b": [2]}, {"c": [1], "d": [2, 3]}, {"d": [2, 3]}]
+    for number, (parts, surplus) in enumerate(zip(exports, [0, 2, 3])):
+        export = tmp_path / f"export-{number}"
+        for name, ids in parts.items():
+            write_csv(export / f"person.csv.gz/{name}.csv.gz", ["person_id"], zip(ids))
+        report = sync_export(spark, str(export), raw, expected_tables=1)
+        landed = report.join(measure_export(spark, raw), "table_name").first()
+        members = [(member,) for ids in parts.values() for member in ids]
+        assert tuples(read_export(spark, raw, "plain", required=[])["person"]) == members
+        assert (landed.surplus_files, landed.landed_rows) == (surplus, len(members))
+        assert landed.landed_bytes == landed.export_bytes
