@@ -28,20 +28,25 @@ def register_table(
     schema: str,
     file_format: str,
     options: Mapping[str, str] | None = None,
+    partition: str | None = None,
 ) -> str:
     """Declare the files in ``folder`` as a table, unless it exists, and return its full name.
 
-    Fails if a table of that name is already declared over another folder.
+    The subfolders of a ``partition`` column are picked up on every call. Fails if a table of that
+    name is already declared over another folder.
     """
     name = f"`{database}`.`{table}`"
     location = files.qualified(spark, folder)
     settings = ", ".join(f"{key} {quoted(value)}" for key, value in (options or {}).items())
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {file_format}
-            {f"OPTIONS ({settings})" if settings else ""} LOCATION {quoted(location)}"""
+            {f"OPTIONS ({settings})" if settings else ""}
+            {f"PARTITIONED BY (`{partition}`)" if partition else ""} LOCATION {quoted(location)}"""
     )
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
     if files.qualified(spark, details.data_type) != location:
         raise ValueError(f"{name} already exists over {details.data_type}, not {location}")
+    if partition:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
     return name

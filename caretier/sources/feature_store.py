@@ -4,18 +4,20 @@ import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import named
 from caretier.operators.frames import small_table
 from caretier.schemas import ddl
 from caretier.sources import catalog, files
+from caretier.sources.slots import SlottedTable, spare_slot
 
 log = logging.getLogger(__name__)
 
 IDENTIFIER = "person_id"
 EVENT_TIME = "event_time"
+BUCKET = "member_bucket"
 
 
 class IngestCounts(NamedTuple):
@@ -37,25 +39,35 @@ def _newest(records: DataFrame) -> DataFrame:
 class FeatureGroup:
     """Two Parquet tables under ``folder``, keyed by the member's id as text.
 
-    ``history`` only grows. The current records are rewritten into whichever of two folders is
-    not in use, and a small document then points readers to it. A stop at any moment therefore
-    leaves the last complete state, and repeating the batch finishes the work. A group has one
-    writer at a time.
+    ``history`` only grows and is partitioned by event time. The current records lie in ``buckets``
+    by a hash of the member. A batch reads only its own time's history, rewrites only its members'
+    buckets, and then points a small document at them. A stop at any moment therefore leaves the
+    last complete state, and repeating the batch finishes the work. A group has one writer at a
+    time.
     """
 
     spark: SparkSession
     folder: str
     features: dict[str, str]
+    buckets: int
 
     @classmethod
-    def recreate(cls, folder: str, like: DataFrame) -> "FeatureGroup":
-        """Start an empty group for rows ``like`` these, in place of any earlier or partial one."""
+    def recreate(cls, folder: str, like: DataFrame, buckets: int | None = None) -> "FeatureGroup":
+        """Start an empty group for rows ``like`` these, in place of any earlier or partial one.
+
+        By default it has as many buckets as the session has shuffle partitions.
+        """
         spark = like.sparkSession
         features = {**dict(like.dtypes), IDENTIFIER: "string", EVENT_TIME: "double"}
-        group = cls(spark, folder, features)
-        files.write_document(spark, group._pointer, {"current": None})
-        group._empty().write.parquet(group._history, mode="overwrite")
-        definition = {"identifier": IDENTIFIER, "event_time": EVENT_TIME, "features": features}
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        group = cls(spark, folder, features, buckets)
+        files.write_document(spark, group._pointer, {})
+        nothing = small_table(spark, [], ddl(features))
+        nothing.write.partitionBy(EVENT_TIME).option("partitionOverwriteMode", "static").parquet(
+            group._history, mode="overwrite"
+        )
+        keys = {"identifier": IDENTIFIER, "event_time": EVENT_TIME}
+        definition = {**keys, "features": features, "buckets": buckets}
         files.write_document(spark, f"{folder}/definition.json", definition)
         return group
 
@@ -63,7 +75,7 @@ class FeatureGroup:
     def open(cls, spark: SparkSession, folder: str) -> "FeatureGroup":
         """The existing group in ``folder``."""
         definition = files.read_document(spark, f"{folder}/definition.json")
-        return cls(spark, folder, definition["features"])
+        return cls(spark, folder, definition["features"], definition["buckets"])
 
     def put(self, batch: DataFrame, event_time: float) -> IngestCounts:
         """Store a batch under one event time, in epoch seconds. Null numbers are stored as 0.
@@ -74,26 +86,22 @@ class FeatureGroup:
         stamps = {IDENTIFIER: F.col(IDENTIFIER).cast("string"), EVENT_TIME: F.lit(event_time)}
         typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.features.items()]
         records = batch.withColumns(stamps).selectExpr(*typed).fillna(0)
-        same_time = F.col(EVENT_TIME) == float(event_time)
-
-        accepted = _newest(records.dropna(subset=IDENTIFIER))
-        unseen = accepted.join(self.history().where(same_time), IDENTIFIER, "anti")
-        unseen.write.parquet(self._history, mode="append")
-        self._advance_current(self.history().where(same_time))
-
-        tally = named(ingested=f"count({IDENTIFIER})", failed=f"count_if({IDENTIFIER} IS NULL)")
-        counts = IngestCounts(*records.agg(*tally).first())
+        sizes = dict(records.groupBy(self._bucket).count().collect())
+        failed = sizes.pop(None, 0)
+        if sizes:
+            stored = self._add_to_history(_newest(records.dropna(subset=IDENTIFIER)), event_time)
+            self._advance_current(stored, list(sizes))
+        counts = IngestCounts(sum(sizes.values()), failed)
         log.info("%s: %d records ingested, %d failed", self.folder, *counts)
         return counts
 
     def history(self) -> DataFrame:
         """Every record: one per member and event time."""
-        return self._read(self._history)
+        return self._read_history(self._history)
 
     def current(self) -> DataFrame:
         """Each member's record with the greatest event time."""
-        name = self._current_name()
-        return self._read(f"{self.folder}/{name}") if name else self._empty()
+        return self._current.read(files.read_document(self.spark, self._pointer))
 
     def lookup(self, members: DataFrame) -> DataFrame:
         """The ``person_id`` of ``members`` with their current values, and whether ``found``."""
@@ -103,9 +111,10 @@ class FeatureGroup:
         return fetched.withColumn("found", F.isnotnull("record_id")).drop("record_id")
 
     def register(self, database: str, table: str) -> str:
-        """Expose the history as a SQL table and return its full name."""
+        """Expose the history so far as a SQL table and return its full name."""
+        layout = {"file_format": "parquet", "partition": EVENT_TIME}
         schema = ddl(self.features)
-        return catalog.register_table(self.spark, database, table, self._history, schema, "parquet")
+        return catalog.register_table(self.spark, database, table, self._history, schema, **layout)
 
     @property
     def _history(self) -> str:
@@ -115,18 +124,32 @@ class FeatureGroup:
     def _pointer(self) -> str:
         return f"{self.folder}/current.json"
 
-    def _advance_current(self, records: DataFrame) -> None:
-        in_use = self._current_name()
-        spare = "current-b" if in_use == "current-a" else "current-a"
-        merged = _newest(self.current().unionByName(records)) if in_use else records
-        merged.write.parquet(f"{self.folder}/{spare}", mode="overwrite")
-        files.write_document(self.spark, self._pointer, {"current": spare})
-
-    def _current_name(self) -> str | None:
-        return files.read_document(self.spark, self._pointer)["current"]
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.features)).parquet(path)
+    @property
+    def _current(self) -> SlottedTable:
+        return SlottedTable(self.spark, f"{self.folder}/current", BUCKET, ddl(self.features))
 
-    def _empty(self) -> DataFrame:
-        return small_table(self.spark, [], ddl(self.features))
+    @property
+    def _bucket(self) -> Column:
+        number = F.pmod(F.xxhash64(IDENTIFIER), F.lit(self.buckets))
+        return F.when(F.isnotnull(IDENTIFIER), number.cast("string"))
+
+    def _add_to_history(self, records: DataFrame, event_time: float) -> DataFrame:
+        """Append the members who are new at this time, and return all that it now holds."""
+        path = f"{self._history}/{EVENT_TIME}={float(event_time)}"
+        if files.exists(self.spark, path):
+            records = records.join(self._read_history(path), IDENTIFIER, "anti")
+        records.drop(EVENT_TIME).write.parquet(path, mode="append")
+        return self._read_history(path)
+
+    def _advance_current(self, records: DataFrame, touched: list[str]) -> None:
+        in_use = files.read_document(self.spark, self._pointer)
+        records = records.where(self._bucket.isin(touched))
+        if filled := {bucket: in_use[bucket] for bucket in touched if bucket in in_use}:
+            records = _newest(self._current.read(filled).unionByName(records))
+        spare = {bucket: spare_slot(in_use.get(bucket)) for bucket in touched}
+        self._current.write(records.withColumn(BUCKET, self._bucket), spare)
+        files.write_document(self.spark, self._pointer, in_use | spare)
+
+    def _read_history(self, path: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.features)).option("basePath", self._history)
+        return reader.parquet(path).select(*self.features)

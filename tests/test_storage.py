@@ -122,6 +122,30 @@ def test_late_and_repeated_batches_never_displace_a_newer_record(spark, tmp_path
     assert fresh.history().isEmpty() and fresh.current().isEmpty()
 
 
+def test_a_put_of_one_member_rewrites_one_bucket_and_reads_no_other_time(spark, tmp_path):
+    everyone = visits_of(spark, *((member, 1) for member in range(200)))
+    group = FeatureGroup.recreate(str(tmp_path), like=everyone, buckets=8)
+    group.put(everyone, 100)
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in tmp_path.glob("history/*/*.parquet"):
+        path.write_text("made unreadable for the test")
+
+    group.put(visits_of(spark, (7, 2)), 200)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert sorted(path.relative_to(tmp_path).parts[0] for path in after ^ set(before)) == [
+        "current",
+        "history",
+    ]
+    for path in tmp_path.glob("history/event_time=100.0/*.parquet"):
+        path.write_bytes(before[path])
+    assert tuples(group.current().groupBy("visits").count()) == [(1, 199), (2, 1)]
+
+    database = catalog.database_for(str(tmp_path))
+    catalog.create_database(spark, database, str(tmp_path))
+    history = spark.table(group.register(database, "records"))
+    assert tuples(history.groupBy("event_time").count()) == [(100, 200), (200, 1)]
+
+
 def test_a_later_training_table_becomes_a_second_version(spark, built_table, tmp_path):
     members = feature_store_ingest(spark, built_table, str(tmp_path), event_time=1).count()
     current = feature_store_put(spark, built_table, str(tmp_path), event_time=2)
