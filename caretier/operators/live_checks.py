@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from caretier.functions.sql import array_of, named, quoted
 from caretier.functions.tiers import TIER_ARRAY
 from caretier.operators.events import HOURLY
-from caretier.operators.frames import broadcast_if_small
+from caretier.operators.frames import small_table, stack
 from caretier.operators.metrics import quality
+from caretier.runtime import materialize
 from caretier.schemas import NUMERIC_INPUTS
+from caretier.vocabulary import RISK_CLASSES
 
 VIOLATIONS = ("missing_count", "fractional_count", "negative_count", "out_of_range_count")
 DRIFT_LIMIT = Fraction(1, 10)
 
+_FEATURE_AT_POSITION = f"{array_of(map(quoted, NUMERIC_INPUTS))}[position]"
+
 
 @dataclass(frozen=True)
 class RequestLayout:
@@ -30,15 +34,17 @@ class RequestLayout:
     Attributes:
         width: Their length. A vector of another length is unusable as a whole.
         facet_position: Where, counted from 1, the 0/1 mark of the group watched for bias lies.
+            Without one, every event is outside the group.
     """
 
     width: int = 76
-    facet_position: int = 23
+    facet_position: int | None = 23
 
     @classmethod
     def of(cls, feature_names: Sequence[str], facet: str = "gender_Male") -> "RequestLayout":
         """The layout of the vectors of a model with the given inputs."""
-        return cls(len(feature_names), feature_names.index(facet) + 1)
+        position = feature_names.index(facet) + 1 if facet in feature_names else None
+        return cls(len(feature_names), position)
 
 
 DEFAULT_LAYOUT = RequestLayout()
@@ -47,12 +53,13 @@ DEFAULT_LAYOUT = RequestLayout()
 def with_inputs(events: DataFrame, layout: RequestLayout = DEFAULT_LAYOUT) -> DataFrame:
     """From ``features``, add the numeric ``inputs`` and ``in_facet``; null for a wrong width."""
     fits = f"array_size(features) = {layout.width}"
+    mark = f"try_element_at(features, {layout.facet_position})" if layout.facet_position else "0"
     unknown = f"array_repeat(double(NULL), {len(NUMERIC_INPUTS)})"
     return events.select(
         "*",
         *named(
             inputs=f"if({fits}, slice(features, 1, {len(NUMERIC_INPUTS)}), {unknown})",
-            in_facet=f"if({fits}, try_element_at(features, {layout.facet_position}) = 1, NULL)",
+            in_facet=f"if({fits}, {mark} = 1, NULL)",
         ),
     )
 
@@ -62,7 +69,7 @@ def _count_input_values(events: DataFrame) -> DataFrame:
     return (
         events.selectExpr(*HOURLY, "posexplode(inputs) AS (position, value)")
         .groupBy(*HOURLY, "position", "value")
-        .agg(*named(seen="count(*)", feature=f"{array_of(map(quoted, NUMERIC_INPUTS))}[position]"))
+        .agg(*named(seen="count(*)", feature=_FEATURE_AT_POSITION))
     )
 
 
@@ -96,16 +103,37 @@ def report_violations(counts: DataFrame) -> DataFrame:
 
 
 def count_by_step(events: DataFrame, steps: DataFrame) -> DataFrame:
-    """Live values counted by the step of the training distribution that they fall in."""
-    inside = F.expr(
-        """live.feature = step.feature
-           AND (above IS NULL OR value > above) AND (up_to IS NULL OR value <= up_to)"""
+    """Live values counted by the step of the training distribution that they fall in.
+
+    Steps end at whole numbers, so a value lies in the step of its ceiling, and all values beyond
+    the training range can be moved to its edges. Each distinct ceiling is looked up once, however
+    many hours have it, and the counts meet their steps on feature and ceiling.
+    """
+    ends = steps.select(
+        "feature",
+        *named(ceiling="coalesce(up_to, above + 1)", step="struct(below, through, train_rows)"),
+    )
+    one_row_per_feature = ends.groupBy("feature").agg(*named(lo="min(ceiling)", hi="max(ceiling)"))
+    live = materialize(
+        events.selectExpr(*HOURLY, "posexplode(inputs) AS (position, value)")
+        .where("value IS NOT NULL")
+        .withColumn("feature", F.expr(_FEATURE_AT_POSITION))
+        .join(F.broadcast(one_row_per_feature), "feature", "left")
+        .groupBy(*HOURLY, "feature", *named(ceiling="ceil(least(greatest(value, lo), hi))"))
+        .agg(*named(seen="count(*)"))
+    )
+    next_end = "last(step, true) OVER (PARTITION BY feature ORDER BY ceiling DESC)"
+    looked_up = (
+        stack([live.select("feature", "ceiling"), ends])
+        .groupBy("feature", "ceiling")
+        .agg(*named(step="max(step)"))
+        .withColumn("step", F.expr(next_end))
+        .where("step IS NOT NULL")
+        .select("feature", "ceiling", "step.*")
     )
     return (
-        _count_input_values(events)
-        .alias("live")
-        .join(broadcast_if_small(steps).alias("step"), inside)
-        .groupBy(*HOURLY, "live.feature", "below", "through", "train_rows")
+        live.join(looked_up, ["feature", "ceiling"])
+        .groupBy(*HOURLY, "feature", "below", "through", "train_rows")
         .agg(*named(seen="sum(seen)"))
     )
 
@@ -187,3 +215,29 @@ def report_bias(counts: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def pool_reports(qualities: DataFrame, bias: DataFrame, violations: DataFrame) -> DataFrame:
+    """One row per tier that pools the hourly reports on model quality, bias and data quality."""
+    predicted = {f"predicted_{tier.lower()}": index for index, tier in enumerate(RISK_CLASSES)}
+    cells = f"explode(map_from_arrays({TIER_ARRAY}, confusion_matrix)) AS (risk_class, guesses)"
+    tiers = small_table(qualities.sparkSession, zip(RISK_CLASSES), "risk_class string")
+
+    def pooled_rate(group: str) -> str:
+        return f"try_divide(sum(rint({group}_rate * {group}_events)), sum({group}_events))"
+
+    by_tier = stack([tiers, qualities.selectExpr(cells), bias]).groupBy("risk_class")
+    figures = named(
+        support="coalesce(sum(aggregate(guesses, 0L, (total, cell) -> total + cell)), 0)",
+        **{name: f"coalesce(sum(guesses[{index}]), 0)" for name, index in predicted.items()},
+        facet_events="coalesce(sum(facet_events), 0)",
+        rest_events="coalesce(sum(rest_events), 0)",
+        rate_difference=f"{pooled_rate('facet')} - {pooled_rate('rest')}",
+    )
+    hits = " + ".join(f"confusion_matrix[{index}][{index}]" for index in predicted.values())
+    overall = {
+        "missing_count": violations.selectExpr("coalesce(sum(missing_count), 0)"),
+        "out_of_range_count": violations.selectExpr("coalesce(sum(out_of_range_count), 0)"),
+        "accuracy": qualities.selectExpr(f"try_divide(sum({hits}), sum(labeled_events))"),
+    }
+    return by_tier.agg(*figures).withColumns({name: one.scalar() for name, one in overall.items()})

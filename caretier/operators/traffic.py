@@ -1,4 +1,4 @@
-"""Request counts, errors and latency of the scoring endpoints."""
+"""Requests, errors and latency of the scoring endpoints, and the duration of scoring jobs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +14,17 @@ MINUTE_SECONDS = 60
 FIVE_MINUTES = 300
 TRAFFIC_COLUMNS = ("event_id", "endpoint_name", "inference_time", "status_code", "latency_ms")
 
+MINUTE_SUMS = {
+    "invocations": "count(*)",
+    "server_errors": "count_if(status_code BETWEEN 500 AND 599)",
+    "timed": "count(latency_ms)",
+    "total_latency_ms": "sum(double(latency_ms))",
+}
+JOB_SUMS = {
+    "completed_jobs": "count(*)",
+    "total_microseconds": "sum(cast(microseconds AS decimal(28, 0)))",
+}
+
 
 @dataclass(frozen=True)
 class Alarm:
@@ -33,14 +44,7 @@ DEFAULT_ALARMS = (
 def count_by_minute(events: DataFrame) -> DataFrame:
     """Sums per endpoint and minute. Those of separate batches of events can be added up."""
     minute = period_start("inference_time", MINUTE_SECONDS).alias("minute_start")
-    return events.groupBy("endpoint_name", "hour_start", minute).agg(
-        *named(
-            invocations="count(*)",
-            server_errors="count_if(status_code BETWEEN 500 AND 599)",
-            timed="count(latency_ms)",
-            total_latency_ms="sum(double(latency_ms))",
-        )
-    )
+    return events.groupBy("endpoint_name", "hour_start", minute).agg(*named(**MINUTE_SUMS))
 
 
 def roll_up(minutes: DataFrame, periods: Sequence[int]) -> DataFrame:
@@ -104,3 +108,27 @@ def recent_traffic(capture: DataFrame, as_of: datetime | None = None, hours: int
         request_latency_ms=weighted,
     )
     return windows.agg(*series).select("*", *totals).drop("timed")
+
+
+def completed_jobs(records: DataFrame) -> DataFrame:
+    """Each completed job once, with its ``microseconds`` from start to end and the hour it ended.
+
+    A job that lacks either time, or ends before it starts, is left out.
+    """
+    jobs = records.where("job_status = 'Completed' AND ended_at >= started_at").select(
+        "job_id",
+        period_start("ended_at", HOUR_SECONDS).alias("hour_start"),
+        *named(microseconds="unix_micros(ended_at) - unix_micros(started_at)"),
+    )
+    return jobs.dropDuplicates(["job_id"])
+
+
+def count_job_time(jobs: DataFrame) -> DataFrame:
+    """Sums per hour. They are whole numbers, so they add up exactly in any order."""
+    return jobs.groupBy("hour_start").agg(*named(**JOB_SUMS))
+
+
+def report_job_time(totals: DataFrame) -> DataFrame:
+    """The number and the mean duration of each hour's jobs."""
+    mean = named(mean_duration_seconds="double(total_microseconds) / completed_jobs / 1e6")
+    return totals.select("hour_start", "completed_jobs", *mean)

@@ -5,26 +5,24 @@ all hours so far. With an interval in ``every`` it keeps running instead.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.functions.sql import named
-from caretier.operators import baseline, events, live_checks, traffic
+from caretier.operators import events, live_checks, traffic
 from caretier.operators.events import HOURLY
 from caretier.operators.live_checks import DEFAULT_LAYOUT, RequestLayout
 from caretier.plans.inputs import numeric_train_rows
 from caretier.runtime import output_folder
-from caretier.sources import files
-from caretier.sources.formats import save_parquet
-from caretier.streaming.feeds import EventFeed, LabelFeed, Transform, capture_stream, label_stream
-from caretier.streaming.monitor import HourlyMonitor
+from caretier.streaming.feeds import capture_stream, job_stream
+from caretier.streaming.ledger import BatchLog
+from caretier.streaming.model_watch import EVENT_COLUMNS, ModelWatch
+from caretier.streaming.monitor import HourlyMonitor, Transform, start_stream
 from caretier.vocabulary import PROBABILITY_COLUMNS
 
 log = logging.getLogger(__name__)
 
-EVENT_COLUMNS = ("event_id", "endpoint_name", "inference_time")
 PARSED_COLUMNS = (*EVENT_COLUMNS, "features", *PROBABILITY_COLUMNS, "predicted_risk")
 MERGED_COLUMNS = (*EVENT_COLUMNS, "predicted_risk", "true_risk", "labeled_at")
 
@@ -50,34 +48,21 @@ def capture_ingest(
 ) -> DataFrame:
     """Stream captured requests into a table of parsed events, and count the unreadable ones."""
     folder = f"{output_folder(spark, out_dir)}/capture_ingest"
-
-    def parse(capture: DataFrame) -> DataFrame:
-        parsed = events.with_prediction(events.with_features(capture))
-        return parsed.select(*PARSED_COLUMNS, "status_code", "hour_start")
-
     capture = capture_stream(spark, data_dir, pace.files_per_batch).drop("logged_at", "latency_ms")
-    feed = EventFeed(capture, f"{folder}/events", parse)
+    parsed = events.with_prediction(events.with_features(events.unique_events(capture)))
+    parsed = events.with_hour(parsed.select(*PARSED_COLUMNS, "status_code"))
+    table = BatchLog(spark, f"{folder}/events", parsed.schema)
     monitor = HourlyMonitor(
-        feed, folder, events.count_unreadable, lambda counts: live_checks.add_up(counts, HOURLY)
+        parsed,
+        folder,
+        count=events.count_unreadable,
+        measures=["events", "unreadable_requests", "unreadable_responses"],
+        report=lambda totals: totals,
+        log=table,
     )
     totals = live_checks.add_up(monitor.run(pace.every).drop(*HOURLY), [])
     log.info("captured so far: %s", totals.first().asDict())
-    return feed.events().select(*PARSED_COLUMNS)
-
-
-def _pinned_baseline(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The baseline saved at ``path``. It is built once, so that all hours are judged alike."""
-    if files.is_complete(spark, path):
-        return spark.read.parquet(path)
-    return save_parquet(build(), path)
-
-
-def _input_feed(capture: DataFrame, folder: str, layout: RequestLayout) -> EventFeed:
-    def parse(requests: DataFrame) -> DataFrame:
-        parsed = live_checks.with_inputs(events.with_features(requests), layout)
-        return parsed.select("event_id", *HOURLY, "inputs")
-
-    return EventFeed(capture.select(*EVENT_COLUMNS, "request_body"), f"{folder}/events", parse)
+    return table.read().select(*PARSED_COLUMNS)
 
 
 def data_quality_monitor(
@@ -88,18 +73,8 @@ def data_quality_monitor(
     layout: RequestLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Check each hour of requests for missing, fractional, negative and out-of-range values."""
-    folder = f"{output_folder(spark, out_dir)}/data_quality"
-    constraints = _pinned_baseline(
-        spark,
-        f"{folder}/constraints",
-        lambda: baseline.numeric_constraints(numeric_train_rows(spark, data_dir)),
-    )
-    return HourlyMonitor(
-        _input_feed(capture_stream(spark, data_dir, pace.files_per_batch), folder, layout),
-        folder,
-        count=lambda fresh: live_checks.count_violations(fresh, constraints),
-        report=live_checks.report_violations,
-    ).run(pace.every)
+    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch, layout)
+    return watch.data_quality(lambda: numeric_train_rows(spark, data_dir)).run(pace.every)
 
 
 def feature_drift_monitor(
@@ -110,60 +85,31 @@ def feature_drift_monitor(
     layout: RequestLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Measure each hour how far the live feature distributions lie from those of training."""
-    folder = f"{output_folder(spark, out_dir)}/feature_drift"
-    steps = _pinned_baseline(
-        spark,
-        f"{folder}/distributions",
-        lambda: baseline.distribution_steps(numeric_train_rows(spark, data_dir)),
-    )
-    return HourlyMonitor(
-        _input_feed(capture_stream(spark, data_dir, pace.files_per_batch), folder, layout),
-        folder,
-        count=lambda fresh: live_checks.count_by_step(fresh, steps),
-        report=live_checks.report_drift,
-    ).run(pace.every)
-
-
-def _label_feed(
-    spark: SparkSession, data_dir: str, folder: str, pace: Pace, layout: RequestLayout | None = None
-) -> LabelFeed:
-    """Labeled predictions. Given a ``layout``, they also say whether they are ``in_facet``."""
-    predictions = events.with_prediction(capture_stream(spark, data_dir, pace.files_per_batch))
-    kept = [*EVENT_COLUMNS, "predicted_risk"]
-    if layout is not None:
-        predictions = live_checks.with_inputs(events.with_features(predictions), layout)
-        kept.append("in_facet")
-    labels = label_stream(spark, data_dir, pace.files_per_batch)
-    return LabelFeed(predictions.select(*kept), labels, f"{folder}/arrivals")
+    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch, layout)
+    return watch.feature_drift(lambda: numeric_train_rows(spark, data_dir)).run(pace.every)
 
 
 def ground_truth_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of predicted events with their latest true label, as both arrive."""
-    folder = f"{output_folder(spark, out_dir)}/merged_labels"
-
-    def standing(changes: DataFrame) -> DataFrame:
-        net = changes.groupBy(*MERGED_COLUMNS, "hour_start").agg(*named(weight="sum(weight)"))
-        return net.where("weight > 0").drop("weight")
+    """Keep a table of predicted events with their latest true label, as both arrive.
 
-    feed = _label_feed(spark, data_dir, folder, pace)
-    merged = HourlyMonitor(feed, folder, count=lambda changes: changes, report=standing)
-    return merged.run(pace.every).select(*MERGED_COLUMNS)
+    Nothing is rewritten: a correction adds a row and one that cancels the old row on reading.
+    """
+    folder = f"{output_folder(spark, out_dir)}/merged_labels"
+    changes = ModelWatch(spark, data_dir, folder, pace.files_per_batch).labeled()
+    table = BatchLog(spark, f"{folder}/changes", changes.schema)
+    start_stream(changes, folder, table.append, pace.every).awaitTermination()
+    net = table.read().groupBy(*MERGED_COLUMNS).agg(*named(weight="sum(weight)"))
+    return net.where("weight > 0").drop("weight")
 
 
 def model_quality_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Report the quality of live predictions for every endpoint and hour, as labels arrive."""
-    folder = f"{output_folder(spark, out_dir)}/model_quality"
-    monitor = HourlyMonitor(
-        _label_feed(spark, data_dir, folder, pace),
-        folder,
-        count=lambda changes: live_checks.count_outcomes(changes, weight="weight"),
-        report=live_checks.report_model_quality,
-    )
-    return monitor.run(pace.every).drop("confusion_matrix")
+    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch)
+    return watch.model_quality().run(pace.every).drop("confusion_matrix")
 
 
 def bias_monitor(
@@ -174,21 +120,16 @@ def bias_monitor(
     layout: RequestLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Compare hourly selection rates and recall of each tier between male and other members."""
-    folder = f"{output_folder(spark, out_dir)}/bias"
-    return HourlyMonitor(
-        _label_feed(spark, data_dir, folder, pace, layout),
-        folder,
-        count=lambda changes: live_checks.count_outcomes(changes, ["in_facet"], weight="weight"),
-        report=live_checks.report_bias,
-    ).run(pace.every)
+    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch, layout)
+    return watch.bias().run(pace.every)
 
 
 def _watch_traffic(
     spark: SparkSession, data_dir: str, folder: str, pace: Pace, report: Transform
 ) -> DataFrame:
     capture = capture_stream(spark, data_dir, pace.files_per_batch)
-    feed = EventFeed(capture.select(*traffic.TRAFFIC_COLUMNS), f"{folder}/events")
-    monitor = HourlyMonitor(feed, folder, traffic.count_by_minute, report)
+    calls = events.with_hour(events.unique_events(capture.select(*traffic.TRAFFIC_COLUMNS)))
+    monitor = HourlyMonitor(calls, folder, traffic.count_by_minute, [*traffic.MINUTE_SUMS], report)
     return monitor.run(pace.every).drop("hour_start")
 
 
@@ -216,3 +157,16 @@ def threshold_alarms(
 
     folder = f"{output_folder(spark, out_dir)}/alarms"
     return _watch_traffic(spark, data_dir, folder, pace, judge).where("firing").drop("firing")
+
+
+def job_duration_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the number and mean duration of the batch scoring jobs completed in each hour."""
+    return HourlyMonitor(
+        traffic.completed_jobs(job_stream(spark, data_dir, pace.files_per_batch)),
+        f"{output_folder(spark, out_dir)}/job_durations",
+        count=traffic.count_job_time,
+        measures=[*traffic.JOB_SUMS],
+        report=traffic.report_job_time,
+    ).run(pace.every)

@@ -188,3 +188,15 @@ GROUND_TRUTH_COLUMNS = {
     "ground_truth_data": "struct<data: string>",
     "labeled_at": "timestamp",
 }
+
+SCORING_JOB_COLUMNS = {
+    "job_id": "bigint",
+    "model_name": "string",
+    "job_status": "string",
+    "created_at": "timestamp",
+    "started_at": "timestamp",
+    "ended_at": "timestamp",
+    "logged_at": "timestamp",
+    "input_rows": "bigint",
+    "failure_reason": "string",
+}

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep hourly reports exact, however late or often data arrives.
 
-A watermark would drop late events, and stream state without one would grow for ever. These jobs
-keep no stream state. What they must remember goes to Parquet ledgers, of which a micro-batch
-reads only the part that its own rows touch.
+A watermark would drop late events, so there is none. What must be remembered about each event lies
+in Spark's RocksDB state, where a micro-batch looks up only its own ids. The batch then adds to the
+totals of the days that it touches. Its cost follows its size, and not the age of the stream.
 """

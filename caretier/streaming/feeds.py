@@ -1,19 +1,13 @@
 """Turning raw deliveries, with their copies and corrections, into changes that count once."""
 
-from collections.abc import Callable
-from typing import Protocol
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.functions.sql import named, rows_of
-from caretier.operators.events import unique_events, unpack_label, usable_labels, with_hour
-from caretier.operators.frames import small_table, stack
-from caretier.schemas import CAPTURE_COLUMNS, GROUND_TRUTH_COLUMNS
+from caretier.operators.events import unpack_label, usable_labels, with_hour
+from caretier.operators.frames import stack
+from caretier.schemas import CAPTURE_COLUMNS, GROUND_TRUTH_COLUMNS, SCORING_JOB_COLUMNS
 from caretier.sources.tables import stream_table
-from caretier.streaming.ledger import DailyLedger, KeyedLedger
-
-Transform = Callable[[DataFrame], DataFrame]
 
 
 def capture_stream(
@@ -30,97 +24,39 @@ def label_stream(
     return stream_table(spark, data_dir, "ground_truth", GROUND_TRUTH_COLUMNS, files_per_batch)
 
 
-class Feed(Protocol):
-    """A stream of ``deliveries``, and the means to tell what is new in a micro-batch of it."""
-
-    deliveries: DataFrame
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record the batch, and return what it changed as rows with an ``hour_start``."""
-
-    def no_changes(self) -> DataFrame:
-        """An empty frame with the columns of ``changes``."""
-
-
-class EventFeed:
-    """Each captured event, the first time that it is delivered.
-
-    Copies of an event share its request time. A batch is therefore checked only against the
-    recorded events of its own hours, which is exact at any lateness and costs the same however
-    long the stream has run.
-
-    Args:
-        capture: A stream of capture rows, narrowed to the columns that are needed.
-        folder: Where the events are recorded.
-        parse: Derives the recorded columns. It runs after copies are removed, and must keep
-            ``event_id`` and ``hour_start``.
-    """
-
-    def __init__(self, capture: DataFrame, folder: str, parse: Transform = lambda events: events):
-        self.deliveries = with_hour(capture)
-        self._parse = parse
-        self._ledger = DailyLedger(capture.sparkSession, folder, parse(self.deliveries).schema)
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = unique_events(batch)
-        if batch_id > 0:
-            fresh = fresh.join(self._ledger.earlier_rows(batch, batch_id), "event_id", "anti")
-        days = self._ledger.record(self._parse(fresh), batch_id)
-        return self._ledger.read(days, batch_id)
-
-    def no_changes(self) -> DataFrame:
-        return self._ledger.read(days=[])
-
-    def events(self) -> DataFrame:
-        """All recorded events, one row each."""
-        return self._ledger.read()
+def job_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The records of batch scoring jobs as a stream."""
+    return stream_table(spark, data_dir, "scoring_job", SCORING_JOB_COLUMNS, files_per_batch)
 
 
-class LabelFeed:
+def label_changes(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
     """Predicted events joined with their winning label, in whatever order the two arrive.
 
     A change has ``weight`` 1 when an event and a label first meet or a better label arrives.
     The label that it replaces comes with ``weight`` -1, so that counts can simply be added up.
+    The stream must run in update mode.
 
     Args:
         predictions: A stream with ``event_id``, ``inference_time``, ``predicted_risk`` and
             whatever else the changes should carry. Rows without a prediction are ignored.
         ground_truth: A stream of reported labels.
-        folder: Where both are recorded.
     """
-
-    def __init__(self, predictions: DataFrame, ground_truth: DataFrame, folder: str):
-        details = F.struct(*predictions.drop("event_id").columns).alias("event")
-        events = predictions.select("event_id", details)
-        self.deliveries = stack([events, usable_labels(ground_truth)])
-        self._ledger = KeyedLedger(predictions.sparkSession, folder)
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        best = batch.groupBy("event_id").agg(*named(event="max(event)", label="max(label)"))
-        arrived = self._ledger.record(best, batch_id)
-        known = arrived.withColumn("earlier", F.lit(False))
-        if batch_id > 0:
-            earlier = self._ledger.earlier_rows(arrived, batch_id)
-            known = known.unionByName(earlier.withColumn("earlier", F.lit(True)))
-        return _label_changes(known)
-
-    def no_changes(self) -> DataFrame:
-        nothing = small_table(self.deliveries.sparkSession, [], self.deliveries.schema)
-        return _label_changes(nothing.withColumn("earlier", F.lit(False)))
-
-
-def _label_changes(known: DataFrame) -> DataFrame:
-    """Compare each event's label over all ``known`` rows with that over the ``earlier`` ones."""
-    had_event = "any(earlier AND event IS NOT NULL)"
+    details = F.struct(*predictions.drop("event_id").columns).alias("event")
+    deliveries = stack([predictions.select("event_id", details), usable_labels(ground_truth)])
+    # In a stream this is the time of the micro-batch, also when that is replayed after a stop.
+    # An event's few distinct arrivals thus tell what stood before the present batch.
+    now = "current_timestamp()"
+    stamped = deliveries.select("*", *named(batch=now)).groupBy("event_id")
+    known = stamped.agg(*named(event="max(event)", arrivals="collect_set(struct(batch, label))"))
+    had_event = "exists(earlier, label -> label IS NULL)"
     labels = named(
-        event="max(event)",
-        label_now="max(label)",
-        label_before=f"if({had_event}, max(if(earlier, label, NULL)), NULL)",
+        label_now="array_max(arrivals.label)",
+        label_before=f"if({had_event}, array_max(earlier), NULL)",
     )
     both_versions = rows_of(["label", "weight"], [("label_now", "1"), ("label_before", "-1")])
     changed = (
-        known.groupBy("event_id")
-        .agg(*labels)
+        known.select("*", *named(earlier=f"filter(arrivals, seen -> seen.batch != {now}).label"))
+        .select("event_id", "event", *labels)
         .where("event.predicted_risk IS NOT NULL AND NOT label_now <=> label_before")
         .select("event_id", "event.*", both_versions)
         .where("label IS NOT NULL")

@@ -1,11 +1,6 @@
-"""Parquet tables that a stream adds to, one micro-batch at a time.
+"""Parquet tables that a stream adds to. A micro-batch that is replayed takes effect only once."""
 
-Each micro-batch owns the folders named by its ``batch_id``. A batch that is replayed after a
-stop overwrites its own folders and ignores them when it looks back, so it has the same effect
-as if it had run once.
-"""
-
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,106 +9,79 @@ from pyspark.sql.types import StructType
 
 from caretier.functions.dates import HOUR_SECONDS
 from caretier.operators.frames import small_table
+from caretier.runtime import materialize
 from caretier.sources import files
+from caretier.sources.slots import SlottedTable, spare_slot
 
-ID_RANGES = 32
-
-# Both are counted from the epoch, so that they don't depend on the session's time zone.
-_HOUR = f"unix_seconds(hour_start) DIV {HOUR_SECONDS}"
-_DAY = f"string(date_from_unix_date(int(floor({_HOUR} / 24))))"
+DAY = "utc_day"
 
 
-def replace_days(rows: DataFrame, folder: str, *partitions: str, rebalance: bool = True) -> None:
-    """Overwrite the partitions of the UTC days that ``rows`` lie in, and leave all others.
-
-    Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
-    """
-    filed = rows.selectExpr("*", f"{_DAY} AS utc_day")
-    writer = (filed.hint("rebalance", "utc_day") if rebalance else filed).write
-    writer = writer.partitionBy("utc_day", *partitions).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the UTC day of ``hour_start`` as text, whatever the session's time zone."""
+    days = f"int(floor(unix_seconds(hour_start) / {24 * HOUR_SECONDS}))"
+    return rows.selectExpr("*", f"string(date_from_unix_date({days})) AS {DAY}")
 
 
 @dataclass(frozen=True)
-class DailyLedger:
-    """Rows with an ``hour_start``, filed by UTC day so that a few days can be read alone."""
+class BatchLog:
+    """Rows with an ``hour_start`` that are written once, filed by micro-batch and UTC day."""
 
     spark: SparkSession
     folder: str
     schema: StructType
 
-    def record(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Write the rows of one micro-batch, and return the days that they lie in."""
-        stamped = rows.selectExpr("*", f"{_HOUR} AS utc_hour", f"{batch_id}L AS batch_id")
-        replace_days(stamped, self.folder, "batch_id", rebalance=False)
-        return [day for day in self._days() if files.exists(self.spark, self._path(day, batch_id))]
-
-    def read(self, days: Iterable[str] | None = None, batch_id: int | None = None) -> DataFrame:
-        """All rows, or those of some days, or those that one micro-batch added to these days."""
-        rows = self._scan(self._days() if days is None else days, batch_id)
-        return rows.select(*self.schema.names)
-
-    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What the batches before ``batch_id`` recorded for the hours that ``batch`` lies in."""
-        # One row per hour: this grows with the time span of the batch, not with its size.
-        hours = dict(batch.select("hour_start").distinct().selectExpr(_HOUR, _DAY).collect())
-        rows = self._scan(set(hours.values()))
-        earlier = rows.where(F.col("utc_hour").isin(list(hours))).where(f"batch_id < {batch_id}")
-        return earlier.select(*self.schema.names)
-
-    def _days(self) -> list[str]:
-        return [name.removeprefix("utc_day=") for name in files.list_names(self.spark, self.folder)]
-
-    def _path(self, day: str, batch_id: int | None) -> str:
-        path = f"{self.folder}/utc_day={day}"
-        return path if batch_id is None else f"{path}/batch_id={batch_id}"
-
-    def _scan(self, days: Iterable[str], batch_id: int | None = None) -> DataFrame:
-        stored = StructType(list(self.schema)).add("utc_hour", "long").add("batch_id", "long")
-        paths = [self._path(day, batch_id) for day in days]
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
-            return small_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).option("basePath", self.folder).parquet(*present)
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of one micro-batch, without a look at any other, and return them."""
+        path = f"{self.folder}/batch_id={batch_id}"
+        with_day(rows).write.partitionBy(DAY).parquet(path, mode="overwrite")
+        return self._scan(path)
+
+    def read(self) -> DataFrame:
+        """The rows of all micro-batches."""
+        return self._scan(self.folder)
+
+    def _scan(self, path: str) -> DataFrame:
+        if not files.exists(self.spark, path):
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
 
 @dataclass(frozen=True)
-class KeyedLedger:
-    """Rows that are looked up by ``event_id``, for data that carries no request time.
+class DailyTotals:
+    """Running sums of the columns ``measures`` by all other columns, kept apart by UTC day.
 
-    Files are sorted by id. As ids rise over time, Parquet statistics let a read of some id ranges
-    skip the batches outside them.
+    A small document per day names the slot that holds its sums and the last batch in them.
     """
 
     spark: SparkSession
     folder: str
-
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows of one micro-batch and return them as written."""
-        path = f"{self.folder}/batch_id={batch_id}"
-        rows.sortWithinPartitions("event_id").write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def earlier_rows(self, recorded: DataFrame, batch_id: int) -> DataFrame:
-        """What the batches before ``batch_id`` recorded about the events in ``recorded``."""
-        stored = StructType(list(recorded.schema)).add("batch_id", "long")
-        return (
-            self.spark.read.schema(stored)
-            .parquet(self.folder)
-            .where(f"batch_id < {batch_id} AND ({_covering_ranges(recorded)})")
-            .join(recorded, "event_id", "semi")
-            .drop("batch_id")
-        )
-
-
-def _covering_ranges(rows: DataFrame) -> str:
-    """SQL for a few tight ranges that hold all ids of ``rows``.
-
-    With a single range, one label for an old event would have all batches since then read.
-    """
-    lowest, highest = rows.agg(F.min("event_id"), F.max("event_id")).first()
-    if lowest is None:
-        return "false"
-    stretch = F.expr(f"event_id DIV {(highest - lowest) // ID_RANGES + 1}")
-    ranges = rows.groupBy(stretch).agg(F.min("event_id"), F.max("event_id")).collect()
-    return " OR ".join(f"event_id BETWEEN {low} AND {high}" for _, low, high in ranges)
+    measures: Sequence[str]
+
+    def add(self, counts: DataFrame, batch_id: int, publish: Callable[[DataFrame], None]) -> None:
+        """Add one micro-batch's counts, and ``publish`` the new totals of the days that changed.
+
+        A day is recorded only after it was published, so a replay does both again or neither.
+        """
+        table = SlottedTable(self.spark, f"{self.folder}/sums", DAY, counts.schema)
+        fresh = materialize(with_day(counts))
+        marks = {day: self._mark(day) for (day,) in fresh.select(DAY).distinct().collect()}
+        in_use = {day: mark["slot"] for day, mark in marks.items() if mark["batch_id"] < batch_id}
+        if not in_use:
+            return
+        earlier = table.read({day: slot for day, slot in in_use.items() if slot})
+        both = with_day(earlier).unionByName(fresh.where(F.col(DAY).isin(list(in_use))))
+        kinds = dict(counts.dtypes)
+        sums = [F.sum(name).cast(kinds[name]).alias(name) for name in self.measures]
+        spare = {day: spare_slot(slot) for day, slot in in_use.items()}
+        table.write(both.groupBy(*both.drop(*self.measures).columns).agg(*sums), spare)
+        publish(table.read(spare))
+        for day, slot in spare.items():
+            files.write_document(self.spark, self._path(day), {"batch_id": batch_id, "slot": slot})
+
+    def _mark(self, day: str) -> dict:
+        if not files.exists(self.spark, self._path(day)):
+            return {"batch_id": -1, "slot": None}
+        return files.read_document(self.spark, self._path(day))
+
+    def _path(self, day: str) -> str:
+        return f"{self.folder}/days/{day}.json"

@@ -1,43 +1,77 @@
-"""A streaming job that keeps one report per hour up to date."""
+"""Starting stateful streams, and the job that keeps one report per hour up to date."""
 
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caretier.operators.frames import small_table
+from caretier.runtime import session_settings
 from caretier.sources import files
-from caretier.streaming.feeds import Feed, Transform
-from caretier.streaming.ledger import DailyLedger, replace_days
+from caretier.sources.slots import replace_partitions
+from caretier.streaming.ledger import DAY, BatchLog, DailyTotals, with_day
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# The state lies on the executors' disks. A micro-batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
+
+def start_stream(
+    changes: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch to ``apply``, at an interval such as ``"5 minutes"`` or else once.
+
+    A query copies the session's settings as it starts, so the caller's are put back afterwards.
+    """
+    writer = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with _starting, session_settings(changes.sparkSession, STATE_SETTINGS):
+        return writer.start()
 
 
 @dataclass(frozen=True)
 class HourlyMonitor:
-    """Folds the changes of a feed into a table of hourly reports, partitioned by UTC day.
+    """Folds a stream of changes into a table of hourly reports, partitioned by UTC day.
 
-    Each micro-batch is reduced by ``count`` and added to a ledger. The days that it touched
-    are then reported anew from all their counts. A late event thus revises its hour without the
-    hour's earlier events being read again, and every step can be repeated after a stop.
+    Each micro-batch is reduced by ``count`` and added to the totals of its days, which are then
+    reported anew. A late event thus revises its hour without any earlier event being read again,
+    and every step can be repeated after a stop.
 
     Attributes:
-        folder: Holds the stream's checkpoint, the ledger and the report.
-        count: From changes to rows that can be combined across batches.
-        report: From all such rows of some hours to the report rows of those hours.
+        changes: A stream of rows with an ``hour_start``, each of which is to count once.
+        folder: Holds the stream's checkpoint, the totals and the report.
+        count: From changes to sums, the ``measures``, by ``hour_start`` and any other keys.
+        report: From the totals of some hours to the report rows of those hours.
+        log: Where the changes themselves are kept, if anywhere.
     """
 
-    feed: Feed
+    changes: DataFrame
     folder: str
     count: Transform
+    measures: Sequence[str]
     report: Transform
+    log: BatchLog | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new data at an interval such as ``"5 minutes"``, or else once and stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.feed.deliveries.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return start_stream(self.changes, self.folder, self.apply, every)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start, wait for the stream to end, and return the reports of all hours."""
@@ -46,21 +80,23 @@ class HourlyMonitor:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the reports up to date with one micro-batch."""
-        counts = self.count(self.feed.changes(batch, batch_id))
-        ledger = DailyLedger(self._spark, f"{self.folder}/counts", counts.schema)
-        days = ledger.record(counts, batch_id)
-        if days:
-            replace_days(self.report(ledger.read(days)), self._reports)
+
+        def publish(totals: DataFrame) -> None:
+            replace_partitions(with_day(self.report(totals)), self._reports, [DAY])
+
+        counts = self.count(self.log.append(batch, batch_id) if self.log else batch)
+        totals = DailyTotals(self._spark, f"{self.folder}/totals", self.measures)
+        totals.add(counts, batch_id, publish)
 
     def reports(self) -> DataFrame:
         """The current reports of all hours."""
         if not files.list_names(self._spark, self._reports):
-            return self.report(self.count(self.feed.no_changes()))
+            return self.report(self.count(small_table(self._spark, [], self.changes.schema)))
         return self._spark.read.option("recursiveFileLookup", "true").parquet(self._reports)
 
     @property
     def _spark(self) -> SparkSession:
-        return self.feed.deliveries.sparkSession
+        return self.changes.sparkSession
 
     @property
     def _reports(self) -> str:

@@ -12,8 +12,10 @@ DATES = [
     "2008-0229",
     "-2-0-0-8-1-2-3-1-",
     "2008-12-31",
+    "20081231-",
     "2009-01-01",
     "2010-12-31",
+    "20101231--",
     "2011-01-01",
     "2008-1-1",
     "2008-01-1 ",
@@ -112,6 +114,13 @@ def label(event_id: int, tier: str | None, minutes: float = 0) -> dict:
     }
 
 
+def job(job_id: int, start: float | None, end: float | None, status: str = "Completed") -> dict:
+    """A batch scoring job that starts and ends so many seconds after noon."""
+    times = {"created_at": -9000, "started_at": start, "ended_at": end, "logged_at": 9000}
+    stamps = {name: NOON + timedelta(seconds=at) for name, at in times.items() if at is not None}
+    return {"job_id": job_id, "model_name": "trial", "job_status": status, **stamps}
+
+
 def person(person_id: int, **fields: object) -> dict:
     """A member aged 70."""
     return {"person_id": person_id, "year_of_birth": 1938, "race_source_value": 1, **fields}
@@ -181,6 +190,7 @@ def odd_tables() -> dict[str, list[dict]]:
             *captured[:5],
             request(-1, status_code=None, latency_ms=None, endpoint_name="idle"),
         ],
+        "scoring_job": [job(-1, 0, 0), job(-1, 0, 0), job(-2, 1, 0), job(-3, None, 5)],
         "ground_truth": [
             *(label(row["event_id"], next(tiers)) for row in captured * 2),
             {**label(-1, None), "ground_truth_data": None},

@@ -11,7 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from caretier.schemas import CAPTURE_COLUMNS, CLAIMS_COLUMNS, GROUND_TRUTH_COLUMNS
+from caretier.schemas import (
+    CAPTURE_COLUMNS,
+    CLAIMS_COLUMNS,
+    GROUND_TRUTH_COLUMNS,
+    SCORING_JOB_COLUMNS,
+)
 from caretier.vocabulary import RISK_CLASSES
 
 INPUT_COLUMNS = {
@@ -24,6 +29,7 @@ INPUT_COLUMNS = {
     },
     "endpoint_capture": CAPTURE_COLUMNS,
     "ground_truth": GROUND_TRUTH_COLUMNS,
+    "scoring_job": SCORING_JOB_COLUMNS,
 }
 
 # Claims dates are stored as the text that was exported.

@@ -4,25 +4,27 @@ import random
 import shutil
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from caretier.operators import traffic
-from caretier.operators.frames import small_table
+from caretier.operators.events import unique_events, with_hour
 from caretier.operators.live_checks import RequestLayout
 from caretier.plans.definitions import sql_definition
 from caretier.plans.monitoring import streams
 from caretier.schemas import CLAIMS_TABLES
 from caretier.sources.tables import read_table
 from caretier.streaming import monitor
-from caretier.streaming.feeds import EventFeed, capture_stream
-from caretier.streaming.ledger import KeyedLedger
-from tests.odd_rows import NOON, label, request
+from caretier.streaming.feeds import capture_stream
+from caretier.streaming.ledger import BatchLog, DailyTotals
+from tests.odd_rows import NOON, job, label, request
 from tests.support import add_rows, assert_same_table, run_sql, tuples, write_dataset
 
 
 @pytest.mark.parametrize(
-    "job",
+    "watch",
     [
         streams.capture_ingest,
         streams.data_quality_monitor,
@@ -30,37 +32,97 @@ from tests.support import add_rows, assert_same_table, run_sql, tuples, write_da
         streams.ground_truth_merge,
         streams.bias_monitor,
         streams.traffic_windows,
+        streams.job_duration_windows,
     ],
 )
 def test_shuffled_deliveries_and_a_stop_give_the_same_result(
-    spark, small_data, tmp_path, monkeypatch, job
+    spark, small_data, tmp_path, monkeypatch, watch
 ):
     folder, out = tmp_path / "data", str(tmp_path / "out")
     for table in (*CLAIMS_TABLES, "score_output"):
         add_rows(folder, table, [])
         shutil.copy(f"{small_data}/{table}.parquet", folder / f"{table}.parquet")
-    for table in ("endpoint_capture", "ground_truth"):
+    for table in ("endpoint_capture", "ground_truth", "scoring_job"):
         rows = run_sql(f"FROM {table}", small_data).to_pylist()
         random.Random(5).shuffle(rows)
         add_rows(folder, table, rows[:170])
         add_rows(folder, table, rows[130:])
 
-    # The second micro-batch writes everything, but stops before the stream can commit it.
-    write_report, batches = monitor.replace_days, count()
+    # The second micro-batch stops after its last write, or between its report and its totals.
+    stopped_in = {
+        streams.ground_truth_merge: (BatchLog, "append"),
+        streams.bias_monitor: (DailyTotals, "add"),
+        streams.capture_ingest: (DailyTotals, "add"),
+    }.get(watch, (monitor, "replace_partitions"))
+    write, batches = getattr(*stopped_in), count()
 
     def write_then_stop(*arguments):
-        write_report(*arguments)
+        write(*arguments)
         if next(batches) == 1:
             raise InterruptedError
 
-    monkeypatch.setattr(monitor, "replace_days", write_then_stop)
+    monkeypatch.setattr(*stopped_in, write_then_stop)
     one_by_one = streams.Pace(files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        job(spark, str(folder), out, one_by_one)
-    resumed = job(spark, str(folder), out, one_by_one)
+        watch(spark, str(folder), out, one_by_one)
+    resumed = watch(spark, str(folder), out, one_by_one)
 
     assert next(batches) == 3
-    assert_same_table(resumed, run_sql(sql_definition(job.__name__), small_data))
+    assert_same_table(resumed, run_sql(sql_definition(watch.__name__), small_data))
+
+
+# The merge lists the files that its own eight tasks wrote; a monitor, the old and the new totals.
+@pytest.mark.parametrize(
+    ("watch", "files"), [(streams.ground_truth_merge, 8), (streams.model_quality_monitor, 2)]
+)
+def test_a_micro_batch_costs_no_more_as_the_stream_ages(spark, tmp_path, monkeypatch, watch, files):
+    chance, folder, out = random.Random(1), tmp_path / "data", tmp_path / "out"
+    ids = [-(2**63), 2**63 - 1, *(chance.randrange(-(2**63), 2**63) for _ in range(198))]
+    for batch in range(10):
+        own, older = ids[20 * batch : 20 * batch + 20], chance.sample(ids[: 20 * batch + 5], 5)
+        labels = [label(event, "Low") for event in own]
+        labels += [label(event, chance.choice(["Medium", "High"]), batch) for event in older]
+        add_rows(folder, "endpoint_capture", map(request, own + older))
+        add_rows(folder, "ground_truth", labels)
+    opened, written, seen = [], [], set()
+    open_table, start_stream = DataFrameReader.parquet, monitor.start_stream
+
+    def open_counting(*arguments):
+        table = open_table(*arguments)
+        opened[-1] += len(table.inputFiles())
+        return table
+
+    def start_counting(changes, own_folder, apply, every):
+        def apply_counting(batch, batch_id):
+            opened.append(0)
+            with monkeypatch.context() as patch:
+                patch.setattr(DataFrameReader, "parquet", open_counting)
+                apply(batch, batch_id)
+            new = set(out.rglob("*.parquet")) - seen
+            written.append(sum(pq.read_metadata(path).num_rows for path in new))
+            seen.update(new)
+
+        return start_stream(changes, own_folder, apply_counting, every)
+
+    for module in (monitor, streams):
+        monkeypatch.setattr(module, "start_stream", start_counting)
+    result = watch(spark, str(folder), str(out), streams.Pace(files_per_batch=1))
+    assert len(written) == 10 and 0 < max(opened) <= files and 0 < max(written) <= 30
+    assert_same_table(result, run_sql(sql_definition(watch.__name__), write_dataset(folder)))
+
+
+def test_a_job_counts_once_in_the_hour_that_it_ends(spark, tmp_path):
+    ignored = [job(4, 9, 8), job(5, None, 8), job(6, 0, None), job(7, 0, 8, "completed")]
+    counted = [job(1, -7200, 0), job(2, -1, -1)]
+    data = write_dataset(tmp_path / "data", scoring_job=counted + ignored)
+
+    def durations():
+        hours = streams.job_duration_windows(spark, data, f"{tmp_path}/out")
+        return [row[1:] for row in tuples(hours)]
+
+    assert durations() == [(1, 0), (1, 7200)]
+    add_rows(tmp_path / "data", "scoring_job", [job(1, -7200, 0), job(3, 3599, 3599.5)])
+    assert durations() == [(1, 0), (2, 3600.25)]
 
 
 def test_a_label_may_come_first_and_be_corrected_days_later(spark, tmp_path):
@@ -90,18 +152,19 @@ def test_late_events_clear_an_alarm_and_leave_other_days_untouched(spark, tmp_pa
         return tuples(streams.threshold_alarms(spark, data, str(out)), "alarm_name", "observed")
 
     assert alarms() == [("latency", 30_000), ("server_errors", 1)]
-    later_day = sorted(out.glob("alarms/*/utc_day=2024-05-17/**/*.parquet"))
+    later_day = sorted(out.glob("alarms/**/utc_day=2024-05-17/**/*.parquet"))
     add_rows(folder, "endpoint_capture", [slow, failed, request(3, minutes=4.99)])
     assert alarms() == [("server_errors", 1)]
-    assert later_day == sorted(out.glob("alarms/*/utc_day=2024-05-17/**/*.parquet")) != []
+    assert later_day == sorted(out.glob("alarms/**/utc_day=2024-05-17/**/*.parquet")) != []
 
 
 def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
     data = write_dataset(tmp_path / "data", endpoint_capture=[request(1)])
     running = monitor.HourlyMonitor(
-        EventFeed(capture_stream(spark, data), f"{tmp_path}/out/events"),
+        with_hour(unique_events(capture_stream(spark, data))),
         f"{tmp_path}/out",
         count=traffic.count_by_minute,
+        measures=list(traffic.MINUTE_SUMS),
         report=lambda minutes: traffic.roll_up(minutes, [3600]),
     )
     query = running.start(every="100 milliseconds")
@@ -109,20 +172,14 @@ def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
         query.processAllAvailable()
         add_rows(tmp_path / "data", "endpoint_capture", [request(1), request(2, latency_ms=300)])
         query.processAllAvailable()
-        assert query.lastProgress["stateOperators"] == []
+        (state,) = query.lastProgress["stateOperators"]
+        assert "rocksdbGetCount" in state["customMetrics"]
+        assert not set(monitor.STATE_SETTINGS).intersection(spark.conf.getAll)
     finally:
         query.stop()
     assert tuples(running.reports(), "invocations", "mean_latency_ms") == [(2, 200)]
 
 
-def test_earlier_rows_are_found_across_the_whole_id_range(spark, tmp_path):
-    ledger, ids = KeyedLedger(spark, str(tmp_path)), [-(2**63), -1, 0, 5, 2**63 - 1]
-    ledger.record(small_table(spark, [(id_,) for id_ in (*ids, 3)], "event_id bigint"), 0)
-    again = ledger.record(small_table(spark, [(id_,) for id_ in ids], "event_id bigint"), 1)
-    assert tuples(ledger.earlier_rows(again, 1)) == tuples(again)
-    assert ledger.earlier_rows(again.limit(0), 1).isEmpty()
-
-
 def test_recent_traffic_averages_windows_and_requests(spark, tmp_path):
     slower = [request(number, minutes=-1, latency_ms=200) for number in (2, 3, 4, 4)]
     outside = [request(5, minutes=-180.01), request(6, minutes=0)]
@@ -134,3 +191,4 @@ def test_recent_traffic_averages_windows_and_requests(spark, tmp_path):
 
 def test_request_layout_follows_a_models_inputs():
     assert RequestLayout.of(["age", "gender_Male", "state_54"]) == RequestLayout(3, 2)
+    assert RequestLayout.of(["age", "gender_Female"]) == RequestLayout(2, None)
