@@ -16,25 +16,20 @@ from caretier.operators.distributions import (
     left_closed_histogram,
     with_summary,
 )
-from caretier.operators.features import (
-    SOURCE_OF_COUNT,
-    build_member_features,
-    coverage_spans,
-    demographics,
-)
+from caretier.operators.features import build_member_features, coverage_spans, demographics
 from caretier.operators.frames import Tables, row_count, small_table, stack, top_rows
 from caretier.schemas import OPTIONAL_EVENT_TABLES
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import CHRONIC_FAMILIES, HEADLINE_FAMILIES, INPATIENT, VISIT_TYPES
 
-# The measures of event density and the per-member count behind each.
+# The measures of event density, each with its table and its column of ``summarize_ids``.
 DENSITY_MEASURES = {
-    "visits": "total_visits",
-    "distinct_conditions": "distinct_conditions",
-    "drug_exposures": "drug_exposures",
-    "distinct_drugs": "distinct_drugs",
-    "drug_eras": "drug_eras",
-    "procedures": "procedures",
+    "visits": ("visit_occurrence", "visit_occurrence_rows"),
+    "distinct_conditions": ("condition_occurrence", "distinct_conditions"),
+    "drug_exposures": ("drug_exposure", "drug_exposure_rows"),
+    "distinct_drugs": ("drug_exposure", "distinct_drugs"),
+    "drug_eras": ("drug_era", "drug_era_rows"),
+    "procedures": ("procedure_occurrence", "procedure_occurrence_rows"),
 }
 
 # Histogram bins for days covered and procedures per member, and for age at death.
@@ -90,27 +85,28 @@ def describe_coverage(periods: DataFrame) -> DataFrame:
     return stack([by_period, by_member, by_year])
 
 
-def describe_event_density(claims: Tables) -> DataFrame:
+def describe_event_density(per_id: DataFrame) -> DataFrame:
     """The distribution of each kind of event per person, persons without any included.
 
-    Optional event tables that are among the ``claims`` are described under their own names.
+    Takes ``summarize_ids``. Optional event tables in it are described under their own names.
     """
-    members = build_member_features(claims, list(DENSITY_MEASURES.values())).withColumnsRenamed(
-        {count: measure for measure, count in DENSITY_MEASURES.items()}
-    )
-    sources = {measure: SOURCE_OF_COUNT[count] for measure, count in DENSITY_MEASURES.items()}
-    for name in sorted(set(OPTIONAL_EVENT_TABLES).intersection(claims)):
-        rows = claims[name].groupBy("person_id").agg(*named(**{name: "count(*)"}))
-        members = members.join(rows, "person_id", "left").fillna({name: 0})
-        sources[name] = name
-    sizes = stack(
-        claims[table].agg(*named(feature=quoted(measure), table_rows="count(*)"))
-        for measure, table in sources.items()
+    optional = {name: (name, f"{name}_rows") for name in OPTIONAL_EVENT_TABLES}
+    measures = {
+        measure: (quoted(measure), column, f"{table}_rows")
+        for measure, (table, column) in (DENSITY_MEASURES | optional).items()
+        if column in per_id.columns
+    }
+    # Ids that aren't persons have no value, but their rows count toward the table's size.
+    counts = (
+        per_id.select("person_rows", rows_of(["feature", "cell", "size"], measures.values()))
+        .groupBy("feature", *named(value="if(person_rows > 0, cell, NULL)"))
+        .agg(*named(weight="sum(person_rows)", size="sum(size)"))
     )
-    summary = describe(count_feature_values(members, list(sources)), ["feature"])
-    return sizes.join(summary, "feature", "left").selectExpr(
+    summary = describe(counts, ["feature"], size="sum(size)")
+    listed = small_table(per_id.sparkSession, zip(measures), "feature string")
+    return listed.join(summary, "feature", "left").selectExpr(
         "feature AS measure_name",
-        "table_rows",
+        "coalesce(size, 0) AS table_rows",
         "coalesce(n - zeros, 0) AS members_with_any",
         "(n - zeros) / n AS share_with_any",
         "mean",

@@ -2,49 +2,33 @@
 
 from pyspark.sql import DataFrame
 
-from caretier.functions.codes import code_prefix, family_marks
 from caretier.functions.sql import named
 from caretier.operators.claims_profile import as_metrics
 from caretier.operators.distributions import describe
-from caretier.operators.frames import Tables, stack
+from caretier.operators.frames import Tables
+from caretier.operators.id_summary import summarize_ids
 from caretier.operators.ranking import deal_by_hash
 from caretier.runtime import materialize
-from caretier.vocabulary import CHRONIC_FAMILIES, HEADLINE_FAMILIES
+from caretier.vocabulary import HEADLINE_FAMILIES
 
 HEADLINE_TABLES = ("person", "visit_occurrence", "condition_occurrence", "death")
 
 
-def _rows_per_id(claims: Tables) -> DataFrame:
-    """What the tables hold on each ``person_id``, whether it is ``enrolled``, unknown or null."""
-    conditions = (
-        claims["condition_occurrence"]
-        .withColumn("category", code_prefix("condition_source_value"))
-        .withColumns(family_marks("category", CHRONIC_FAMILIES))
-    )
-    rows = stack(
-        [
-            claims["person"].selectExpr("person_id", "1 AS enrolled"),
-            claims["visit_occurrence"].selectExpr("person_id", "1 AS visits"),
-            claims["death"].selectExpr("person_id", "1 AS deaths"),
-            conditions.selectExpr("person_id", "1 AS condition_rows", *HEADLINE_FAMILIES),
-        ]
-    )
-    counts = ("enrolled", "visits", "deaths", "condition_rows")
-    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
-    flags = {name: f"coalesce(max({name}), 0)" for name in HEADLINE_FAMILIES}
-    return rows.groupBy("person_id").agg(*named(**totals, **flags))
-
+def headline_figures(per_id: DataFrame) -> DataFrame:
+    """Persons, mortality, visits and condition rows per person, and chronic prevalence.
 
-def _figures(per_id: DataFrame) -> DataFrame:
+    Takes ``summarize_ids`` of the ``HEADLINE_TABLES``.
+    """
     flags = {name: name for name in HEADLINE_FAMILIES}
     flags["any_chronic"] = f"greatest({', '.join(HEADLINE_FAMILIES)})"
     sums = {
-        "deaths": "sum(deaths)",
-        "condition_rows": "sum(condition_rows)",
-        **{name: f"sum(enrolled * {flag})" for name, flag in flags.items()},
+        "deaths": "sum(death_rows)",
+        "condition_rows": "sum(condition_occurrence_rows)",
+        **{name: f"sum(person_rows * {flag})" for name, flag in flags.items()},
     }
     # The other totals ride along with the visit counts, so the median costs no second pass.
-    by_visits = per_id.groupBy(*named(value="visits")).agg(*named(weight="sum(enrolled)", **sums))
+    by_visits = per_id.groupBy(*named(value="visit_occurrence_rows"))
+    by_visits = by_visits.agg(*named(weight="sum(person_rows)", **sums))
     return as_metrics(
         describe(by_visits, **{name: f"sum({name})" for name in sums}),
         persons="n",
@@ -56,11 +40,6 @@ def _figures(per_id: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(claims: Tables) -> DataFrame:
-    """Persons, mortality, visits and condition rows per person, and chronic prevalence."""
-    return _figures(_rows_per_id(claims))
-
-
 def side_by_side(sample_figures: DataFrame, full_figures: DataFrame) -> DataFrame:
     """Two sets of figures as ``sample_value`` and ``full_value`` of each metric."""
     sample = sample_figures.withColumnRenamed("metric_value", "sample_value")
@@ -72,7 +51,7 @@ def compare_with_sample(claims: Tables, percent: int = 1) -> DataFrame:
 
     The sample has exactly ``percent`` of the persons, rounded up. The claims are read once.
     """
-    per_id = materialize(_rows_per_id(claims))
-    persons = per_id.where("enrolled > 0")
+    per_id = materialize(summarize_ids(claims, distinct=False))
+    persons = per_id.where("person_rows > 0")
     part = deal_by_hash(persons, {"sample": f"(n * {percent} + 99) DIV 100"}, rest="rest")
-    return side_by_side(_figures(persons.where(part == "sample")), _figures(per_id))
+    return side_by_side(*map(headline_figures, (persons.where(part == "sample"), per_id)))

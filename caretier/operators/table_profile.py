@@ -16,23 +16,29 @@ ColumnsByTable = Mapping[str, Sequence[str]]
 SKETCH_REGISTER_BITS = 14
 
 
-def inventory(tables: Tables, expected_rows: RowRanges = FULL_EXPORT_ROWS) -> DataFrame:
-    """Each table's size, rows per person and plausible range, ranked largest first."""
+def inventory(
+    tables: Tables, expected_rows: RowRanges = FULL_EXPORT_ROWS, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Each table's size, rows per person and plausible range, ranked largest first.
 
-    def size_of(name: str) -> DataFrame:
-        least, most = expected_rows.get(name, ("NULL", "NULL"))
-        return tables[name].agg(
-            *named(
-                table_name=quoted(name),
-                row_count="count(*)",
-                column_count=str(len(tables[name].columns)),
-                expected_min=f"bigint({least})",
-                expected_max=f"bigint({most})",
-            )
+    Given ``sizes``, a ``row_count`` for each ``table_name``, no table is read.
+    """
+    if sizes is None:
+        sizes = stack(
+            table.agg(*named(table_name=quoted(name), row_count="count(*)"))
+            for name, table in tables.items()
         )
-
+    shapes = small_table(
+        sizes.sparkSession,
+        (
+            (name, len(table.columns), *expected_rows.get(name, (None, None)))
+            for name, table in tables.items()
+        ),
+        "table_name string, column_count int, expected_min bigint, expected_max bigint",
+    )
     persons = "max(if(table_name = 'person', row_count, NULL)) OVER ()"
-    return stack(map(size_of, tables)).selectExpr(
+    sized = sizes.select("table_name", "row_count").join(F.broadcast(shapes), "table_name")
+    return sized.selectExpr(
         "table_name",
         "row_count",
         "column_count",

@@ -31,13 +31,16 @@ IRREGULAR_KEYS = {"member_location": "location_id"}
 REPORT_COLUMNS = ("check_name", "table_name", "observed", "passed", "detail")
 
 
-def validate_claims(claims: Tables, expected_rows: RowRanges = FULL_EXPORT_ROWS) -> DataFrame:
+def validate_claims(
+    claims: Tables, expected_rows: RowRanges = FULL_EXPORT_ROWS, per_id: DataFrame | None = None
+) -> DataFrame:
     """One row per check and table: emptiness, plausible size, repeated keys and orphan rows.
 
-    Every check runs whatever the others find. Only key columns are read.
+    Every check runs whatever the others find. Only key columns are read. A caller who has
+    ``summarize_ids`` of the claims passes it as ``per_id``, and orphans are then counted in that.
     """
     sizes = [_size_and_key_checks(name, claims[name], expected_rows) for name in claims]
-    orphans = [_orphan_check(name, claims) for name in MEMBER_FACTS if name in claims]
+    orphans = [_orphan_check(name, claims, per_id) for name in MEMBER_FACTS if name in claims]
     return stack([*sizes, *orphans])
 
 
@@ -62,7 +65,7 @@ def _size_and_key_checks(name: str, table: DataFrame, expected_rows: RowRanges)
     return totals.select(rows_of(REPORT_COLUMNS, checks))
 
 
-def _orphan_check(name: str, claims: Tables) -> DataFrame:
+def _orphan_check(name: str, claims: Tables, per_id: DataFrame | None) -> DataFrame:
     facts = claims[name]
     keyless = [
         table
@@ -73,8 +76,11 @@ def _orphan_check(name: str, claims: Tables) -> DataFrame:
         totals = facts.agg(*named(orphans="count(*)"))
         passed, detail = "false", f" rows can't be matched: no person_id in {keyless[0]}"
     else:
-        # Counted per id first, so that one very common id reaches the join as a single row.
-        unknown = facts.groupBy("person_id").count().join(claims["person"], "person_id", "anti")
+        if per_id is None:
+            # Counted per id first, so that one very common id reaches the join as a single row.
+            unknown = facts.groupBy("person_id").count().join(claims["person"], "person_id", "anti")
+        else:
+            unknown = per_id.where("person_rows = 0").selectExpr(f"{name}_rows AS count")
         totals = unknown.agg(*named(orphans="coalesce(sum(count), 0)"))
         passed, detail = "orphans = 0", " rows have no known person"
     check = _check("person_id_referential_integrity", name, "orphans", passed, detail)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretier.operators import claims_profile, headline, table_profile
-from caretier.operators.features import demographics, feature_tables
+from caretier.operators.features import demographics
 from caretier.operators.frames import stack
+from caretier.operators.id_summary import summarize_ids
 from caretier.operators.validation import FULL_EXPORT_ROWS, RowRanges, validate_claims
-from caretier.runtime import output_folder
+from caretier.runtime import materialize, output_folder, run_concurrently
 from caretier.schemas import CLAIMS_COLUMNS, OPTIONAL_EVENT_TABLES, OPTIONAL_TABLES
-from caretier.sources.formats import save_reports
+from caretier.sources.formats import save_json, save_reports
 from caretier.sources.tables import read_table, read_tables
 
 DATED_TABLES = tuple(name for name, columns in CLAIMS_COLUMNS.items() if "date" in columns.values())
@@ -37,18 +38,25 @@ def raw_data_profile(
     out_dir: str | None = None,
     expected_rows: RowRanges = FULL_EXPORT_ROWS,
 ) -> DataFrame:
-    """Write the main reports on the raw claims, and return eleven headline figures."""
+    """Write the main reports on the raw claims, and return eleven headline figures.
+
+    A large table is read three times: whole for its missing cells, by member, and by its key.
+    """
     claims = read_tables(spark, data_dir, optional=OPTIONAL_TABLES)
+    folder = f"{output_folder(spark, out_dir)}/raw_profile"
+    per_id, missing = run_concurrently(
+        spark,
+        lambda: materialize(summarize_ids(claims)),
+        lambda: save_json(table_profile.missing_by_table(claims), f"{folder}/table_missingness"),
+    )
     reports = {
-        "validation_report": lambda: validate_claims(claims, expected_rows),
-        "table_inventory": lambda: table_profile.inventory(claims, expected_rows),
-        "table_missingness": lambda: table_profile.missing_by_table(claims),
+        "validation_report": lambda: validate_claims(claims, expected_rows, per_id),
+        "table_inventory": lambda: table_profile.inventory(claims, expected_rows, missing),
         "coverage_profile": lambda: claims_profile.describe_coverage(claims["observation_period"]),
-        "event_density": lambda: claims_profile.describe_event_density(claims),
+        "event_density": lambda: claims_profile.describe_event_density(per_id),
         "mortality_profile": lambda: claims_profile.deaths_by_year(claims),
-        "headline_figures": lambda: headline.headline_figures(claims),
+        "headline_figures": lambda: headline.headline_figures(per_id),
     }
-    folder = f"{output_folder(spark, out_dir)}/raw_profile"
     return save_reports(spark, reports, folder)["headline_figures"]
 
 
@@ -127,7 +135,8 @@ def sample_comparison(
     if sample_dir is None:
         return headline.compare_with_sample(claims, percent)
     sample = read_tables(spark, sample_dir, headline.HEADLINE_TABLES)
-    return headline.side_by_side(*map(headline.headline_figures, (sample, claims)))
+    summaries = (summarize_ids(tables, distinct=False) for tables in (sample, claims))
+    return headline.side_by_side(*map(headline.headline_figures, summaries))
 
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +149,9 @@ def event_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Measurements and observations are described too if the data has them.
     """
-    needed = feature_tables(claims_profile.DENSITY_MEASURES.values())
+    needed = ["person", *(table for table, _ in claims_profile.DENSITY_MEASURES.values())]
     claims = read_tables(spark, data_dir, needed, OPTIONAL_EVENT_TABLES)
-    return claims_profile.describe_event_density(claims)
+    return claims_profile.describe_event_density(summarize_ids(claims))
 
 
 def visit_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

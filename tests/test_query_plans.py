@@ -1,17 +1,24 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from caretier.functions.dates import parse_date
+from caretier.operators.baseline import distribution_steps
 from caretier.operators.class_profile import first_members
-from caretier.operators.features import condition_counts
+from caretier.operators.features import OUTCOME_COUNTS, condition_counts, with_counts
 from caretier.operators.frames import broadcast_if_small
+from caretier.operators.live_checks import count_by_step
 from caretier.plans.datasets.members import feature_integrity
 from caretier.plans.inputs import member_rows, run_scores
 from caretier.plans.monitoring.requests import request_payload_convert
 from caretier.plans.profiling import claims, features
+from caretier.schemas import NUMERIC_INPUTS
+from caretier.sources import formats
+from caretier.sources.formats import save_parquet
 from caretier.sources.tables import read_table
 from caretier.study import DEFAULT_STUDY
 from tests.support import tuples
@@ -70,7 +77,56 @@ def test_member_features_scan_each_table_once_and_shuffle_only_aggregates(
 def test_the_end_of_the_history_window_reaches_the_scan(spark, small_data, plan_of):
     conditions = read_table(spark, small_data, "condition_occurrence")
     plan = plan_of(condition_counts(conditions, DEFAULT_STUDY.history))
-    assert "LessThanOrEqual(condition_start_date,20081231)" in plan
+    assert "LessThan(condition_start_date,20081232)" in plan
+
+
+@pytest.mark.parametrize(
+    ("counts", "first_day"),
+    [
+        (OUTCOME_COUNTS, "2009-01-01"),
+        ((*OUTCOME_COUNTS, "total_visits", "drug_eras"), "2008-01-01"),
+    ],
+)
+def test_both_ends_of_the_windows_in_use_reach_typed_scans(
+    spark, small_data, tmp_path, plan_of, counts, first_day
+):
+    days = {"visit_occurrence": "visit_start_date", "drug_era": "drug_era_start_date"}
+    typed = {
+        name: save_parquet(
+            read_table(spark, small_data, name).withColumn(day, parse_date(day)),
+            f"{tmp_path}/{name}",
+        )
+        for name, day in days.items()
+    }
+    members, study = spark.range(5).toDF("person_id"), DEFAULT_STUDY
+    plan = plan_of(with_counts(members, typed, counts, study.history, study.outcome))
+    for day in days.values():
+        assert f"GreaterThanOrEqual({day},{first_day}), LessThanOrEqual({day},2010-12-31)" in plan
+
+
+def test_the_raw_profile_reads_each_large_table_at_most_three_times(spark, small_data, monkeypatch):
+    plans = []
+
+    def explained(action):
+        def explain_and_run(frame, *arguments):
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+            return action(frame, *arguments)
+
+        return explain_and_run
+
+    for module, action in [(claims, "materialize"), (claims, "save_json"), (formats, "save_json")]:
+        monkeypatch.setattr(module, action, explained(getattr(module, action)))
+    claims.raw_data_profile(spark, small_data)
+    scans = Counter(re.findall(r"Relation \[(\w+)_id#", "".join(plans)))
+    large = ("visit_occurrence", "condition_occurrence", "drug_exposure", "procedure_occurrence")
+    assert len(plans) == 8 and {scans[name] for name in (*large, "drug_era")} == {3}
+
+
+def test_live_counts_meet_their_steps_on_feature_and_value(spark, plan_of):
+    train = spark.range(9).selectExpr(*(f"id AS {name}" for name in NUMERIC_INPUTS))
+    live = spark.range(9).selectExpr("1 endpoint_name", "2 hour_start", "array(id / 2) inputs")
+    plan = plan_of(count_by_step(live, distribution_steps(train)))
+    assert re.search(r"Join \[feature#\d+, ceiling#\w+\], \[.*\], Inner\n", plan)
 
 
 def test_the_roster_is_limited_before_the_shuffle(spark, plan_of):
