@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretier.runtime import materialize
+from caretier.runtime import materialize, session_settings
 
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEAN_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The id filter of ``texts_of`` has at most this many rows of 64 bits, however many ids it holds.
 _FILTER_ROWS = 1 << 19
@@ -42,13 +42,9 @@ def group_count(spark: SparkSession, records: int, per_group: int) -> int:
 
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` and have Spark free the shuffle files that led to it right away."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_CLEAN_SHUFFLES)
-    settings.set(_CLEAN_SHUFFLES, "true")
-    try:
+    with session_settings(frame.sparkSession, _CLEAN_SHUFFLES):
+        # The setting is read when a frame is made, hence a new one.
         return materialize(frame.select("*"))
-    finally:
-        settings.set(_CLEAN_SHUFFLES, before)
 
 
 def attach(
