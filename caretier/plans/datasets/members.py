@@ -10,7 +10,7 @@ from caretier.operators.integrity import check_member_features, null_cells
 from caretier.plans.inputs import member_features_path, member_rows
 from caretier.runtime import output_folder
 from caretier.sources import files
-from caretier.sources.formats import save_csv
+from caretier.sources.origins import Origin
 from caretier.sources.tables import read_table, read_tables
 from caretier.study import DEFAULT_STUDY, Study
 from caretier.vocabulary import CHRONIC_FLAGS
@@ -23,8 +23,9 @@ def member_features(
 ) -> DataFrame:
     """Build the 24-column member feature table, write it as CSV, and report on what was written."""
     out_dir = output_folder(spark, out_dir)
-    claims = read_tables(spark, data_dir, feature_tables())
-    written = save_csv(build_member_features(claims, study=study), member_features_path(out_dir))
+    origin = Origin.now(spark, data_dir, feature_tables(), study)
+    features = build_member_features(read_tables(spark, data_dir, feature_tables()), study=study)
+    written = origin.release(features, member_features_path(out_dir))
     figures = named(
         rows="count(*)",
         distinct_members="count(DISTINCT person_id)",

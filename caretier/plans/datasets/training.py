@@ -18,10 +18,11 @@ from caretier.operators.cohort import (
 )
 from caretier.operators.integrity import check_training_table
 from caretier.operators.validation import failed_checks, require_passed
-from caretier.plans.inputs import training_rows, training_table_path
+from caretier.plans.inputs import training_rows, training_study, training_table_path
 from caretier.runtime import materialize, output_folder, run_concurrently
 from caretier.sources import files
 from caretier.sources.formats import read_training_table, save_csv, save_json
+from caretier.sources.origins import Origin
 from caretier.sources.tables import read_tables
 from caretier.study import DEFAULT_STUDY, Study
 
@@ -60,11 +61,12 @@ def stratified_split(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
 
 def build_and_check(
     spark: SparkSession, data_dir: str, out_dir: str, study: Study = DEFAULT_STUDY
-) -> tuple[DataFrame, list[str]]:
+) -> tuple[DataFrame, Origin, list[str]]:
     """Build the training table and write its cohort and integrity reports.
 
-    Returns the table, which is not yet released, and the checks that it failed.
+    Returns the table, which is not yet released, its origin, and the checks that it failed.
     """
+    origin = Origin.now(spark, data_dir, training_tables(), study)
     claims = read_tables(spark, data_dir, training_tables())
     table, _ = run_concurrently(
         spark,
@@ -72,7 +74,7 @@ def build_and_check(
         lambda: _report_funnel(cohort_status(claims, study), out_dir),
     )
     checks = save_json(check_training_table(table, study), f"{out_dir}/training_integrity")
-    return table, failed_checks(checks)
+    return table, origin, failed_checks(checks)
 
 
 def training_table(
@@ -88,9 +90,9 @@ def training_table(
     unless ``strict`` asks for an error.
     """
     out_dir = output_folder(spark, out_dir)
-    table, failures = build_and_check(spark, data_dir, out_dir, study)
+    table, origin, failures = build_and_check(spark, data_dir, out_dir, study)
     if not failures:
-        save_csv(table, training_table_path(out_dir))
+        origin.release(table, training_table_path(out_dir))
     elif strict:
         raise ChecksFailed("training integrity", failures)
     else:
@@ -101,9 +103,10 @@ def training_table(
 def training_integrity(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check the training table for null cells, split shares, class balance and repeated members.
 
-    With ``strict`` this is a gate that raises, naming every failed check.
+    The shares are those that the table was built with. With ``strict`` this is a gate that raises,
+    naming every failed check.
     """
-    checks = check_training_table(training_rows(spark, data_dir))
+    checks = check_training_table(training_rows(spark, data_dir), training_study(spark, data_dir))
     if strict:
         require_passed(checks, "training integrity")
     return checks

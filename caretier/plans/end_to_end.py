@@ -26,7 +26,6 @@ from caretier.plans.modeling.training import register_run
 from caretier.runtime import output_folder
 from caretier.schemas import ddl
 from caretier.sources import files
-from caretier.sources.formats import save_csv
 from caretier.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
@@ -87,10 +86,11 @@ class Stages:
         return Outcome(member_features(self.spark, self.data_dir, folder, self.study).count())
 
     def training_table(self, folder: str) -> Outcome:
-        table, failures = build_and_check(self.spark, self.data_dir, folder, self.study)
+        table, origin, failures = build_and_check(self.spark, self.data_dir, folder, self.study)
         if failures and self.strict:
             raise ChecksFailed("training integrity", failures)
-        return Outcome(save_csv(table, training_table_path(folder)).count(), failed_checks=failures)
+        written = origin.release(table, training_table_path(folder))
+        return Outcome(written.count(), failed_checks=failures)
 
     def feature_store_ingest(self, folder: str) -> Outcome:
         return Outcome(load_feature_group(self._table, folder).history().count())

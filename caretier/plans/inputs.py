@@ -1,7 +1,8 @@
 """The derived tables that several jobs start from.
 
-If the data folder holds a table that its build job wrote there, that copy is used. Otherwise
-the requested columns are computed from the claims, reading only the tables that they need.
+If the data folder holds a table that its build job wrote there, that copy is used, or refused if
+the claims have changed since. Otherwise the requested columns are computed from the claims,
+reading only the tables that they need.
 """
 
 import logging
@@ -17,7 +18,9 @@ from caretier.runtime import materialize
 from caretier.schemas import LABEL_COLUMNS, MEMBER_FEATURES, NUMERIC_INPUTS, TRAINING_FEATURES
 from caretier.sources import files
 from caretier.sources.formats import read_member_features, read_training_table
+from caretier.sources.origins import Origin, require_current
 from caretier.sources.tables import read_table, read_tables
+from caretier.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,7 @@ def member_rows(
     features = list(dict.fromkeys(features))
     path = member_features_path(data_dir)
     if files.is_complete(spark, path):
+        require_current(spark, path, data_dir)
         log.info("reading the member features written to %s", path)
         return read_member_features(spark, path).select("person_id", *features)
     return build_member_features(read_tables(spark, data_dir, feature_tables(features)), features)
@@ -51,12 +55,19 @@ def training_rows(
     features = list(dict.fromkeys(features))
     path = training_table_path(data_dir)
     if files.is_complete(spark, path):
+        require_current(spark, path, data_dir)
         log.info("reading the training table written to %s", path)
         table = read_training_table(spark, path)
         return materialize(table.select("person_id", *features, *LABEL_COLUMNS))
     return build_training_table(read_tables(spark, data_dir, training_tables(features)), features)
 
 
+def training_study(spark: SparkSession, data_dir: str) -> Study:
+    """The study behind ``training_rows``."""
+    origin = Origin.of(spark, training_table_path(data_dir))
+    return origin.study if origin else DEFAULT_STUDY
+
+
 def numeric_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric model inputs of the train split."""
     return in_split(training_rows(spark, data_dir, NUMERIC_INPUTS), "train")

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from caretier.plans.datasets.training import build_and_check
 from caretier.plans.inputs import training_table_path
 from caretier.runtime import local_session
-from caretier.sources.formats import save_csv
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -57,8 +56,8 @@ def built_table(
 ) -> str:
     """A folder with the written training table of ten thousand members, and no claims."""
     folder = str(tmp_path_factory.mktemp("built"))
-    table, _ = build_and_check(spark, str(data_root / "sf0.1"), folder)
-    save_csv(table, training_table_path(folder))
+    table, origin, _ = build_and_check(spark, str(data_root / "sf0.1"), folder)
+    origin.release(table, training_table_path(folder))
     return folder
 
 

@@ -13,7 +13,8 @@ from caretier.operators.frames import small_table
 from caretier.operators.integrity import check_member_features, check_training_table
 from caretier.operators.validation import require_passed, validate_claims
 from caretier.plans.datasets.members import member_features
-from caretier.plans.datasets.training import training_table
+from caretier.plans.datasets.training import training_integrity, training_table
+from caretier.plans.inputs import member_rows
 from caretier.schemas import MEMBER_FEATURE_COLUMNS, TRAINING_FEATURES
 from caretier.sources.tables import read_tables
 from caretier.study import DateWindow, Study
@@ -124,6 +125,47 @@ def test_claims_after_the_history_window_never_change_a_feature(spark, small_dat
     assert tuples(full, "person_id", "risk_class") != tuples(cut, "person_id", "risk_class")
 
 
+def test_the_last_day_of_a_window_counts_in_any_spelling(spark, tmp_path):
+    last = "20081231-"
+    claims = claims_of(
+        spark,
+        tmp_path,
+        person=[person(1)],
+        observation_period=[period(1)],
+        visit_occurrence=[visit(1, day) for day in (last, "20071231", "20101231-", "20110101")],
+        condition_occurrence=[condition(1, "250", last)],
+        drug_exposure=[{"person_id": 1, "drug_exposure_start_date": last}],
+        drug_era=[era(1, last), era(1, "-20090101"), era(1, "20081232")],
+        procedure_occurrence=[
+            {"person_id": 1, "procedure_date": last, "procedure_source_value": "1"}
+        ],
+    )
+    counts = "total_visits diabetes drug_exposures drug_eras distinct_procedures".split()
+    assert tuples(build_training_table(claims), *counts) == [(1, 1, 1, 1, 1)]
+    assert tuples(label_cohort(claims), "outcome_visits", "outcome_eras") == [(1, 1)]
+
+
+def test_built_tables_are_judged_by_their_own_study_and_refused_once_stale(spark, tmp_path):
+    members = range(30)
+    data = write_dataset(
+        tmp_path / "data",
+        person=list(map(person, members)),
+        observation_period=list(map(period, members)),
+        visit_occurrence=[visit(member, "2009-03-01") for member in members for _ in range(member)],
+    )
+    work = str(tmp_path / "work")
+    training_table(spark, data, work, Study(split_percents=(70, 10, 10, 10)), strict=True)
+    member_features(spark, data, data)
+    assert training_integrity(spark, work, strict=True).count() == 8
+    assert member_rows(spark, data).count() == 30
+
+    add_rows(Path(data), "visit_occurrence", [visit(0, "2008-03-01")])
+    with pytest.raises(ChecksFailed, match="training_table wasn't built from the claims now in"):
+        training_integrity(spark, work)
+    with pytest.raises(ChecksFailed, match="member_features wasn't built from the claims now in"):
+        member_rows(spark, data)
+
+
 def test_a_failed_check_keeps_the_earlier_release(spark, tmp_path):
     members = range(30)
     data = write_dataset(
