@@ -11,21 +11,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
-from caretier.errors import ChecksFailed
+from caretier.errors import ChecksFailed, NoModel
 from caretier.operators.validation import FULL_EXPORT_ROWS, SMALL_EXPORT_ROWS, RowRanges
 from caretier.plans import end_to_end
 from caretier.plans.dashboard import reports
 from caretier.plans.datasets import feature_store, members, publishing, training
 from caretier.plans.evaluation import baselines, runs, scores
 from caretier.plans.ingest import exports, gate
-from caretier.plans.modeling import scoring
+from caretier.plans.modeling import promotion, scoring
 from caretier.plans.modeling import training as model_training
-from caretier.plans.monitoring import baseline, requests, streams
+from caretier.plans.monitoring import baseline, champion, requests, streams
 from caretier.plans.profiling import claims, features
 from caretier.runtime import build_session, local_session
 from caretier.study import DateWindow
@@ -43,6 +43,7 @@ JOB_MODULES = (
     feature_store,
     baselines,
     model_training,
+    promotion,
     scoring,
     end_to_end,
     scores,
@@ -50,6 +51,7 @@ JOB_MODULES = (
     baseline,
     requests,
     streams,
+    champion,
     reports,
 )
 
@@ -101,11 +103,11 @@ OPTION_FORMS: dict[Any, dict[str, Any]] = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of ``JOB_MODULES`` that take a session first, by command name."""
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of ``modules`` that take a session first, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -125,17 +127,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         parser.add_argument(flag, default=default, help="default: %(default)s", **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="caretier", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=40, help="result rows to print")
+        command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
         command.add_argument("--cores", type=int, help="run on this machine with so many cores")
         command.add_argument("--memory", default="8g", help="heap size when --cores is given")
         for parameter in _parameters(job):
@@ -166,18 +169,22 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {parameter.name: value_of(parameter) for parameter in _parameters(options.job)}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. The status is 1 if a gate refused the data or an input is missing."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caretier").setLevel(logging.INFO)
     spark = local_session(options.cores, options.memory) if options.cores else build_session()
     try:
-        options.job(spark, **job_arguments(options)).show(options.show, truncate=60)
+        result = options.job(spark, **job_arguments(options))
+        if options.save:
+            result.write.parquet(options.save)
+            result = spark.read.parquet(options.save)
+        result.show(options.show, truncate=60)
     except ChecksFailed as refusal:
         print(*(f"FAILED {failure}" for failure in refusal.failures), sep="\n", file=sys.stderr)
         return 1
-    except FileNotFoundError as error:
+    except (FileNotFoundError, NoModel) as error:
         print(f"MISSING {error}", file=sys.stderr)
         return 1
     return 0

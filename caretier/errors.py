@@ -9,3 +9,7 @@ class ChecksFailed(RuntimeError):
     def __init__(self, subject: str, failures: Iterable[str]):
         self.failures = sorted(failures)
         super().__init__(f"{subject} failed: {'; '.join(self.failures)}")
+
+
+class NoModel(LookupError):
+    """The registry has no version that could score here."""

@@ -1,10 +1,13 @@
-"""Numbered model versions and their approval status, one JSON document each."""
+"""Numbered model versions, their approval status, and which of them is in production."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretier.errors import ChecksFailed, NoModel
 from caretier.models.risk_model import RiskModel
 from caretier.operators.frames import small_table
 from caretier.sources import files
@@ -44,8 +47,8 @@ class Registry:
     def versions(self) -> list[ModelVersion]:
         """All versions, oldest first."""
         names = files.list_names(self.spark, self.folder)
-        documents = (files.read_document(self.spark, f"{self.folder}/{name}") for name in names)
-        return [ModelVersion(**document) for document in documents]
+        paths = (f"{self.folder}/{name}" for name in names if name.startswith("version-"))
+        return [ModelVersion(**files.read_document(self.spark, path)) for path in paths]
 
     def table(self) -> DataFrame:
         """All versions as rows."""
@@ -69,12 +72,40 @@ class Registry:
         files.write_document(self.spark, path, asdict(version), replace=False)
         return version
 
+    def attach_card(self, number: int, card: Mapping[str, Any]) -> None:
+        """Keep a model card beside a version, for whoever reviews it."""
+        files.write_document(self.spark, f"{self.folder}/card-{number:06d}.json", card)
+
     def decide(self, number: int, approved: bool) -> ModelVersion:
-        """Record a person's decision on a version."""
+        """Record a person's decision on a version. The one in production can't be rejected."""
+        if not approved and number == self.in_production():
+            raise ChecksFailed("review", [f"version {number} is in production; replace it first"])
         version = replace(self.version(number), approval_status=APPROVED if approved else REJECTED)
         files.write_document(self.spark, self._path(number), asdict(version))
         return version
 
+    def promote(self, number: int) -> None:
+        """Put an approved version into production. A refusal leaves production as it was."""
+        if number != self.in_production():
+            self._serve("promoted", [*self._production()["succession"], number])
+
+    def roll_back(self) -> None:
+        """Return production to the version that the present one took over from."""
+        earlier = self._production()["succession"][:-1]
+        if not earlier:
+            raise ChecksFailed("rollback", ["no earlier version was in production"])
+        self._serve("rolled_back", earlier)
+
+    def in_production(self) -> int | None:
+        """The number of the version in production, if one was ever promoted."""
+        return next(reversed(self._production()["succession"]), None)
+
+    def production_log(self) -> DataFrame:
+        """Every change of production in order, with its time and the version that took over."""
+        steps = enumerate(self._production()["log"], start=1)
+        schema = "step int, action string, model_version int, changed_at string"
+        return small_table(self.spark, ((step, *change) for step, change in steps), schema)
+
     def version(self, number: int | None = None) -> ModelVersion:
         """The version ``number``, or else the latest one that has a model and wasn't rejected."""
         if number is not None:
@@ -82,14 +113,28 @@ class Registry:
         for version in reversed(self.versions()):
             if version.model_dir and version.approval_status != REJECTED:
                 return version
-        raise LookupError(f"{self.folder} holds no usable model version")
+        raise NoModel(f"{self.folder} holds no usable model version")
 
     def load(self, number: int | None = None) -> RiskModel:
         """The saved model of ``version(number)``."""
         version = self.version(number)
         if version.model_dir is None:
-            raise LookupError(f"the model of version {number} is hosted elsewhere")
+            raise NoModel(f"the model of version {number} is hosted elsewhere")
         return RiskModel.load(self.spark, version.model_dir)
 
+    def _serve(self, action: str, succession: list[int]) -> None:
+        version = self.version(succession[-1])
+        if version.approval_status != APPROVED or version.model_dir is None:
+            state = version.approval_status if version.model_dir else "hosted elsewhere"
+            raise ChecksFailed("promotion", [f"version {version.model_version} is {state}"])
+        change = action, version.model_version, datetime.now(UTC).isoformat()
+        record = {"succession": succession, "log": [*self._production()["log"], change]}
+        files.write_document(self.spark, f"{self.folder}/production.json", record)
+
+    def _production(self) -> dict[str, list]:
+        if not files.exists(self.spark, f"{self.folder}/production.json"):
+            return {"succession": [], "log": []}
+        return files.read_document(self.spark, f"{self.folder}/production.json")
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/version-{number:06d}.json"

@@ -1,18 +1,22 @@
 """Scoring the production cohort, in one batch or as a stream."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretier.errors import ChecksFailed
 from caretier.functions.sql import named
+from caretier.models.registry import ModelVersion
 from caretier.models.risk_model import RiskModel
+from caretier.models.runs import Run
 from caretier.operators.frames import in_split, row_count
 from caretier.operators.metrics import recall_by_slice
 from caretier.operators.scores import TIER_SHARES, rank_worklist
 from caretier.plans.inputs import training_rows
-from caretier.plans.modeling.training import champion_model_dir
-from caretier.runtime import output_folder
+from caretier.plans.modeling.training import version_in_use
+from caretier.runtime import materialize, output_folder, run_concurrently
 from caretier.schemas import LABEL_COLUMNS, ddl
 from caretier.sources import files
 from caretier.sources.formats import save_csv, save_matrix, save_parquet
@@ -22,6 +26,8 @@ from caretier.vocabulary import PROBABILITY_COLUMNS
 
 log = logging.getLogger(__name__)
 
+SCORE_COLUMNS = ("person_id", *PROBABILITY_COLUMNS, "predicted_risk")
+
 
 def production_members(table: DataFrame) -> DataFrame:
     """The production split without its labels, which scoring must never see."""
@@ -34,12 +40,13 @@ def score_members(members: DataFrame, model: RiskModel, out_dir: str) -> DataFra
     Raises:
         ChecksFailed: Before a worklist is written, unless each input row has exactly one score.
     """
+    spark, width = members.sparkSession, len(model.encoding.feature_names)
     encoded = members.select("person_id", model.encoding.vector().alias("features"))
-    width = len(model.encoding.feature_names)
-    requests = save_matrix(encoded, f"{out_dir}/scoring_input", width, ids=["person_id"])
-    scored = model.score_vectors(requests)
-    scores = save_csv(
-        scored.select("person_id", *PROBABILITY_COLUMNS, "predicted_risk"), f"{out_dir}/scores"
+    # The CSV files are for other readers. Nothing here is computed from them.
+    scores, _ = run_concurrently(
+        spark,
+        lambda: materialize(model.score_vectors(encoded).select(*SCORE_COLUMNS)),
+        lambda: save_matrix(encoded, f"{out_dir}/scoring_input", width, ids=["person_id"]),
     )
     figures = named(
         scores="count(predicted_risk)", members="count(DISTINCT person_id)", **TIER_SHARES
@@ -48,46 +55,80 @@ def score_members(members: DataFrame, model: RiskModel, out_dir: str) -> DataFra
     if not summary.inputs == summary.scores == summary.members:
         mismatch = f"{summary.inputs} rows got {summary.scores} scores for {summary.members} ids"
         raise ChecksFailed("scoring", [mismatch])
-    files.write_document(members.sparkSession, f"{out_dir}/score_summary.json", summary.asDict())
+    files.write_document(spark, f"{out_dir}/score_summary.json", summary.asDict())
     log.info("scored: %s", summary.asDict())
-    return save_csv(rank_worklist(scores), f"{out_dir}/worklist")
+    worklist = materialize(rank_worklist(scores))
+    run_concurrently(
+        spark,
+        lambda: save_csv(scores, f"{out_dir}/scores"),
+        lambda: save_csv(worklist, f"{out_dir}/worklist"),
+    )
+    return worklist
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the production cohort with the latest model version, and rank it for outreach."""
+    """Score the production cohort with the model version in use, and rank it for outreach."""
     table, out_dir = training_rows(spark, data_dir), output_folder(spark, out_dir)
-    model = RiskModel.load(spark, champion_model_dir(table, out_dir))
+    model = RiskModel.load(spark, version_in_use(table, out_dir).model_dir)
     return score_members(production_members(table), model, out_dir)
 
 
 def champion_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_members: int = 30
 ) -> DataFrame:
-    """Audit the latest model's recall by gender, race and age band, on members it never saw."""
+    """Audit the recall of the model in use by gender, race and age band, on members it never saw.
+
+    Raises:
+        ChecksFailed: If the model was trained on another table, whose train split may hold them.
+    """
     table, out_dir = training_rows(spark, data_dir), output_folder(spark, out_dir)
-    model = RiskModel.load(spark, champion_model_dir(table, out_dir))
+    model = RiskModel.load(spark, _version_trained_on(table, out_dir).model_dir)
     unseen = table.where("split != 'train'").withColumnRenamed("risk_class", "true_risk")
     audit = recall_by_slice(model.score(unseen), ["split"], min_members=min_members)
     return save_csv(audit, f"{out_dir}/fairness_audit")
 
 
+def _version_trained_on(table: DataFrame, out_dir: str) -> ModelVersion:
+    version = version_in_use(table, out_dir)
+    if not Run.behind(table.sparkSession, version).was_trained_on(table):
+        reason = f"version {version.model_version} was trained on another training table"
+        raise ChecksFailed("held-out members", [reason])
+    return version
+
+
+class Replay(NamedTuple):
+    """The model that answered, the folder whose ``endpoint_capture`` is its log, and that log."""
+
+    model: RiskModel
+    folder: str
+    calls: DataFrame
+
+
+def replay_production(table: DataFrame, out_dir: str, files_per_batch: int | None = None) -> Replay:
+    """Stream the members that the model in use has in reserve through it, and log every call.
+
+    Each version has a log of its own. The cohort is staged once, with a member's id as the id of
+    their call, and a restart continues with the staged files that aren't yet logged.
+    """
+    spark, version = table.sparkSession, _version_trained_on(table, out_dir)
+    model, endpoint = RiskModel.load(spark, version.model_dir), f"version-{version.model_version}"
+    folder = f"{out_dir}/score_capture/{endpoint}"
+    members = production_members(table).withColumn("event_id", F.col("person_id"))
+    if not files.is_complete(spark, table_path(folder, "members")):
+        save_parquet(members, table_path(folder, "members"))
+    arrivals = stream_table(spark, folder, "members", dict(members.dtypes), files_per_batch)
+    start_score_capture(arrivals, model, folder, endpoint).awaitTermination()
+    reader = spark.read.schema(ddl(SCORE_LOG_COLUMNS))
+    return Replay(model, folder, reader.parquet(table_path(folder, "endpoint_capture")))
+
+
 def stream_score_capture(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Replay the production cohort as a stream through the latest model, capturing every call.
-
-    The cohort is staged once. A restart continues with the staged files that aren't yet logged.
-    """
+    """Replay the production cohort as a stream through the model in use, capturing every call."""
     table, out_dir = training_rows(spark, data_dir), output_folder(spark, out_dir)
-    model = RiskModel.load(spark, champion_model_dir(table, out_dir))
-    folder = f"{out_dir}/score_capture"
-    members = production_members(table)
-    if not files.is_complete(spark, table_path(folder, "members")):
-        save_parquet(members, table_path(folder, "members"))
-    arrivals = stream_table(spark, folder, "members", dict(members.dtypes), files_per_batch)
-    start_score_capture(arrivals, model, folder).awaitTermination()
-    captured = spark.read.schema(ddl(SCORE_LOG_COLUMNS)).parquet(f"{folder}/log")
-    return captured.drop("event_id", "inference_time")
+    calls = replay_production(table, out_dir, files_per_batch).calls
+    return calls.select("person_id", "request_body", *PROBABILITY_COLUMNS, "predicted_risk")

@@ -5,37 +5,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretier.functions.payloads import request_line
-from caretier.functions.sql import named
 from caretier.models.risk_model import RiskModel
+from caretier.operators.events import HTTP_OK
+from caretier.schemas import CAPTURE_COLUMNS
+from caretier.sources.tables import table_path
 from caretier.vocabulary import PROBABILITY_COLUMNS
 
+# What an endpoint would capture, so that the monitors can read the log, and the parsed answer.
 SCORE_LOG_COLUMNS = {
-    "event_id": "string",
-    "inference_time": "timestamp",
+    **CAPTURE_COLUMNS,
     "person_id": "bigint",
-    "request_body": "string",
     **dict.fromkeys(PROBABILITY_COLUMNS, "double"),
     "predicted_risk": "string",
 }
 
 
 def start_score_capture(
-    members: DataFrame, model: RiskModel, folder: str, every: str | None = None
+    calls: DataFrame, model: RiskModel, folder: str, endpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Score a stream of member rows and append each request and answer to ``folder/log``.
+    """Score a stream of member rows with an ``event_id`` into ``folder``'s ``endpoint_capture``.
 
     The query keeps no state and doesn't shuffle. Spark's file sink commits each micro-batch
     exactly once, so a restart neither loses nor doubles an event. It runs at the interval
-    ``every``, or else once over the rows that have arrived.
+    ``every``, or else once over the rows that have arrived. Calls have no latency of their own.
     """
-    stamps = named(event_id="uuid()", inference_time="current_timestamp()")
-    request = request_line(F.col("features")).alias("request_body")
+    captured = {
+        "endpoint_name": F.lit(endpoint),
+        "inference_time": F.current_timestamp(),
+        "logged_at": F.current_timestamp(),
+        "status_code": F.lit(HTTP_OK),
+        "latency_ms": F.lit(None).cast("bigint"),
+        "request_body": request_line(F.col("features")),
+        "response_body": F.concat_ws(",", *PROBABILITY_COLUMNS),
+    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        model.score(members)
-        .select("*", *stamps, request)
+        model.score(calls)
+        .withColumns(captured)
         .select(*SCORE_LOG_COLUMNS)
         .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .start(f"{folder}/log", format="parquet")
+        .start(table_path(folder, "endpoint_capture"), format="parquet")
     )

@@ -47,3 +47,8 @@ def test_champion_selection_registers_only_an_accepted_run(spark, data_root, tmp
     assert version.approval_status == PENDING
     assert version.metrics["test_macro_f1"] > version.metrics["baseline_macro_f1"]
     assert version.run_name in capsys.readouterr().out
+
+
+def test_scoring_without_a_promoted_model_exits_non_zero(spark, built_table, tmp_path, capsys):
+    assert cli.main(["score-in-production", built_table, str(tmp_path), "today"]) == 1
+    assert "was promoted" in capsys.readouterr().err

@@ -1,24 +1,30 @@
 """Fitting, saving, registering and applying models. Small ensembles keep the fits quick."""
 
 import json
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from caretier.errors import ChecksFailed
-from caretier.models.encoding import Encoding
-from caretier.models.learners import Boosted, Forest, Logistic
+from caretier.models.encoding import MAX_LEVELS_SETTING, Encoding
+from caretier.models.learners import Boosted, Examples, Forest, Logistic
 from caretier.models.registry import APPROVED, PENDING, REJECTED, Registry
 from caretier.models.risk_model import RiskModel
 from caretier.models.runs import Run
 from caretier.operators.comparison import VISITS_BASELINE
 from caretier.operators.frames import small_table
+from caretier.operators.live_checks import DEFAULT_LAYOUT
 from caretier.plans import end_to_end
 from caretier.plans.definitions import sql_definition
 from caretier.plans.evaluation.baselines import benchmark_baselines
+from caretier.plans.evaluation.runs import champion_selection
 from caretier.plans.inputs import training_rows
-from caretier.plans.modeling import scoring, training
+from caretier.plans.modeling import promotion, scoring, training
+from caretier.plans.monitoring.champion import champion_monitoring
+from caretier.runtime import session_settings
 from caretier.schemas import NUMERIC_INPUTS
 from caretier.vocabulary import PROBABILITY_COLUMNS, RISK_CLASSES
 from tests.support import macro_f1, run_sql, tuples
@@ -80,17 +86,159 @@ def test_the_logistic_fit_is_the_penalised_optimum(spark, table, swept):
     assert np.abs(errors.mean(axis=0)).max() < 1e-5
 
 
-def test_the_sweep_champion_is_registered_with_its_model(spark, built_table, tmp_path):
-    learners = {"small": Forest(trees=10)}
-    decision = training.sweep_champion(spark, built_table, str(tmp_path), learners, strict=True)
-    assert tuples(decision, "run_name", "accepted") == [("small", True)]
-    registry = Registry.under(spark, str(tmp_path))
+def test_the_sweep_champion_is_registered_with_its_model_and_card(spark, built_table, tmp_path):
+    learners = {"small": Forest(trees=10), "stump": Forest(trees=1, max_depth=1)}
+    out = str(tmp_path)
+    registry, outcome = Registry.under(spark, out), ("run_name", "accepted", "model_version")
+    refused = training.sweep_champion(spark, built_table, out, learners, recall_floor=1.1)
+    assert tuples(refused, *outcome) == [("small", False, None), ("stump", False, None)]
+    assert registry.versions() == []
+
+    decision = training.sweep_champion(spark, built_table, out, learners, strict=True)
+    assert tuples(decision, *outcome) == [("small", True, 1), ("stump", False, None)]
     assert registry.version().label_rule.startswith("outcome_score_v1")
     assert registry.load().learner == learners["small"]
+    card = json.loads((tmp_path / "registry/card-000001.json").read_text())
+    champion = decision.where("accepted").first()
+    assert (champion.approval_status, card["hyperparameters"]["trees"]) == (PENDING, 10)
+    assert card["test_metrics"]["macro_f1"] == champion.test_macro_f1
+    assert card["baseline"]["macro_f1"] == champion.baseline_macro_f1
+    assert list(card["split_shares"].values()) == pytest.approx([0.4, 0.1, 0.1, 0.4], abs=0.001)
+
+
+def test_all_model_jobs_can_share_one_folder(spark, data_root, built_table, table, tmp_path):
+    data, out = str(shutil.copytree(built_table, tmp_path / "data")), str(tmp_path / "out")
+    shutil.copy(data_root / "sf0.1/score_output.parquet", data)
+    brief = Boosted(rounds=2)
+    champion_selection(spark, data, out, strict=True)
+    assert training.version_in_use(table, out, brief).model_version == 2
+    training.sweep_champion(spark, data, out, {"linear": Logistic(max_iterations=30)}, strict=True)
+
+    linear = Run.under(spark, out, "linear").model().score(scoring.production_members(table))
+    columns = ("person_id", *PROBABILITIES)
+    assert tuples(scoring.batch_scoring(spark, data, out), *columns) == tuples(linear, *columns)
+    assert training.boosting_loss_curve(spark, data, out, brief).count() == 2
+    assert training.feature_importance(spark, data, out, brief).count() == 15
+    assert not scoring.champion_audit(spark, data, out).isEmpty()
+    with pytest.raises(ChecksFailed, match="version 3 was trained on another training table"):
+        scoring.champion_audit(spark, str(data_root / "sf0.001"), out)
+
+
+def test_the_forest_weighs_unequal_classes_alike(spark):
+    # With equal inputs a tree is one leaf, whose probabilities are the weighted class shares.
+    tier = "int(id >= 2400) + int(id >= 2850) AS label_index"
+    rows = spark.range(3000).selectExpr("id AS person_id", tier, "array(1D) AS features")
+    (forest,) = Forest(trees=40).fit(Examples.of(rows, Forest.task_cost))
+    assert list(forest.predictProbability(Vectors.dense(1))) == pytest.approx([1 / 3] * 3, abs=0.02)
+
+
+@pytest.mark.parametrize(
+    ("train", "learner", "expected"),
+    [
+        (
+            training.train_boosted,
+            Boosted(7, 2, 0.3, max_depth=2, min_leaf_rows=9, row_sampling=0.6, column_sampling=0.5),
+            {"seed": 7, "maxIter": 2, "stepSize": 0.3, "maxDepth": 2, "minInstancesPerNode": 9}
+            | {"subsamplingRate": 0.6, "featureSubsetStrategy": "0.5"},
+        ),
+        (
+            training.train_forest,
+            Forest(seed=7, trees=3, max_depth=2, min_leaf_rows=9),
+            {"seed": 7, "numTrees": 3, "maxDepth": 2, "minInstancesPerNode": 9},
+        ),
+        (
+            training.train_logistic,
+            Logistic(inverse_penalty=4, max_iterations=3),
+            {"regParam": 1 / (4 * 3275), "maxIter": 3, "standardization": False},
+        ),
+    ],
+)
+def test_the_settings_of_a_job_reach_mllib(spark, built_table, tmp_path, train, learner, expected):
+    assert train(spark, built_table, str(tmp_path), learner, "run").count() == 820
+    for part in Run.under(spark, str(tmp_path), "run").model().parts:
+        assert {name: part.getOrDefault(name) for name in expected} == expected
+
+
+@pytest.mark.parametrize("family", [Forest, Boosted])
+@pytest.mark.parametrize("depth", [0, 31])
+def test_a_depth_that_mllib_cannot_grow_is_refused(family, depth):
+    with pytest.raises(ValueError, match="from 1 to 30"):
+        family(max_depth=depth)
+
+
+def test_the_limit_on_levels_is_a_parameter_and_a_setting(spark):
+    rows = spark.range(10).selectExpr("'85+' age_band", "'Male' gender", "string(id) state")
+    with session_settings(spark, {MAX_LEVELS_SETTING: "11"}):
+        assert len(Encoding.fit(rows, max_levels=12).levels["state"]) == 10
+        with pytest.raises(ValueError, match="more than 11 category levels"):
+            Encoding.fit(rows)
+
+
+def test_only_approved_versions_reach_production_and_it_can_go_back(spark, table, tmp_path):
+    out, registry = str(tmp_path), Registry.under(spark, str(tmp_path))
+    for name, model_dir in [("a", "models/a"), ("b", "models/b"), ("hosted", None)]:
+        registry.register(name, model_dir, "rule", {})
+    for number in (1, 3):
+        registry.decide(number, approved=True)
+    promotion.promote_version(spark, out, 1)
+    refusals = {
+        PENDING: lambda: registry.promote(2),
+        "hosted elsewhere": lambda: registry.promote(3),
+        "no earlier version": registry.roll_back,
+        "is in production": lambda: registry.decide(1, approved=False),
+    }
+    for reason, action in refusals.items():
+        with pytest.raises(ChecksFailed, match=reason):
+            action()
+    assert training.version_in_use(table, out).model_version == 1
+
+    registry.decide(2, approved=True)
+    for _ in range(2):
+        registry.promote(2)
+    changes = tuples(promotion.roll_back_production(spark, out).drop("changed_at"))
+    assert changes == [(1, "promoted", 1), (2, "promoted", 2), (3, "rolled_back", 1)]
+
+
+def test_scores_name_their_version_through_promotion_and_rollback(spark, small_data):
+    scores = promotion.rehearse_promotion(spark, small_data, TINY)
+    initial, pending, promoted, rolled_back = (
+        tuples(scores.where(scores.stage_name == stage), "model_version", "person_id", "proba_high")
+        for stage in ("initial", "pending", "promoted", "rolled_back")
+    )
+    assert initial == pending == rolled_back and len(promoted) == len(initial)
+    assert ({row[0] for row in initial}, {row[0] for row in promoted}) == ({1}, {2})
+    assert [row[2] for row in initial] != [row[2] for row in promoted]
+
+
+def test_the_monitors_agree_with_batch_scoring_on_a_model_trained_here(spark, data_root, tmp_path):
+    data, out = str(data_root / "sf0.01"), str(tmp_path)
+    table = training_rows(spark, data)
+    training.register_run(table, out, Forest(trees=5))
+    model = Registry.under(spark, out).load()
+    assert len(model.encoding.feature_names) != DEFAULT_LAYOUT.width
+    scored = model.score(table).toPandas()
+    train, live = (scored[scored.split == split] for split in ("train", "production"))
+    inputs, male = list(NUMERIC_INPUTS), live.gender == "Male"
+    outside = ((live[inputs] < train[inputs].min()) | (live[inputs] > train[inputs].max())).sum()
+
+    champion_monitoring(spark, data, out)
+    restarted = champion_monitoring(spark, data, out).collect()
+    assert sorted(row.risk_class for row in restarted) == sorted(RISK_CLASSES)
+    for row in restarted:
+        guesses = live.predicted_risk[live.risk_class == row.risk_class]
+        chosen = live.predicted_risk == row.risk_class
+        assert row[1:5] == (len(guesses), *((guesses == tier).sum() for tier in RISK_CLASSES))
+        assert (row.facet_events, row.rest_events) == (male.sum(), (~male).sum())
+        assert row.rate_difference == pytest.approx(chosen[male].mean() - chosen[~male].mean())
+        assert (row.missing_count, row.out_of_range_count) == (0, outside.sum())
+        assert row.accuracy == (live.predicted_risk == live.risk_class).mean()
+        assert row.batch_agreement == row.accuracy
+    assert len(list(tmp_path.glob("score_capture/version-1/monitors/*/report"))) == 4
 
 
 def test_the_loss_curve_falls_to_the_loss_of_the_finished_model(spark, built_table, table, swept):
-    curve = training.boosting_loss_curve(spark, built_table, swept).sort("boosting_round").collect()
+    curve = training.boosting_loss_curve(spark, built_table, swept, LEARNERS["boosted"], "boosted")
+    curve = curve.sort("boosting_round").collect()
     assert [point.boosting_round for point in curve] == [1, 2, 3, 4, 5, 6]
     models = {2: RiskModel.fit(table, Boosted(rounds=2)), 6: Registry.under(spark, swept).load()}
     for rounds, model in models.items():
@@ -109,7 +257,8 @@ def test_split_counts_match_the_printed_trees(spark, built_table, swept):
     names = enumerate(model.encoding.feature_names)
     counts = sorted((-printed.count(f"If (feature {index} "), name) for index, name in names)
     expected = [(rank, name, -count) for rank, (count, name) in enumerate(counts[:15], start=1)]
-    assert tuples(training.feature_importance(spark, built_table, swept)) == expected
+    found = training.feature_importance(spark, built_table, swept, LEARNERS["boosted"], "boosted")
+    assert tuples(found) == expected
 
 
 def test_batch_and_stream_give_each_production_member_the_same_score(
