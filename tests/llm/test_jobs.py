@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from caretier import cli
 from caretier.llm import definitions, jobs
 from caretier.llm.common.units import vocabulary_path
 from tests.support import assert_same_table, tuples
@@ -96,3 +97,9 @@ def test_sample_vectors_link_as_by_brute_force(spark, data):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     links = ((vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
     assert tuples(jobs.near_vectors(spark, data), "vec_id", "n_links") == [*zip(rows.vec_id, links)]
+
+
+def test_a_job_runs_from_the_command_line(spark, data, tmp_path):
+    assert cli.main(["url-verdicts", data, "--save", f"{tmp_path}/verdicts"], [jobs]) == 0
+    saved = spark.read.parquet(f"{tmp_path}/verdicts")
+    assert tuples(saved) == tuples(jobs.url_verdicts(spark, data))
