@@ -5,6 +5,7 @@ et al., "Classifier Chains for Multi-label Classification" (2011). In training t
 come from models that never saw the text, so they are no better than they will be in use.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,7 @@ from caretier.runtime import map_concurrently, materialize
 # A word also counts by its first bytes, which inflected and compound forms have in common.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+_EXAMPLES_PER_TASK = 5_000
 _SIEVE_SIZE = 1 << 20
 
 
@@ -104,11 +106,12 @@ def train_chain(
     chosen = dict(zip(fits, map_concurrently(spark, lambda fit: telling(*fit), fits)))
     used = F.lit(np.unique(np.array(sum(chosen.values(), [0]), np.int64)))
     kept = F.array_intersect("features", used).cast("array<string>")
-    examples = examples.withColumn("features", kept).repartition(settings.folds, "fold")
+    examples = examples.withColumn("features", kept)
+    tasks = math.ceil(settings.max_examples / _EXAMPLES_PER_TASK)
 
     chain = []
     for step, category in enumerate(categories):
-        examples = materialize(examples)
+        examples = materialize(examples.repartition(tasks))
         fit = partial(_fit, examples, category, step, chosen, settings)
         (link, _), *partial_fits = map_concurrently(spark, fit, [f for s, f in fits if s == step])
         chain.append(link)
