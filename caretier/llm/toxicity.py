@@ -51,14 +51,15 @@ class ChainSettings:
 
     A classifier takes the features that go most with its label, if their chi-square reaches
     ``min_chi_square``, and minimizes the summed log loss plus ``penalty`` times half the squared
-    weights.
+    weights. Examples count by the inverse square root of their label's share, which helps a rare
+    category without flooding it with false alarms.
     """
 
     max_examples: int = 10_000
     folds: int = 3
     features_per_category: int = 500
     min_chi_square: float = 20.0
-    penalty: float = 0.1
+    penalty: float = 1.0
     iterations: int = 50
     seed: int = 0
 
@@ -203,12 +204,14 @@ def _fit(
     marker = CountVectorizerModel.from_vocabulary(vocabulary, "features", "words")
     assembler = VectorAssembler(inputCols=["words", *earlier], outputCol="inputs")
     inputs = assembler.transform(marker.transform(examples))
+    emphasis = F.pow(2 * F.when(label == 1, share).otherwise(1 - share), -0.5)
     model = LogisticRegression(
         featuresCol="inputs",
+        weightCol="emphasis",
         regParam=settings.penalty / size,
         standardization=False,
         maxIter=settings.iterations,
-    ).fit(inputs.where(teaching).withColumn("label", label))
+    ).fit(inputs.where(teaching).withColumns({"label": label, "emphasis": emphasis}))
     weights, earlier_weights = np.split(model.coefficients.toArray()[1:], [len(features)])
     link = Link(category, np.array(features, np.int64), weights, earlier_weights, model.intercept)
     score = vector_to_array("probability")[1].alias(f"score_{step}")

@@ -40,7 +40,7 @@ def test_a_later_link_learns_from_out_of_fold_scores(spark):
     marks = [chance.randrange(2) for _ in range(150)]
     docs = documents(spark, {doc_id: f"{doc_id // 2:03d}" for doc_id in range(300)})
     labels = labels_of(spark, [(n, marks[n // 2], marks[n // 2]) for n in range(300)])
-    settings = ChainSettings(folds=2, iterations=15, min_chi_square=1.6)
+    settings = ChainSettings(folds=2, iterations=15, min_chi_square=1.6, penalty=0.1)
     first, second = train_chain(docs, labels, ["insult", "threat"], settings)
     assert len(first.features) == sum(marks) and first.weights.min() > 2
     assert abs(second.earlier_weights[0]) < 2
