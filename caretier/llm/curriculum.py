@@ -158,26 +158,36 @@ def _words_ahead(queued: DataFrame, seed: int) -> DataFrame:
 def _with_readings(queued: DataFrame) -> DataFrame:
     """Add ``readings``: the words that a source has supplied at the middle of each reading.
 
-    After the whole epochs come the documents that still fit, and then the one other document that
-    best fills what is left of the target, if it brings the source nearer.
+    After the whole epochs come the documents that still fit. The gap that they leave is then closed
+    as well as one change can: by a later document, or by the first that didn't fit in place of an
+    earlier one.
     """
-    size, ahead, source_size = F.col("size"), F.col("ahead"), F.col("source_size")
+    size, ahead, source_size, gap = map(F.col, ("size", "ahead", "source_size", "gap"))
     epochs = F.floor(F.try_divide("target", source_size))
     rest = F.col("target") - epochs * source_size
-    left_out = queued.where((size > 0) & (ahead + size > rest))
-    gaps = left_out.groupBy("queue").agg(F.max(rest - ahead).alias("gap"))
-    fillers = left_out.join(F.broadcast(gaps), "queue").where(size < 2 * F.col("gap"))
-    best = F.min_by(ahead, F.struct(F.abs(size - F.col("gap")), ahead))
-    fillers = fillers.groupBy("queue", "gap").agg(best.alias("filler"))
+    fits = ahead + size <= rest
+    # One row per source: the document on which its target falls.
+    edges = queued.where(~fits & (ahead <= rest)).select("queue", rest - ahead, ahead, size)
+    edges = edges.toDF("queue", "gap", "edge", "edge_size")
+    miss = F.abs(F.when(fits, F.col("edge_size") - size).otherwise(size) - gap)
+    change = F.struct(
+        F.when(fits, F.col("edge")).otherwise(ahead).alias("added"),
+        F.when(fits, ahead).alias("removed"),
+        gap,
+    )
+    changes = queued.join(F.broadcast(edges), "queue").where((size > 0) & (miss < gap))
+    changes = changes.groupBy("queue").agg(F.min_by(change, F.struct(miss, ahead)).alias("best"))
 
     whole = F.transform(
         F.array_repeat(ahead + size / 2, epochs.cast("int")),
         lambda middle, epoch: epoch * source_size + middle,
     )
-    last = F.when(ahead + size <= rest, epochs * source_size + ahead + size / 2)
-    last = last.when(ahead == F.col("filler"), F.col("target") - F.col("gap") / 2)
+    last = F.when(ahead == F.col("added"), F.col("target") - gap / 2).when(
+        fits & ~ahead.eqNullSafe(F.col("removed")), epochs * source_size + ahead + size / 2
+    )
     readings = F.when(size > 0, F.array_compact(F.array_append(whole, last))).otherwise(F.array())
-    return queued.join(F.broadcast(fillers), "queue", "left").withColumn("readings", readings)
+    changed = queued.join(F.broadcast(changes.select("queue", "best.*")), "queue", "left")
+    return changed.withColumn("readings", readings)
 
 
 def _position(supplied: Column, total_rates: np.ndarray) -> Column:
