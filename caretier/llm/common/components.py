@@ -18,6 +18,8 @@ from caretier.llm.common.frames import attach
 from caretier.llm.common.tasks import in_tables, map_partitions
 from caretier.runtime import materialize
 
+_LINKS = "node long, root long"
+
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``component_id``, the smallest node that it reaches, for two columns of ids.
@@ -31,7 +33,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     # The first deal is by both ends, which thins out a node that has very many links.
     dealt = links.repartition(tasks, "node", "root")
     while True:
-        links = materialize(map_partitions(dealt, contract, "node long, root long").distinct())
+        # Sorted, so that a task that is run again contracts the same links together.
+        stars = map_partitions(dealt.sortWithinPartitions("node", "root"), contract, _LINKS)
+        links = materialize(stars.distinct())
         both_ways = links.union(links.select("root", "node")).toDF("node", "neighbor")
         around = both_ways.groupBy("node").agg(
             F.least(F.min("neighbor"), "node").alias("lowest"),
