@@ -4,15 +4,60 @@ A Spark row for every word would take several times the text. A parcel is one ro
 the integer records that a batch has for one group, each field in as few bytes as it needs.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
 from caretier.llm.common.arrays import as_lists, offsets_of, runs
+from caretier.llm.common.tasks import SLICE_BYTES, in_tables, map_partitions
 from caretier.llm.common.words import as_binaries, flat_bytes
 
 PARCELS = "group long, widths binary, bases array<long>, records binary"
 
+# What is broadcast about groups takes some tens of bytes for each, so this bounds it.
+MAX_GROUPS = 1 << 20
+# A batch of a million records that is dealt to more groups than this gives parcels of too few.
+MAX_DIRECT_GROUPS = 1 << 14
+
+
+def group_size(records: int, wanted: int) -> int:
+    """The ``wanted`` records per group, or more if that would take over ``MAX_GROUPS`` groups."""
+    return max(wanted, math.ceil(records / MAX_GROUPS))
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to the groups: direct, or through relays that each serve ``span`` of them.
+
+    A relay repacks what many batches sent, so parcels stay full however large the corpus is.
+    """
+
+    span: int
+
+    @classmethod
+    def to(cls, groups: int) -> Self:
+        """The route that moves the fewest bytes to so many groups."""
+        return cls(1 if groups <= MAX_DIRECT_GROUPS else math.isqrt(groups) + 1)
+
+    def send(self, groups: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Parcels that take each record to its group."""
+        if self.span == 1:
+            return pack(groups, *columns)
+        return pack(groups // self.span, *columns, groups)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """What was sent, by group and ready to be unpacked."""
+        if self.span > 1:
+            at_relays = parcels.hint("rebalance", "group").sortWithinPartitions("group")
+            parcels = map_partitions(at_relays, _repack, PARCELS)
+        return parcels.groupBy("group")
+
 
 def pack(groups: np.ndarray, keys: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     """One parcel per group. Keys are stored as steps, so they take least room when sorted."""
@@ -49,6 +94,13 @@ def unpack(parcels: pa.Table, columns: int) -> np.ndarray:
     return np.hstack([np.empty((columns, 0), np.int64), *parts])
 
 
+def _repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in in_tables(batches, 2 * SLICE_BYTES, lambda batch: batch.nbytes):
+        records = unpack(parcels, len(parcels["bases"][0]))
+        *columns, groups = records.take(np.argsort(records[0]), axis=1)
+        yield pack(groups, *columns)
+
+
 def _unpack_layout(parcels: pa.Table, widths: bytes) -> np.ndarray:
     content, offsets = flat_bytes(parcels["records"].combine_chunks())
     records, offsets = content.reshape(-1, sum(widths)), offsets // sum(widths)

@@ -50,16 +50,18 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def in_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches, gathered until they hold ``rows`` rows or end."""
+def in_tables(
+    batches: Iterable[pa.RecordBatch], limit: int, size_of: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """The batches, gathered until their rows, or other sizes, add up to ``limit`` or they end."""
     held, size = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
-        size += len(batch)
-        if size >= rows:
+        size += size_of(batch)
+        if size >= limit:
             yield pa.Table.from_batches(held)
             held, size = [], 0
-    if size:
+    if held:
         yield pa.Table.from_batches(held)
 
 

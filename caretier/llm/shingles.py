@@ -29,7 +29,7 @@ from caretier.llm.common.arrays import (
     spread,
 )
 from caretier.llm.common.frames import group_count
-from caretier.llm.common.parcels import PARCELS, pack, unpack
+from caretier.llm.common.parcels import PARCELS, Route, group_size, unpack
 from caretier.llm.common.tasks import map_partitions, map_texts
 from caretier.llm.common.words import Words
 from caretier.runtime import materialize
@@ -91,7 +91,8 @@ def rare_prefixes(
     """
     spark = texts.sparkSession
     total = census.sets.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = group_count(spark, total, per_group)
+    groups = group_count(spark, total, group_size(total, per_group))
+    route = Route.to(groups)
     # A shingle that would fill a quarter of a group is counted already and needn't be gathered.
     # There are at most four such shingles to a group.
     counted = census.frequent.groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -107,7 +108,7 @@ def rare_prefixes(
         homes = (shingles >> 32) * groups >> 31
         homes[hot] = spread(doc_ids[hot], groups)
         return pa.concat_batches(
-            [pack(homes[rows], shingles[rows], doc_ids[rows]) for rows in (~hot, hot)]
+            [route.send(homes[rows], shingles[rows], doc_ids[rows]) for rows in (~hot, hot)]
         )
 
     def return_shared(parcels: pa.Table) -> pa.Table:
@@ -123,17 +124,17 @@ def rare_prefixes(
     def to_owners(doc_ids: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(doc_ids)
         doc_ids, *fields = (column[order] for column in (doc_ids, *fields))
-        return pack(spread(doc_ids, groups), doc_ids, *fields)
+        return route.send(spread(doc_ids, groups), doc_ids, *fields)
 
-    shared = map_texts(texts, post, PARCELS).groupBy("group").applyInArrow(return_shared, PARCELS)
+    shared = route.deliver(map_texts(texts, post, PARCELS)).applyInArrow(return_shared, PARCELS)
     sizes = map_partitions(
         wanted.select("doc_id", "n_shingles"),
         lambda batches: (to_owners(*columns_of(rows, "doc_id", "n_shingles")) for rows in batches),
         PARCELS,
     )
     return (
-        shared.groupBy("group")
-        .cogroup(sizes.groupBy("group"))
+        route.deliver(shared)
+        .cogroup(route.deliver(sizes))
         .applyInArrow(
             lambda shingles, sets: _prefixes(shingles, sets, percent),
             "shingle long, doc_id long, n_shingles long, reach long",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caretier.llm.common.arrays import GOLDEN, columns_of, find, offsets_of, ranges, runs, spread
 from caretier.llm.common.frames import group_count
-from caretier.llm.common.parcels import PARCELS, pack, unpack
+from caretier.llm.common.parcels import PARCELS, Route, group_size, unpack
 from caretier.llm.common.tasks import map_partitions, map_texts, text_slices
 from caretier.llm.common.words import Words
 
@@ -92,21 +92,21 @@ class Partitioning:
         """The number of groups."""
         return int((self.groups + self.parts).max(initial=1))
 
-    def deal(self, paths: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        """Parcels that take these leaves to their groups."""
-        order = np.argsort(paths)
-        paths, doc_ids, starts = paths[order], doc_ids[order], starts[order]
+    def deal(self, leaves: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """The group, path, document and start of each leaf, in the order of the paths."""
+        order = np.argsort(leaves[0])
+        paths, doc_ids, starts = (column[order] for column in leaves)
         prefixes = np.searchsorted(self.lowest_paths, paths, side="right") - 1
         groups, parts = self.groups[prefixes], self.parts[prefixes]
         split = np.flatnonzero(parts > 1)
         groups[split] += spread(doc_ids[split] ^ starts[split] << 32, parts[split])
-        return pack(groups, paths, doc_ids, starts)
+        return groups, paths, doc_ids, starts
 
 
 def partition_suffixes(texts: DataFrame, tree: Paths, per_group: int) -> Partitioning:
     """Split all suffixes by variable-length prefixes into groups of about ``per_group``.
 
-    No group is expected to hold over twice that. The plan has a few rows for each group.
+    No group is expected to hold over twice that. The plan has at most two rows for each group.
     """
     crowded, length = np.zeros(1, np.int64), 0
     lowest, counts = [], []
@@ -115,6 +115,7 @@ def partition_suffixes(texts: DataFrame, tree: Paths, per_group: int) -> Partiti
         step = min(max(1, room), tree.depth - length)
         length += step
         prefixes, sizes = _count_extensions(texts, tree, crowded, length, step)
+        per_group = group_size(sizes.sum(), per_group)
         final = (sizes <= per_group) | (length == tree.depth)
         lowest.append(prefixes[final] << tree.label_bits * (tree.depth - length))
         counts.append(sizes[final])
@@ -140,7 +141,7 @@ def candidate_repeats(texts: DataFrame, window: int, per_group: int) -> DataFram
     tree = Paths(window)
     partitioning = partition_suffixes(texts, tree, per_group)
     plan = texts.sparkSession.sparkContext.broadcast(partitioning)
-    groups = partitioning.size
+    groups, route = partitioning.size, Route.to(partitioning.size)
 
     def link_leaves(parcels: pa.Table) -> pa.Table:
         leaves = unpack(parcels, 3)
@@ -148,13 +149,13 @@ def candidate_repeats(texts: DataFrame, window: int, per_group: int) -> DataFram
         leaves = np.hstack([leaves, plan.value.earliest_leaves[:, np.unique(told[told >= 0])]])
         links = _deep_node_links(tree, leaves)
         links = links[:, np.argsort(links[0])]
-        return pa.table(pack(spread(links[0], groups), *links))
+        return pa.table(route.send(spread(links[0], groups), *links))
 
-    leaves = map_texts(
-        texts, lambda batch: plan.value.deal(*tree.leaves(batch, window)), PARCELS
-    )
-    links = leaves.groupBy("group").applyInArrow(link_leaves, PARCELS)
-    return links.groupBy("group").applyInArrow(lambda rows: _chain(rows, window), REPEATS)
+    def deal_leaves(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return route.send(*plan.value.deal(tree.leaves(batch, window)))
+
+    links = route.deliver(map_texts(texts, deal_leaves, PARCELS)).applyInArrow(link_leaves, PARCELS)
+    return route.deliver(links).applyInArrow(lambda parcels: _chain(parcels, window), REPEATS)
 
 
 def _count_extensions(

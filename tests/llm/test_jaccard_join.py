@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretier.llm import jaccard_join
+from caretier.llm.common import parcels
 from caretier.llm.count_tree import CountTree
 from caretier.llm.jaccard_join import JaccardSettings, similar_pairs, similarity_classes
 from tests.llm.corpus import ODD_TEXTS, classes_of, documents, prose, words_of
@@ -73,7 +74,10 @@ def test_unrelated_sets_are_ruled_out_before_verification(monkeypatch):
 @pytest.mark.parametrize(
     "chosen", [JaccardSettings(), CRAMPED, CRAMPED._replace(width=2, percent=90)]
 )
-def test_classes_match_brute_force(spark, chosen):
+def test_classes_match_brute_force(spark, monkeypatch, chosen):
+    # The cramped cases ask for more groups than are allowed, and reach them through relays.
+    monkeypatch.setattr(parcels, "MAX_GROUPS", 30)
+    monkeypatch.setattr(parcels, "MAX_DIRECT_GROUPS", 20)
     texts = drifting_corpus(sum(chosen))
     sets = {doc_id: shingles_of(text, chosen.width) for doc_id, text in texts.items()}
     classes = classes_of(sets, all_links(sets, chosen.percent))

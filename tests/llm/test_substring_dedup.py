@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from caretier.llm.common import parcels
 from caretier.llm.common.frames import document_texts
-from caretier.llm.common.parcels import unpack
 from caretier.llm.substring_dedup import find_repeats, remove_repeats
 from caretier.llm.suffix_trees import Paths, partition_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -43,7 +43,9 @@ def patchwork(seed, count=40):
 
 
 @pytest.mark.parametrize(("window", "per_group"), [(13, 1_000_000), (13, 20), (1, 500)])
-def test_removal_matches_brute_force(spark, window, per_group):
+def test_removal_matches_brute_force(spark, monkeypatch, window, per_group):
+    # The case with the smallest groups has enough of them to go through relays.
+    monkeypatch.setattr(parcels, "MAX_DIRECT_GROUPS", 20)
     texts = patchwork(window + per_group)
     expected = brute_force(texts, window)
     repeated_row = [row for row in expected if row[0] == list(texts)[-1]]
@@ -74,8 +76,7 @@ def test_groups_stay_small_when_one_window_has_a_third_of_the_suffixes(spark):
     rows, tree = document_texts(documents(spark, texts)).distinct(), Paths(13)
     plan = partition_suffixes(rows, tree, per_group=300)
     (batch,) = rows.toArrow().combine_chunks().to_batches()
-    parcels = pa.table(plan.deal(*tree.leaves(batch, 13)))
-    sizes = [unpack(parcels[row : row + 1], 3).shape[1] for row in range(len(parcels))]
+    sizes = np.bincount(plan.deal(tree.leaves(batch, 13))[0])
     assert sum(sizes) == 9000 and max(sizes) <= 700
 
 
