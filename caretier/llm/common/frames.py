@@ -10,7 +10,7 @@ from caretier.runtime import materialize, session_settings
 
 _CLEAN_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The id filter of ``texts_of`` has at most this many rows of 64 bits, however many ids it holds.
+# The bitmap of ``likely_texts`` has at most this many rows of 64 bits, however many ids it holds.
 _FILTER_ROWS = 1 << 19
 
 
@@ -20,18 +20,23 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*columns).where(F.col("doc_id").isNotNull())
 
 
-def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``doc_id`` is in ``wanted``.
+def likely_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``wanted``, and a few others.
 
-    A bitmap of hashed ids discards most other rows in the scan, so they are never shuffled.
+    A bitmap of hashed ids discards the rest in the scan, so a join that follows won't shuffle them.
     """
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _FILTER_ROWS))
     row = F.shiftright(bit, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     bitmap = wanted.groupBy(row.alias("bitmap_row")).agg(F.bit_or(mask).alias("bitmap"))
-    likely = texts.withColumn("bitmap_row", row).join(F.broadcast(bitmap), "bitmap_row")
-    likely = likely.where(F.col("bitmap").bitwiseAND(mask) != 0).select(*texts.columns)
-    return likely.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    marked = texts.withColumn("bitmap_row", row).join(F.broadcast(bitmap), "bitmap_row")
+    return marked.where(F.col("bitmap").bitwiseAND(mask) != 0).select(*texts.columns)
+
+
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows of ``texts`` whose ``doc_id`` is in ``wanted``."""
+    # Not a semi join, which Spark would move below the bitmap.
+    return likely_texts(texts, wanted).join(wanted.select("doc_id").distinct(), "doc_id")
 
 
 def group_count(spark: SparkSession, records: int, per_group: int) -> int:
