@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretier.llm.common.arrays import columns_of, offsets_of, ranges, row_numbers, runs
-from caretier.llm.common.frames import attach, document_texts, settle, split_groups, texts_of
+from caretier.llm.common.frames import attach, document_texts, likely_texts, settle, split_groups
 from caretier.llm.common.tasks import map_texts
 from caretier.llm.common.words import Words
 from caretier.llm.suffix_trees import REPEATS, candidate_repeats
@@ -39,13 +39,15 @@ def find_repeats(
 
     share = F.col("n_words") / _WORDS_PER_REQUEST
     requests = split_groups(candidates, ["source_id"], F.struct("doc_id", "start"), share)
+    # Without a shuffle of their own, the parts would stay in the task of their source.
+    requests = requests.repartition("source_id", "part")
     requests = requests.groupBy("source_id", "part").agg(_spans(*names))
-    sources = texts_of(texts, candidates.select(F.col("source_id").alias("doc_id")).distinct())
-    quoted = attach(requests, sources.toDF("source_id", "text"), "source_id")
+    sources = likely_texts(texts, candidates.select(F.col("source_id").alias("doc_id")))
+    quoted = requests.join(sources.toDF("source_id", "text"), "source_id")
     quoted = map_texts(quoted.select("text", "spans"), _quote, f"{REPEATS}, passage binary")
 
     claims = quoted.groupBy("doc_id").agg(_spans(*names, "passage"))
-    checked = texts_of(texts, candidates).join(claims, "doc_id")
+    checked = likely_texts(texts, candidates).join(claims, "doc_id")
     checked = settle(map_texts(checked, partial(_compare, window), f"{REPEATS}, stray binary"))
 
     # A window that differs from its source only shared its path. So did all its true copies.
