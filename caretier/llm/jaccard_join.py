@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from caretier.llm.common.arrays import columns_of
 from caretier.llm.common.components import connected_components, with_component
 from caretier.llm.common.frames import attach, document_texts, settle, split_groups, texts_of
+from caretier.llm.common.tiles import meet_in_tiles
 from caretier.llm.count_tree import CountTree
 from caretier.llm.shingles import rare_prefixes, shingle_sets, take_census
 from caretier.runtime import materialize
@@ -66,10 +67,7 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     components = connected_components(_join_tiles(alone, texts, settings).drop("jaccard"))
 
     crowded = with_component(cells.where(F.col("parts") > 1), components, "doc_id")
-    shares = crowded.groupBy("hub", "component_id").agg(F.sum(settings.tile_share).alias("share"))
-    large = shares.where(F.col("share") > 1).withColumn("side", F.col("component_id"))
-    sided = attach(crowded, large.drop("share"), ["hub", "component_id"], "left")
-    meetings = materialize(_parts_two_by_two(sided, settings))
+    meetings = materialize(_parts_two_by_two(crowded, settings))
     if not meetings.isEmpty():
         bridges = _join_tiles(meetings, texts, settings).drop("jaccard")
         components = connected_components(components.union(bridges))
@@ -84,9 +82,9 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
     A group of n different near copies has about n * n / 2 of them.
     """
     members, cells, texts = _fill_cells(docs, settings)
-    crowded = cells.where(F.col("parts") > 1).withColumn("side", F.lit(None).cast("long"))
+    crowded = cells.where(F.col("parts") > 1).withColumn("component_id", F.col("doc_id"))
     tiles = _parts_with_hub(cells.where(F.col("parts") == 1))
-    tiles = tiles.unionByName(_parts_two_by_two(crowded, settings))
+    tiles = tiles.unionByName(_parts_two_by_two(crowded, settings).drop("component_id"))
     return SimilarPairs(members, _join_tiles(tiles, texts, settings).distinct())
 
 
@@ -123,20 +121,10 @@ def _parts_with_hub(cells: DataFrame) -> DataFrame:
 
 
 def _parts_two_by_two(cells: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Tiles in which any two sets of a cell meet, unless they have the same non-null ``side``."""
-    # A struct is never null, so the sets without a side make up a group like any other.
-    sided = materialize(cells.drop("part", "parts").withColumn("side", F.struct("side")))
-    parted = split_groups(sided, ["hub", "side"], F.col("doc_id"), settings.tile_share)
-    sides = parted.select("hub", "side", "parts").distinct().toDF("hub", "other", "other_parts")
-    apart = F.col("side.side").isNull() | (F.col("side") != F.col("other"))
-    met = attach(parted, sides, "hub").where(apart)
-    met = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
-    own, other = (
-        F.xxhash64("hub", F.col(f"{side}.side").isNull(), side, part)
-        for side, part in (("side", "part"), ("other", "other_part"))
-    )
-    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
-    return met.select(tile.alias("tile"), "doc_id", *{"component_id"}.intersection(cells.columns))
+    """Tiles in which any two sets of a cell meet, unless they are in one class."""
+    sets = cells.drop("part", "parts")
+    met = meet_in_tiles(sets, ["hub"], "doc_id", "component_id", settings.tile_share)
+    return met.select(F.xxhash64("low", "high").alias("tile"), "doc_id", "component_id")
 
 
 def _join_tiles(tiles: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
