@@ -131,15 +131,17 @@ def train_language_model(
     nodes = materialize(nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")))
 
     share = max_nodes // max(1, nodes.select("lang").distinct().count())
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("n"))
-    sizes = nodes.groupBy("lang", "n").count()
+    # Counts are ranked in steps of a tenth, so a language has at most a few hundred levels.
+    nodes = nodes.withColumn("level", F.floor(F.log(1.1, "n")))
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("level"))
+    sizes = nodes.groupBy("lang", "level").count()
     sizes = sizes.withColumn("kept", F.sum("count").over(commonest_first))
-    floors = sizes.where(F.col("kept") <= share).groupBy("lang").agg(F.min("n").alias("floor"))
-    kept = nodes.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor"))
+    floors = sizes.where(F.col("kept") <= share).groupBy("lang").agg(F.min("level").alias("floor"))
+    kept = nodes.join(F.broadcast(floors), "lang").where(F.col("level") >= F.col("floor"))
     return LanguageModel(
         {
             lang: ContextTree(*columns_of(rows, "node", "n"), order)
-            for lang, rows in _by_language(kept.drop("floor").toArrow())
+            for lang, rows in _by_language(kept.select("lang", "node", "n").toArrow())
         },
         order,
     )
