@@ -144,10 +144,7 @@ def candidate_repeats(texts: DataFrame, window: int, per_group: int) -> DataFram
     groups, route = partitioning.size, Route.to(partitioning.size)
 
     def link_leaves(parcels: pa.Table) -> pa.Table:
-        leaves = unpack(parcels, 3)
-        told = find(plan.value.earliest_leaves[0], leaves[0])
-        leaves = np.hstack([leaves, plan.value.earliest_leaves[:, np.unique(told[told >= 0])]])
-        links = _deep_node_links(tree, leaves)
+        links = _deep_node_links(tree, unpack(parcels, 3), plan.value.earliest_leaves)
         links = links[:, np.argsort(links[0])]
         return pa.table(route.send(spread(links[0], groups), *links))
 
@@ -193,17 +190,20 @@ def _earliest_leaves(texts: DataFrame, tree: Paths, nodes: np.ndarray) -> np.nda
     return np.array(columns_of(earliest.select("path", "leaf.*").toArrow().sort_by("path"), *names))
 
 
-def _deep_node_links(tree: Paths, leaves: np.ndarray) -> np.ndarray:
+def _deep_node_links(tree: Paths, leaves: np.ndarray, of_split_nodes: np.ndarray) -> np.ndarray:
     """Build the subtrees over ``leaves`` and link those under a deep node to its earliest one.
 
     The subtrees are their leaves in path order with the depth at which neighbors branch: an
     internal node of depth d is a maximal stretch whose branches are all at least d deep.
+    ``of_split_nodes`` holds the earliest leaves of the nodes that go on in other groups.
     """
+    told = find(of_split_nodes[0], leaves[0])
+    leaves = np.hstack([leaves, of_split_nodes[:, np.unique(told[told >= 0])]])
     order = np.argsort(leaves[0])
     opens = np.flatnonzero(tree.shared_depths(leaves[0, order]) < tree.depth)
     sizes = np.diff(opens, append=len(order))
     opens, sizes = opens[sizes > 1], sizes[sizes > 1]
-    doc_ids, starts = leaves[1:, order[ranges(opens, sizes)]]
+    paths, doc_ids, starts = leaves[:, order[ranges(opens, sizes)]]
 
     def per_node(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(extreme.reduceat(values, offsets_of(sizes)[:-1]), sizes)
@@ -211,7 +211,7 @@ def _deep_node_links(tree: Paths, leaves: np.ndarray) -> np.ndarray:
     source_ids = per_node(np.minimum, doc_ids)
     in_source = doc_ids == source_ids
     source_starts = per_node(np.minimum, np.where(in_source, starts, np.iinfo(np.int64).max))
-    shared = per_node(np.maximum, doc_ids) > source_ids
+    shared = (per_node(np.maximum, doc_ids) > source_ids) | (find(of_split_nodes[0], paths) >= 0)
     linked = shared & ~(in_source & (starts == source_starts))
     return np.stack([doc_ids, starts, source_ids, source_starts])[:, linked]
 

@@ -53,12 +53,13 @@ def test_removal_matches_brute_force(spark, monkeypatch, window, per_group):
     assert tuples(cut) == sorted(expected + repeated_row)
 
 
-def test_windows_that_only_share_a_path_are_told_apart(spark):
+@pytest.mark.parametrize("per_group", [1000, 1])
+def test_windows_that_only_share_a_path_are_told_apart(spark, per_group):
     # At this depth an edge has one bit, so half of the different endings take the same path.
     opening = " ".join(prose(random.Random(1), 39))
     texts = {number: f"{opening} end{number % 12}" for number in range(30)}
     texts[-1] = f"{opening} end0 {opening} end1 {opening} end2 {opening} end3"
-    cut = remove_repeats(documents(spark, texts), window=40).distinct()
+    cut = remove_repeats(documents(spark, texts), 40, per_group).distinct()
     assert tuples(cut) == brute_force(texts, 40)
 
 
