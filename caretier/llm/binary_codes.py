@@ -40,14 +40,20 @@ class Codebook:
 
 
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Finite, non-zero lists as rows of length 1, padded with zeros or cut to ``width``."""
+    """Finite, non-zero lists, padded with zeros or cut to ``width`` and scaled to length 1.
+
+    By default the rows are wide enough for all but the longest hundredth of the lists.
+    """
     lengths = pc.list_value_length(embeddings).to_numpy()
     values, starts = pc.list_flatten(embeddings).to_numpy(), offsets_of(lengths)[:-1]
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), starts))
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)))
-    matrix[row_numbers(lengths), ranges(0, lengths)] = np.ldexp(values, -exponents.repeat(lengths))
-    return _normalized(matrix)[:, :width]
+    rows, columns = row_numbers(lengths), ranges(0, lengths)
+    values = np.ldexp(values, -exponents[rows])
+    matrix = np.zeros((len(lengths), width or np.quantile(lengths, 0.99, method="lower")))
+    inside = columns < matrix.shape[1]
+    matrix[rows[inside], columns[inside]] = values[inside]
+    return _normalized(matrix)
 
 
 def learn_codebook(
@@ -55,14 +61,16 @@ def learn_codebook(
 ) -> Codebook:
     """The fewest tables that retrieve the share ``recall`` of pairs at just ``min_cosine``."""
     random = np.random.default_rng(seed)
+    sample = sample[sample.any(axis=1)]
     center = sample.mean(axis=0)
     center /= max(1, np.linalg.norm(center) / _MAX_CENTER_NORM)
     centered = sample - center
     components = np.linalg.eigh(centered.T @ centered).eigenvectors[:, -_ROTATION_BITS:]
     anchors, neighbors = _trial_pairs(sample, min_cosine, random)
-    planes = []
-    for _ in range(_MAX_ROTATIONS):
-        planes.append(components @ learn_rotation(centered @ components, random))
+    planes, projected = [], centered @ components
+    while len(planes) < _MAX_ROTATIONS:
+        as_many_again = range(len(planes) or 1)
+        planes += [components @ learn_rotation(projected, random) for _ in as_many_again]
         book = Codebook(center, np.hstack(planes), substring_bits)
         differences = book.encode(anchors) ^ book.encode(neighbors)
         found = np.logical_or.accumulate(differences == 0, axis=1).mean(axis=0)
