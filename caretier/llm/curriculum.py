@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretier.llm.common.frames import attach
 from caretier.llm.common.tasks import text_function
 from caretier.llm.common.words import count_words
-from caretier.operators.frames import small_table
+from caretier.operators.frames import broadcast_if_small, small_table
 from caretier.runtime import materialize
 
 Source = str | None
@@ -117,6 +117,23 @@ def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")
 
 
+def with_reading_number(mix: DataFrame, max_broadcast_splits: int = 2_000_000) -> DataFrame:
+    """Add ``reading``, a row's place from 0 in an arranged mix that was written and opened again.
+
+    Spark opens files in an order of its own, so the place is restored from their names.
+    """
+    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    row = F.monotonically_increasing_id().alias("row")
+    splits = mix.select(split.alias("split"), row).groupBy("split")
+    splits = splits.agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    shift = F.sum("rows").over(Window.orderBy("split")) - F.col("rows") - F.col("first")
+    shifts = splits.select(F.xxhash64("split").alias("split"), shift.alias("shift"))
+    placed = mix.drop("reading").select(F.struct("*"), F.xxhash64(split), row)
+    placed = placed.toDF("document", "split", "row")
+    placed = placed.join(broadcast_if_small(shifts, max_broadcast_splits), "split")
+    return placed.select("document.*", (F.col("row") + F.col("shift")).alias("reading"))
+
+
 def _weight_table(schedules: Schedules, names: list[Source]) -> np.ndarray:
     moments, *others = {len(schedule) for schedule in schedules.values()} or {2}
     if others or moments < 2:

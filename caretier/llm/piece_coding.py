@@ -5,6 +5,7 @@ are done here, and in every Arrow batch some whole texts are held against the li
 """
 
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -166,9 +167,14 @@ class PieceCodec:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, round_trip: bool = False, check_every: int = 100
+    docs: DataFrame,
+    model_path: str,
+    *,
+    keys: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+    check_every: int = 100,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
+    """Per row: its ``keys``, ``n_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
 
     The ids are those of the whole text between the begin and the end id; a null text is empty and
     has only these two. With ``round_trip`` there is also ``decoded``, the text that the ids give
@@ -185,14 +191,15 @@ def encode_pieces(
         for row in range(0, len(texts), check_every):
             codec.value.check(texts[row], ids[row : row + 1])
         n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
-        columns = {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids}
+        columns = {key: batch[key] for key in keys} | {"n_tokens": n_tokens, "ids": ids}
         if round_trip:
             columns["decoded"] = pa.array(codec.value.decode(ids), pa.string())
         return pa.record_batch(columns)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if round_trip else "")
-    return map_texts(docs.select(F.col("doc_id").cast("long"), text), encode, schema)
+    schema = f"{docs.select(*keys).schema.toDDL()}, n_tokens long, ids binary"
+    schema += ", decoded string" if round_trip else ""
+    return map_texts(docs.select(*keys, text), encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from caretier.llm.curriculum import arrange, capped_shares, plan_curriculum
+from caretier.llm.curriculum import arrange, capped_shares, plan_curriculum, with_reading_number
 from caretier.llm.jobs import rotating_schedules
 from caretier.operators.frames import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashes, words_of
@@ -53,7 +53,7 @@ def test_positions_invert_the_integrated_schedules(spark):
     np.testing.assert_allclose([position for _, position in tuples(found)], expected)
 
 
-def test_rows_are_repeated_and_sorted_across_partitions(spark, many_partitions):
+def test_rows_are_repeated_and_sorted_across_partitions(spark, tmp_path, many_partitions):
     sources = ["late"] * 20 + ["early"] * 60 + ["unscheduled"] * 40
     rows = [(n, source, "one two") for n, source in enumerate(sources)]
     docs = frame_of(spark, [*rows, rows[0], (999, "late", None)])
@@ -63,6 +63,12 @@ def test_rows_are_repeated_and_sorted_across_partitions(spark, many_partitions):
     assert sorted(row.doc_id for row in order[:60]) == list(range(20, 80))
     assert sorted(row.doc_id for row in order[60:]) == sorted(3 * list(range(20)))
 
+    mixed.write.parquet(f"{tmp_path}/mix")
+    numbered = with_reading_number(spark.read.parquet(f"{tmp_path}/mix"))
+    assert tuples(numbered, "reading", "doc_id") == list(enumerate(row.doc_id for row in order))
+    unwritten = with_reading_number(docs)
+    assert tuples(unwritten, "reading") == [(place,) for place in range(docs.count())]
+
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "a", " ")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
