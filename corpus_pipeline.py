@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretier.llm.common.units import vocabulary_path
-from caretier.llm.curriculum import arrange, plan_curriculum
+from caretier.llm.curriculum import arrange, plan_curriculum, with_reading_number
 from caretier.llm.exact_dedup import find_copies
 from caretier.llm.jaccard_join import similarity_classes
 from caretier.llm.jobs import PIECE_MODEL, rotating_schedules
@@ -40,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its sentence-piece ids, and a digest of the text that they decode to."""
-    encoded = encode_pieces(docs, vocabulary_path(PIECE_MODEL), round_trip=True)
+    """Give every row its place in training, its piece ids, and a digest of what they decode to.
+
+    A null text is encoded as an empty one.
+    """
+    readings, model = with_reading_number(docs), vocabulary_path(PIECE_MODEL)
+    encoded = encode_pieces(readings, model, keys=["doc_id", "reading"], round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -55,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, writing each to its folder and reading it back."""
+    """Apply all stages to ``documents``, writing each to a new folder and reading it back."""
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
