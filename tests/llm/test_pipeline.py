@@ -37,6 +37,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert mixed[:10] == sorted(clean[:5] * 2) and len(set(mixed[10:])) == len(mixed[10:]) == 4
     digests = [(doc_id, hashlib.sha256(texts[doc_id].encode()).hexdigest()) for doc_id in mixed]
     assert tuples(tokens, "doc_id", "decoded_sha256") == digests
+    assert tuples(tokens, "reading") == [(place,) for place in range(len(mixed))]
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
