@@ -30,8 +30,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     links = materialize(links.toDF("node", "root").where(F.col("node") != F.col("root")))
     tasks = max(1, math.ceil(links.count() / links_per_task))
     contract = partial(_contract, limit=links_per_task)
-    # The first deal is by both ends, which thins out a node that has very many links.
-    dealt = links.repartition(tasks, "node", "root")
+    # Links are first contracted where they were found, which also thins out a node with very many.
+    dealt = links.coalesce(tasks)
     while True:
         # Sorted, so that a task that is run again contracts the same links together.
         stars = map_partitions(dealt.sortWithinPartitions("node", "root"), contract, _LINKS)

@@ -67,9 +67,10 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     components = connected_components(_join_tiles(alone, texts, settings).drop("jaccard"))
 
     crowded = with_component(cells.where(F.col("parts") > 1), components, "doc_id")
-    meetings = materialize(_parts_two_by_two(crowded, settings))
-    if not meetings.isEmpty():
-        bridges = _join_tiles(meetings, texts, settings).drop("jaccard")
+    crowded = materialize(crowded)
+    apart = (F.min("component_id") < F.max("component_id")).alias("apart")
+    if not crowded.groupBy("hub").agg(apart).where("apart").isEmpty():
+        bridges = _join_tiles(_parts_two_by_two(crowded, settings), texts, settings).drop("jaccard")
         components = connected_components(components.union(bridges))
     return with_component(members, components, "set_id").select(
         "doc_id", "n_shingles", "component_id"
@@ -116,8 +117,10 @@ def _fill_cells(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame,
 
 
 def _parts_with_hub(cells: DataFrame) -> DataFrame:
-    tile = F.xxhash64("hub", "part").alias("tile")
-    return cells.select(tile, F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    parts = F.when(F.col("doc_id") == F.col("hub"), every_part).otherwise(F.array("part"))
+    placed = cells.withColumn("part", F.explode(parts))
+    return placed.select(F.xxhash64("hub", "part").alias("tile"), "doc_id")
 
 
 def _parts_two_by_two(cells: DataFrame, settings: JaccardSettings) -> DataFrame:
