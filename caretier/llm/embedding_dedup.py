@@ -2,25 +2,34 @@
 
 Each hash table (``binary_codes``) is a grouping by one substring of the codes. A task takes one
 bucket, or two parts of a large one, and returns link counts and a spanning forest, never pairs.
+The vectors of a tight crowd are known to link without being compared, so even a crowd of a third
+of all rows takes time in proportion to its size.
 """
 
 import math
 from collections.abc import Iterator
+from operator import add, mul, truediv
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretier.llm.binary_codes import Codebook, learn_codebook, unit_vectors
 from caretier.llm.common.arrays import as_lists, columns_of
 from caretier.llm.common.components import connected_components, lowest_reachable, with_component
-from caretier.llm.common.frames import settle, split_groups
+from caretier.llm.common.frames import attach, settle
 from caretier.llm.common.tasks import ship_library
+from caretier.llm.common.tiles import meet_in_tiles
 from caretier.operators.frames import small_table
 from caretier.runtime import materialize
 
 _FINDINGS = "point long, linked long, root long"
+_BUCKET = ["label", "width", "table", "substring"]
+_TILE = [*_BUCKET, "low", "high"]
+
+# Keeps rounding errors from admitting a vector to a clique.
+_CLIQUE_MARGIN = 1e-9
 
 
 def find_near_vectors(
@@ -89,16 +98,61 @@ def _search_tables(
         codes = book.value.encode(unit_vectors(embeddings, len(book.value.center)))
         return as_lists(codes.ravel(), np.full(len(codes), codes.shape[1]))
 
-    coded = materialize(points.withColumn("code", code_of("embedding")))
-    entries = coded.select(
-        "*", F.size("embedding").alias("width"), F.posexplode("code").alias("table", "substring")
-    )
-    bucket = ["label", "width", "table", "substring"]
-    parted = split_groups(entries, bucket, F.col("point"), F.lit(1 / per_part))
-    met = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    tiles = met.drop("parts", "other").groupBy(*bucket, "low", "high")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, radius, min_cosine), _FINDINGS)
+    def search(tiles: DataFrame) -> DataFrame:
+        grouped = tiles.repartition(*_TILE).groupBy(*_TILE)
+        return grouped.applyInArrow(lambda tile: _search_tile(tile, radius, min_cosine), _FINDINGS)
+
+    one_tile = dict.fromkeys(["part", "low", "high"], F.lit(0))
+    coded = points.withColumns({"code": code_of("embedding"), "width": F.size("embedding")})
+    coded = materialize(coded)
+    sizes = _entries(coded).groupBy(*_BUCKET).agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > per_part))
+    if crowds.isEmpty():
+        return search(_entries(coded).withColumns({"root": F.col("point"), **one_tile}))
+
+    home = F.max(F.struct("crowd", *_BUCKET)).alias("home")
+    homes = _entries(coded).join(crowds, _BUCKET).groupBy("point")
+    homes = homes.agg(home, F.collect_list("table").alias("crowded_tables"))
+    coded = materialize(coded.join(homes, "point", "left"))
+    cliques = materialize(_cliques(coded.where(F.col("home").isNotNull()), min_cosine))
+    coded = coded.drop("home").join(cliques.drop("linked"), "point", "left")
+    entries = _entries(materialize(coded.withColumn("root", F.coalesce("root", "point"))))
+    in_crowd = F.array_contains("crowded_tables", F.col("table")).eqNullSafe(True)
+    whole, crowded = (entries.where(rows).drop("crowded_tables") for rows in (~in_crowd, in_crowd))
+    parted = meet_in_tiles(crowded, _BUCKET, "point", "root", F.lit(1 / per_part))
+    return search(whole.withColumns(one_tile).unionByName(parted)).unionByName(cliques)
+
+
+def _entries(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("code").alias("table", "substring"))
+
+
+def _cliques(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Findings for the points near the center of their ``home``, the fullest of their buckets.
+
+    Near is within half the greatest angle, so by the triangle inequality any two of them link.
+    """
+
+    def dot(left: Column | str, right: Column | str) -> Column:
+        return F.aggregate(F.zip_with(left, right, mul), F.lit(0.0), add)
+
+    # Dividing by the largest component first keeps the squares in the length from overflowing.
+    peak = F.array_max(F.transform("embedding", F.abs))
+    for scale in (peak, F.sqrt(dot("embedding", "embedding"))):
+        scales = F.array_repeat(scale, F.size("embedding"))
+        members = members.withColumn("embedding", F.zip_with("embedding", scales, truediv))
+
+    sums = members.select("home", F.posexplode("embedding")).groupBy("home", "pos")
+    sums = sums.agg(F.struct("pos", F.sum("col").alias("total")).alias("axis"))
+    center = F.sort_array(F.collect_list("axis"))["total"]
+    centers = sums.groupBy("home").agg(center.alias("center"))
+    cosine = F.try_divide(dot("embedding", "center"), F.sqrt(dot("center", "center")))
+    inside = attach(members, centers, "home")
+    inside = inside.where(cosine >= math.sqrt((1 + min_cosine) / 2) + _CLIQUE_MARGIN)
+    inside = materialize(inside.select("home", "point", "copies"))
+    totals = inside.groupBy("home").agg(F.sum("copies").alias("all"), F.min("point").alias("root"))
+    linked = (F.col("all") - F.col("copies")).alias("linked")
+    return attach(inside, totals, "home").select("point", linked, "root")
 
 
 def _search_tile(tile: pa.Table, radius: int, min_cosine: float) -> pa.Table:
@@ -116,9 +170,9 @@ def _search_tile(tile: pa.Table, radius: int, min_cosine: float) -> pa.Table:
 
 
 def _retrieve(tile: pa.Table, radius: int) -> tuple[np.ndarray, ...]:
-    """The pairs within the Hamming radius that meet here and in no earlier table or other tile."""
-    parts, low, high, table = columns_of(tile, "part", "low", "high", "table")
-    wanted = np.triu((parts[:, None] != parts) | (low[0] == high[0]), 1)
+    """The pairs within the Hamming radius that no clique, earlier table or other tile has."""
+    parts, cliques, low, high, table = columns_of(tile, "part", "root", "low", "high", "table")
+    wanted = np.triu(cliques[:, None] != cliques) & ((parts[:, None] != parts) | (low == high))
     distances = np.zeros(wanted.shape, np.uint16)
     for number, differing in enumerate(_substring_distances(tile["code"])):
         distances += differing

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from caretier.llm import embedding_dedup
 from caretier.llm.binary_codes import learn_codebook, learn_rotation
 from caretier.llm.embedding_dedup import find_near_vectors
 from caretier.operators.frames import small_table
@@ -66,11 +67,32 @@ def test_counts_and_classes_of_a_hot_cluster_with_copies_and_a_chain(spark):
     ]
 
 
+def test_a_loose_crowd_is_compared_but_a_tight_one_takes_linear_work(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    tight = turned(np.eye(32)[[0] * 1500], np.full(1500, 0.9995), random)
+    loose = turned(np.eye(32)[[1] * 150], random.uniform(0.95, 0.995, 150), random)
+    vectors, placed = np.vstack([tight, loose]), []
+    meet_in_tiles = embedding_dedup.meet_in_tiles
+
+    def counting(*arguments):
+        tiles = meet_in_tiles(*arguments)
+        placed.append(tiles.where("point < 1500").groupBy("table").count().collect())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "meet_in_tiles", counting)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found = find_near_vectors(frame_of(spark, rows), vectors_per_part=40)
+    links = np.array([count for _, count in tuples(found, "vec_id", "n_links")])
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert (links[:1500] == 1499).all() and all(size <= 3000 for _, size in placed[0])
+    assert (links <= expected).all() and links[1500:].sum() >= 0.98 * expected[1500:].sum()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
-    rows += [(23, [-1.0, -1.0], 1), (24, [1.0], 1)]
+    rows += [(23, [-1.0, -1.0], 1), (24, [1.0], 1), (25, [1.0] * 100_000, 1)]
     alike = [(30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1.1e-300], 1)]
     found = tuples(find_near_vectors(frame_of(spark, [*rows, *alike, alike[0], (None, [1.0], 1)])))
     assert found[:-3] == [(number, 0, number, True) for number, _, _ in rows]
