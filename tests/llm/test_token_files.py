@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from caretier.llm import token_files
 from caretier.llm.common.units import vocabulary_path
 from caretier.llm.jobs import BYTE_TOKENIZER
 from caretier.llm.token_files import (
@@ -81,3 +83,19 @@ def test_only_the_latest_run_in_a_folder_is_read(spark, tmp_path):
         write_token_files(documents(spark, texts), str(tmp_path), path, end_id=0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
     assert len(TokenSequences(str(tmp_path))) == 0 < len(list(tmp_path.glob("*.arrows")))
+
+
+def test_a_shard_whose_task_was_lost_is_never_read(spark, tmp_path, monkeypatch):
+    pack_sequences = token_files._pack_sequences
+
+    def fail_after_writing(*arguments):
+        yield from pack_sequences(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(token_files, "_pack_sequences", fail_after_writing)
+    docs, path = documents(spark, {1: "one two", 2: "three"}), vocabulary_path(BYTE_TOKENIZER)
+    manifest = write_token_files(docs, str(tmp_path), path, end_id=0)
+    assert len(list(tmp_path.glob("*.arrows"))) == 2 * len(manifest["shards"])
+    written = read_token_files(spark, str(tmp_path))
+    assert tuples(written.drop("ids")) == [(1, 0, 3), (2, 3, 2), (2, 5, 2)]
