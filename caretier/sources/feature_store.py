@@ -19,6 +19,9 @@ IDENTIFIER = "person_id"
 EVENT_TIME = "event_time"
 BUCKET = "member_bucket"
 
+FEWEST_BUCKETS = 4
+MEMBERS_PER_BUCKET = 500_000
+
 
 class IngestCounts(NamedTuple):
     """The rows of a batch that were accepted, and those refused for lacking an identifier."""
@@ -55,11 +58,11 @@ class FeatureGroup:
     def recreate(cls, folder: str, like: DataFrame, buckets: int | None = None) -> "FeatureGroup":
         """Start an empty group for rows ``like`` these, in place of any earlier or partial one.
 
-        By default it has as many buckets as the session has shuffle partitions.
+        By default it has enough buckets for as many members as ``like`` has rows.
         """
         spark = like.sparkSession
         features = {**dict(like.dtypes), IDENTIFIER: "string", EVENT_TIME: "double"}
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or max(FEWEST_BUCKETS, like.count() // MEMBERS_PER_BUCKET)
         group = cls(spark, folder, features, buckets)
         files.write_document(spark, group._pointer, {})
         nothing = small_table(spark, [], ddl(features))
