@@ -36,11 +36,15 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def slices_by_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive rows whose ``sizes`` add up to ``SLICE_BYTES`` and at most one row's more."""
+    for start, length in zip(*runs(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)):
+        yield slice(start, start + length)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows that hold ``SLICE_BYTES`` of text and at most one text more."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    for start, length in zip(*runs(ends // SLICE_BYTES)):
-        yield slice(start, start + length)
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy())
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

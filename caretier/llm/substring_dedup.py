@@ -4,6 +4,7 @@
 result never rests on a hash.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caretier.llm.common.arrays import columns_of, offsets_of, ranges, row_numbers, runs
 from caretier.llm.common.frames import attach, document_texts, likely_texts, settle, split_groups
-from caretier.llm.common.tasks import map_texts
+from caretier.llm.common.tasks import map_partitions, map_texts, slices_by_size, text_slices
 from caretier.llm.common.words import Words
 from caretier.llm.suffix_trees import REPEATS, candidate_repeats
 
@@ -43,12 +44,13 @@ def find_repeats(
     requests = requests.repartition("source_id", "part")
     requests = requests.groupBy("source_id", "part").agg(_spans(*names))
     sources = likely_texts(texts, candidates.select(F.col("source_id").alias("doc_id")))
-    quoted = requests.join(sources.toDF("source_id", "text"), "source_id")
-    quoted = map_texts(quoted.select("text", "spans"), _quote, f"{REPEATS}, passage binary")
+    quoted = requests.join(sources.toDF("source_id", "text"), "source_id").select("text", "spans")
+    quoted = map_partitions(quoted, quote_sources, f"{REPEATS}, passage binary")
 
     claims = quoted.groupBy("doc_id").agg(_spans(*names, "passage"))
     checked = likely_texts(texts, candidates).join(claims, "doc_id")
-    checked = settle(map_texts(checked, partial(_compare, window), f"{REPEATS}, stray binary"))
+    check = partial(check_quotes, window)
+    checked = settle(map_partitions(checked, check, f"{REPEATS}, stray binary"))
 
     # A window that differs from its source only shared its path. So did all its true copies.
     strays = checked.where(F.col("stray").isNotNull()).drop("source_id", "source_start")
@@ -76,6 +78,32 @@ def remove_repeats(
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
+def quote_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each of the ``spans`` of a source's ``text`` as a row, with the ``passage`` that it covers.
+
+    A short source may be quoted hundreds of times, so the output is sliced by its own size.
+    """
+    for batch in text_slices(batches):
+        words, spans, firsts = _locate(batch, "source_start")
+        lengths, bytes_before = spans["n_words"].to_numpy(), offsets_of(words.lengths + 1)
+        for rows in slices_by_size(bytes_before[firsts + lengths] - bytes_before[firsts]):
+            passages = words.join(ranges(firsts[rows], lengths[rows]), lengths[rows])
+            yield spans[rows].append_column("passage", passages)
+
+
+def check_quotes(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold each ``text`` against the quoted passages in its ``spans``.
+
+    Overlapping passages may add up to ``window`` times their text, so they count toward a slice.
+    """
+    for batch in batches:
+        passages = pc.struct_field(pc.list_flatten(batch["spans"]), "passage")
+        owners = row_numbers(pc.list_value_length(batch["spans"]).to_numpy())
+        quoted = np.bincount(owners, pc.binary_length(passages).to_numpy(), len(batch))
+        for rows in slices_by_size(quoted + pc.binary_length(batch["text"]).to_numpy()):
+            yield _compare(window, batch[rows])
+
+
 def _spans(*fields: str) -> Column:
     return F.collect_list(F.struct(*fields)).alias("spans")
 
@@ -91,12 +119,6 @@ def _locate(batch: pa.RecordBatch, start: str) -> tuple[Words, pa.RecordBatch, n
     return words, spans.filter(inside), (words.first[rows] + starts)[inside]
 
 
-def _quote(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words, spans, firsts = _locate(batch, "source_start")
-    lengths = spans["n_words"].to_numpy()
-    return spans.append_column("passage", words.join(ranges(firsts, lengths), lengths))
-
-
 def _compare(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The stretches that equal their quoted source, and each other window with its words."""
     words, spans, firsts = _locate(batch, "start")

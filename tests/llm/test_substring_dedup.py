@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caretier.llm.common import parcels
+from caretier.llm.common import parcels, tasks
 from caretier.llm.common.frames import document_texts
-from caretier.llm.substring_dedup import find_repeats, remove_repeats
+from caretier.llm.substring_dedup import check_quotes, find_repeats, quote_sources, remove_repeats
 from caretier.llm.suffix_trees import Paths, partition_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import tuples
@@ -81,6 +81,25 @@ def test_groups_stay_small_when_one_window_has_a_third_of_the_suffixes(spark):
     assert sum(sizes) == 9000 and max(sizes) <= 700
 
 
+def test_slices_are_bounded_by_the_quotes_however_short_their_source_is(monkeypatch):
+    monkeypatch.setattr(tasks, "SLICE_BYTES", 2000)
+    text = b"word " * 20
+    spans = [
+        {"doc_id": doc_id, "start": start, "n_words": 13, "source_id": 0, "source_start": start}
+        for doc_id in range(1, 101)
+        for start in range(8)
+    ]
+    quoted = list(quote_sources([pa.record_batch({"text": [text], "spans": [spans]})]))
+    rows = pa.concat_batches(quoted).to_pylist()
+    assert rows == [{**span, "passage": text[:64]} for span in spans]
+    assert 64 * max(map(len, quoted)) <= 2000 + 64
+
+    claims = [{"text": text, "spans": rows[at : at + 8]} for at in range(0, len(rows), 8)]
+    checked = list(check_quotes(13, [pa.RecordBatch.from_pylist(claims)]))
+    assert pa.concat_batches(checked).to_pylist() == [{**span, "stray": None} for span in spans]
+    assert 64 * max(map(len, checked)) <= 2000 + 8 * 64
+
+
 def test_neighbors_branch_where_their_words_differ():
     batch = pa.record_batch({"doc_id": [1] * 4, "text": ["a b c", "a b c", "a b x", "y b x"]})
     paths, _, starts = Paths(3).leaves(batch, 3)
