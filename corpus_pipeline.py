@@ -7,6 +7,7 @@ All but the last return the columns that they were given. Each accepts an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretier.llm.common.stages import claim_folder, stage_folder
 from caretier.llm.common.units import vocabulary_path
 from caretier.llm.curriculum import arrange, plan_curriculum, with_reading_number
 from caretier.llm.exact_dedup import find_copies
@@ -15,6 +16,7 @@ from caretier.llm.jobs import PIECE_MODEL, rotating_schedules
 from caretier.llm.language_id import keep_identified, train_language_model
 from caretier.llm.piece_coding import encode_pieces
 from caretier.runtime import output_folder
+from caretier.sources import files
 from caretier.sources.tables import read_table
 
 
@@ -59,11 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, writing each to a new folder and reading it back."""
+    """Apply all stages to ``documents``, writing each to a new folder and reading it back.
+
+    Given the ``out_dir`` of an earlier run over the same documents, it skips the finished stages.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    if out_dir:
+        claim_folder(spark, folder, sf_dir, [name for name, _ in STAGES])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = stage_folder(spark, folder, name)
+        if not files.is_complete(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

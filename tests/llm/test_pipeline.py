@@ -3,7 +3,10 @@
 import hashlib
 import random
 
+import pytest
+
 import corpus_pipeline
+from caretier.errors import ChecksFailed
 from caretier.operators.frames import small_table
 from tests.llm.corpus import prose, with_clashes
 from tests.support import tuples
@@ -40,6 +43,34 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert tuples(tokens, "reading") == [(place,) for place in range(len(mixed))]
 
 
+def test_a_stopped_run_goes_on_unless_the_documents_changed(spark, tmp_path, monkeypatch):
+    table, out, started = f"{tmp_path}/documents.parquet", tmp_path / "out", []
+
+    def drop_lowest(spark, docs, sf_dir):
+        started.append(min(tuples(docs))[0])
+        if len(started) == 2:
+            (out / "second").mkdir()
+            # Made up for the test: what a stopped write might leave.
+            (out / "second/part-0.parquet").write_bytes(b"half a file")
+            raise InterruptedError
+        return docs.where(docs.doc_id > started[-1])
+
+    def run():
+        return tuples(corpus_pipeline.run(spark, str(tmp_path), str(out)))
+
+    stages = [("first", drop_lowest), ("second", drop_lowest)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    spark.range(4).toDF("doc_id").write.parquet(table)
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == run() == [(2,), (3,)]
+    assert started == [0, 1, 1] and (out / "second/part-0.parquet").exists()
+
+    spark.range(4, 5).toDF("doc_id").write.parquet(table, mode="append")
+    with pytest.raises(ChecksFailed, match="other documents"):
+        run()
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     stages, tokens = run_on(spark, tmp_path, [])
     assert stages == [[]] * 4 and tokens.isEmpty()
