@@ -1,7 +1,8 @@
 """The streaming monitors.
 
 Each job processes what has arrived since it last ran in ``out_dir``, and returns the reports of
-all hours so far. With an interval in ``every`` it keeps running instead.
+all hours so far. With an interval in ``every`` it keeps running instead. Those that need true tiers
+read ``ground_truth``, or else the JSON lines in ``label_dir``, as ``replay_payloads`` writes them.
 """
 
 import logging
@@ -90,14 +91,19 @@ def feature_drift_monitor(
 
 
 def ground_truth_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    label_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table of predicted events with their latest true label, as both arrive.
 
     Nothing is rewritten: a correction adds a row and one that cancels the old row on reading.
     """
     folder = f"{output_folder(spark, out_dir)}/merged_labels"
-    changes = ModelWatch(spark, data_dir, folder, pace.files_per_batch).labeled()
+    watch = ModelWatch(spark, data_dir, folder, pace.files_per_batch, label_dir=label_dir)
+    changes = watch.labeled()
     table = BatchLog(spark, f"{folder}/changes", changes.schema)
     start_stream(changes, folder, table.append, pace.every).awaitTermination()
     net = table.read().groupBy(*MERGED_COLUMNS).agg(*named(weight="sum(weight)"))
@@ -105,10 +111,15 @@ def ground_truth_merge(
 
 
 def model_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    label_dir: str | None = None,
 ) -> DataFrame:
     """Report the quality of live predictions for every endpoint and hour, as labels arrive."""
-    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch)
+    folder = output_folder(spark, out_dir)
+    watch = ModelWatch(spark, data_dir, folder, pace.files_per_batch, label_dir=label_dir)
     return watch.model_quality().run(pace.every).drop("confusion_matrix")
 
 
@@ -118,9 +129,11 @@ def bias_monitor(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     layout: RequestLayout = DEFAULT_LAYOUT,
+    label_dir: str | None = None,
 ) -> DataFrame:
     """Compare hourly selection rates and recall of each tier between male and other members."""
-    watch = ModelWatch(spark, data_dir, output_folder(spark, out_dir), pace.files_per_batch, layout)
+    folder = output_folder(spark, out_dir)
+    watch = ModelWatch(spark, data_dir, folder, pace.files_per_batch, layout, label_dir)
     return watch.bias().run(pace.every)
 
 

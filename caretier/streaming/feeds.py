@@ -9,6 +9,8 @@ from caretier.operators.frames import stack
 from caretier.schemas import CAPTURE_COLUMNS, GROUND_TRUTH_COLUMNS, SCORING_JOB_COLUMNS
 from caretier.sources.tables import stream_table
 
+LABEL_LINE = "eventId string, groundTruthData struct<data: string>"
+
 
 def capture_stream(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -24,6 +26,25 @@ def label_stream(
     return stream_table(spark, data_dir, "ground_truth", GROUND_TRUTH_COLUMNS, files_per_batch)
 
 
+def label_file_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A ``label_stream`` from a folder of JSON lines, such as those of a replay.
+
+    A line is dated by its file, so a later file corrects an earlier one. Lines that aren't JSON, or
+    whose id isn't an integer, can belong to no event and are left out.
+    """
+    reader = spark.readStream.schema(LABEL_LINE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    columns = named(
+        event_id="try_cast(eventId AS bigint)",
+        ground_truth_data="groundTruthData",
+        labeled_at="_metadata.file_modification_time",
+    )
+    return reader.json(folder).select(*columns).where("event_id IS NOT NULL")
+
+
 def job_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The records of batch scoring jobs as a stream."""
     return stream_table(spark, data_dir, "scoring_job", SCORING_JOB_COLUMNS, files_per_batch)

@@ -9,7 +9,7 @@ from caretier.operators import baseline, events, live_checks
 from caretier.operators.live_checks import DEFAULT_LAYOUT, RequestLayout
 from caretier.sources import files
 from caretier.sources.formats import save_parquet
-from caretier.streaming.feeds import capture_stream, label_changes, label_stream
+from caretier.streaming.feeds import capture_stream, label_changes, label_file_stream, label_stream
 from caretier.streaming.monitor import HourlyMonitor
 
 EVENT_COLUMNS = ("event_id", "endpoint_name", "inference_time")
@@ -21,6 +21,8 @@ class ModelWatch:
 
     Each has a subfolder of ``out_dir``. Those that need a baseline are given a function for the
     numeric train rows, and call it on their first start only, so that all hours are judged alike.
+    The JSON lines in a ``label_dir`` take the place of ``ground_truth``. A monitor must keep the
+    source of labels that it first started with.
     """
 
     spark: SparkSession
@@ -28,6 +30,7 @@ class ModelWatch:
     out_dir: str
     files_per_batch: int | None = None
     layout: RequestLayout = DEFAULT_LAYOUT
+    label_dir: str | None = None
 
     def data_quality(self, train: Callable[[], DataFrame]) -> HourlyMonitor:
         """Counts the inputs that are missing or break a constraint of the train split."""
@@ -80,8 +83,12 @@ class ModelWatch:
         if with_facet:
             predictions = live_checks.with_inputs(events.with_features(predictions), self.layout)
             kept.append("in_facet")
-        labels = label_stream(self.spark, self.log_dir, self.files_per_batch)
-        return label_changes(predictions.select(*kept), labels)
+        return label_changes(predictions.select(*kept), self._labels())
+
+    def _labels(self) -> DataFrame:
+        if self.label_dir:
+            return label_file_stream(self.spark, self.label_dir, self.files_per_batch)
+        return label_stream(self.spark, self.log_dir, self.files_per_batch)
 
     def _capture(self) -> DataFrame:
         return capture_stream(self.spark, self.log_dir, self.files_per_batch)

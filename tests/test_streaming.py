@@ -1,5 +1,6 @@
 """The monitors under late, repeated and reordered deliveries, stops and restarts."""
 
+import json
 import random
 import shutil
 from itertools import count
@@ -14,6 +15,7 @@ from caretier.operators.events import unique_events, with_hour
 from caretier.operators.live_checks import RequestLayout
 from caretier.plans.definitions import sql_definition
 from caretier.plans.monitoring import streams
+from caretier.plans.monitoring.requests import replay_payloads
 from caretier.schemas import CLAIMS_TABLES
 from caretier.sources.tables import read_table
 from caretier.streaming import monitor
@@ -143,6 +145,32 @@ def test_a_label_may_come_first_and_be_corrected_days_later(spark, tmp_path):
     assert report.confusion_matrix == [[1, 0, 0], [0, 0, 0], [1, 0, 0]]
 
 
+def test_the_monitors_read_the_label_files_of_a_replay(spark, small_data, tmp_path):
+    out, labels = str(tmp_path / "out"), tmp_path / "out/replay/ground_truth"
+    replay = tuples(replay_payloads(spark, small_data, out), "event_id", "true_risk")
+    truth = {int(event): tier for event, tier in replay}
+    data = write_dataset(tmp_path / "data", endpoint_capture=list(map(request, truth)))
+    right = list(truth.values()).count("Low")
+
+    def quality():
+        report = streams.model_quality_monitor(spark, data, out, label_dir=str(labels))
+        return tuples(report, "labeled_events", "accuracy")
+
+    assert quality() == [(len(truth), pytest.approx(right / len(truth)))]
+    corrected = next(event for event, tier in truth.items() if tier == "High")
+    lines = [{"eventId": key, "groundTruthData": {"data": "Low"}} for key in (str(corrected), "x")]
+    # The cut-off last line is made up for the test.
+    (labels / "later.json").write_text("\n".join([*map(json.dumps, lines), '{"eventId": "1']))
+    assert quality() == [(len(truth), pytest.approx((right + 1) / len(truth)))]
+
+    truth[corrected] = "Low"
+    merged = streams.ground_truth_merge(spark, data, out, label_dir=str(labels))
+    assert dict(tuples(merged, "event_id", "true_risk")) == truth
+    bias = streams.bias_monitor(spark, data, out, label_dir=str(labels))
+    add_rows(tmp_path / "data", "ground_truth", map(label, truth, truth.values()))
+    assert_same_table(bias, run_sql(sql_definition("bias_monitor"), data))
+
+
 def test_late_events_clear_an_alarm_and_leave_other_days_untouched(spark, tmp_path):
     folder, out = tmp_path / "data", tmp_path / "out"
     slow, failed = request(1, latency_ms=30_000), request(2, minutes=5000, status_code=599)
