@@ -31,6 +31,11 @@ class Codebook:
     substring_bits: int
     radius: int = 0
 
+    @property
+    def substring_type(self) -> np.dtype:
+        """The smallest unsigned integer that holds a substring."""
+        return np.min_scalar_type((1 << self.substring_bits) - 1)
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector (row), its key in each table (column)."""
         tables = self.planes.shape[1] // self.substring_bits

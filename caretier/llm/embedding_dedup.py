@@ -2,6 +2,7 @@
 
 Each hash table (``binary_codes``) is a grouping by one substring of the codes. A task takes one
 bucket, or two parts of a large one, and returns link counts and a spanning forest, never pairs.
+Only the codes go into every table. A vector follows to the buckets in which it has a candidate.
 The vectors of a tight crowd are known to link without being compared, so even a crowd of a third
 of all rows takes time in proportion to its size.
 """
@@ -12,15 +13,16 @@ from operator import add, mul, truediv
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caretier.llm.binary_codes import Codebook, learn_codebook, unit_vectors
-from caretier.llm.common.arrays import as_lists, columns_of
+from caretier.llm.common.arrays import as_lists, columns_of, offsets_of
 from caretier.llm.common.components import connected_components, lowest_reachable, with_component
 from caretier.llm.common.frames import attach, settle
 from caretier.llm.common.tasks import ship_library
 from caretier.llm.common.tiles import meet_in_tiles
+from caretier.llm.common.words import as_binaries, flat_bytes
 from caretier.operators.frames import small_table
 from caretier.runtime import materialize
 
@@ -91,20 +93,30 @@ def _search_tables(
 ) -> DataFrame:
     """Per point and tile: the vectors that it links with there, and the lowest point in reach."""
     ship_library(points.sparkSession)
-    book, radius = points.sparkSession.sparkContext.broadcast(codebook), codebook.radius
+    book = points.sparkSession.sparkContext.broadcast(codebook)
+    vectors = points.drop("label")
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("substrings array<long>, code binary")
     def code_of(embeddings: pa.Array) -> pa.Array:
         codes = book.value.encode(unit_vectors(embeddings, len(book.value.center)))
-        return as_lists(codes.ravel(), np.full(len(codes), codes.shape[1]))
+        lengths, flat = np.full(*codes.shape), codes.ravel()
+        packed = flat.astype(book.value.substring_type)
+        both = as_lists(flat, lengths), as_binaries(packed, packed.itemsize * offsets_of(lengths))
+        return pa.StructArray.from_arrays(both, ["substrings", "code"])
+
+    def with_candidates(tile: pa.Table) -> pa.Table:
+        return tile.take(np.flatnonzero(np.bincount(np.append(*_retrieve(tile, book.value)))))
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, book.value, min_cosine)
 
     def search(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.repartition(*_TILE).groupBy(*_TILE)
-        return grouped.applyInArrow(lambda tile: _search_tile(tile, radius, min_cosine), _FINDINGS)
+        hopeful = _by_tile(tiles).applyInArrow(with_candidates, tiles.schema)
+        return _by_tile(hopeful.join(vectors, "point")).applyInArrow(rerank, _FINDINGS)
 
     one_tile = dict.fromkeys(["part", "low", "high"], F.lit(0))
-    coded = points.withColumns({"code": code_of("embedding"), "width": F.size("embedding")})
-    coded = materialize(coded)
+    coded = points.withColumns({"coded": code_of("embedding"), "width": F.size("embedding")})
+    coded = materialize(coded.select("point", "label", "width", "coded.*"))
     sizes = _entries(coded).groupBy(*_BUCKET).agg(F.count("*").alias("crowd"))
     crowds = materialize(sizes.where(F.col("crowd") > per_part))
     if crowds.isEmpty():
@@ -112,10 +124,10 @@ def _search_tables(
 
     home = F.max(F.struct("crowd", *_BUCKET)).alias("home")
     homes = _entries(coded).join(crowds, _BUCKET).groupBy("point")
-    homes = homes.agg(home, F.collect_list("table").alias("crowded_tables"))
-    coded = materialize(coded.join(homes, "point", "left"))
-    cliques = materialize(_cliques(coded.where(F.col("home").isNotNull()), min_cosine))
-    coded = coded.drop("home").join(cliques.drop("linked"), "point", "left")
+    homes = materialize(homes.agg(home, F.collect_list("table").alias("crowded_tables")))
+    cliques = materialize(_cliques(materialize(vectors.join(homes, "point")), min_cosine))
+    coded = coded.join(homes.drop("home"), "point", "left")
+    coded = coded.join(cliques.drop("linked"), "point", "left")
     entries = _entries(materialize(coded.withColumn("root", F.coalesce("root", "point"))))
     in_crowd = F.array_contains("crowded_tables", F.col("table")).eqNullSafe(True)
     whole, crowded = (entries.where(rows).drop("crowded_tables") for rows in (~in_crowd, in_crowd))
@@ -124,7 +136,12 @@ def _search_tables(
 
 
 def _entries(coded: DataFrame) -> DataFrame:
-    return coded.select("*", F.posexplode("code").alias("table", "substring"))
+    entry = F.posexplode("substrings").alias("table", "substring")
+    return coded.select("*", entry).drop("substrings")
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return rows.repartition(*_TILE).groupBy(*_TILE)
 
 
 def _cliques(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -155,13 +172,12 @@ def _cliques(members: DataFrame, min_cosine: float) -> DataFrame:
     return attach(inside, totals, "home").select("point", linked, "root")
 
 
-def _search_tile(tile: pa.Table, radius: int, min_cosine: float) -> pa.Table:
+def _search_tile(tile: pa.Table, book: Codebook, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("point")
     points, copies = columns_of(tile, "point", "copies")
-    left, right = _retrieve(tile, radius)
-    involved, (rows, columns) = _renumber(left, right)
-    vectors = unit_vectors(tile["embedding"])[involved]
-    close = (vectors @ vectors.T)[rows, columns] >= min_cosine
+    left, right = _retrieve(tile, book)
+    vectors = unit_vectors(tile["embedding"])
+    close = (vectors @ vectors.T)[left, right] >= min_cosine
     left, right = left[close], right[close]
     linked = np.zeros(len(points), np.int64)
     np.add.at(linked, np.append(left, right), copies[np.append(right, left)])
@@ -169,24 +185,15 @@ def _search_tile(tile: pa.Table, radius: int, min_cosine: float) -> pa.Table:
     return pa.table({"point": points, "linked": linked, "root": roots}).filter(linked > 0)
 
 
-def _retrieve(tile: pa.Table, radius: int) -> tuple[np.ndarray, ...]:
+def _retrieve(tile: pa.Table, book: Codebook) -> tuple[np.ndarray, ...]:
     """The pairs within the Hamming radius that no clique, earlier table or other tile has."""
     parts, cliques, low, high, table = columns_of(tile, "part", "root", "low", "high", "table")
     wanted = np.triu(cliques[:, None] != cliques) & ((parts[:, None] != parts) | (low == high))
     distances = np.zeros(wanted.shape, np.uint16)
-    for number, differing in enumerate(_substring_distances(tile["code"])):
+    content, _ = flat_bytes(tile["code"].combine_chunks())
+    for number, substrings in enumerate(content.view(book.substring_type).reshape(len(tile), -1).T):
+        differing = np.bitwise_count(substrings[:, None] ^ substrings)
         distances += differing
         if number < table[0]:
             wanted &= differing > 0
-    return np.nonzero(wanted & (distances <= radius))
-
-
-def _substring_distances(codes: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    for substrings in codes.combine_chunks().flatten().to_numpy().reshape(len(codes), -1).T:
-        yield np.bitwise_count(substrings[:, None] ^ substrings)
-
-
-def _renumber(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that occur in some pair, and the pairs as positions among those."""
-    occurs = np.bincount(np.append(left, right)) > 0
-    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[np.stack([left, right])]
+    return np.nonzero(wanted & (distances <= book.radius))
