@@ -385,3 +385,22 @@ def test_the_whole_job_stops_at_a_failed_check_when_strict(spark, small_data, tm
     assert sorted(path.name for path in tmp_path.iterdir()) == ["progress", "raw_validation_gate"]
     with pytest.raises(ValueError, match="use another folder"):
         end_to_end.claims_to_worklist(spark, small_data, str(tmp_path), learner=TINY)
+
+
+def test_a_large_forest_shares_its_trees_among_fits_that_each_see_all_rows(spark):
+    tier = "int(id % 3) AS label_index"
+    inputs = "array(double(id % 3 + id % 5), double(id % 7)) AS features"
+    rows = spark.range(9000).selectExpr("id AS person_id", tier, inputs)
+    learner = Forest(trees=5, max_depth=2)
+    examples = Examples.of(rows, learner.task_cost, learner.most_tasks)
+    groves = learner.fit(examples)
+    assert examples.rows.rdd.getNumPartitions() == 4
+    assert [grove.getNumTrees for grove in groves] == [3, 2]
+    assert [grove.summary.predictions.count() for grove in groves] == [9000, 9000]
+
+    model = RiskModel(learner, Encoding({}), groves)
+    member = model.score_vectors(rows.where("person_id = 3")).first()
+    trees = [tree for grove in groves for tree in grove.trees]
+    votes = [tuple(tree.predictProbability(Vectors.dense(member.features))) for tree in trees]
+    assert len(set(votes)) == 5
+    assert [member[name] for name in PROBABILITIES] == pytest.approx(np.mean(votes, axis=0))
