@@ -404,3 +404,17 @@ def test_a_large_forest_shares_its_trees_among_fits_that_each_see_all_rows(spark
     votes = [tuple(tree.predictProbability(Vectors.dense(member.features))) for tree in trees]
     assert len(set(votes)) == 5
     assert [member[name] for name in PROBABILITIES] == pytest.approx(np.mean(votes, axis=0))
+
+
+def test_boosting_takes_few_tasks_for_each_of_its_many_passes(spark):
+    rows = spark.range(90_000).selectExpr("id person_id", "0 label_index", "array(1D) features")
+    examples = Examples.of(rows, Boosted.task_cost)
+    assert (examples.rows.rdd.getNumPartitions(), examples.rows.count()) == (2, 90_000)
+
+
+def test_a_few_held_out_rows_are_scored_in_one_task(spark, table, tmp_path):
+    run = Run.under(spark, str(tmp_path), "run").train(table.repartition(12), TINY)
+    for split in ("validation", "test"):
+        assert len(list(tmp_path.glob(f"runs/run/{split}_predictions/*.csv"))) == 1
+        expected = tuples(table.where(table.split == split), "person_id", "risk_class")
+        assert tuples(run.predictions(split), "person_id", "y_true") == expected
