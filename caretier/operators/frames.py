@@ -13,6 +13,8 @@ Tables = Mapping[str, DataFrame]
 
 MAX_BROADCAST_ROWS = 200_000
 
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
 
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
@@ -36,6 +38,22 @@ def row_count(frame: DataFrame) -> Column:
     return frame.groupBy().count().scalar()
 
 
+def value_blocks(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys`` and ``block`` of values, the ``count`` of rows and their ``different`` values.
+
+    Whole numbers lie in blocks of 64 neighbours with a bit for each, so the count is exact and a
+    run of ids is shuffled as one row. Any other value is a block of its own, and so is null, which
+    has no different values.
+    """
+    value = F.col(f"`{column}`")
+    block, different = value, F.sign(F.count(value)).cast("int")
+    if dict(rows.dtypes)[column] in WHOLE_NUMBERS:
+        block = F.shiftright(value.cast("bigint"), 6)
+        different = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int(`{column}` & 63)))), 0)")
+    figures = F.count("*").alias("count"), different.alias("different")
+    return rows.groupBy(*keys, block.alias("block")).agg(*figures)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``frame``, computed and marked for broadcast if it has at most ``max_rows`` narrow rows.
 

@@ -1,5 +1,6 @@
 """Sizes, missing cells, distinct values and date formats of any set of tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,14 @@ from pyspark.sql import functions as F
 
 from caretier.functions.dates import parse_date, year_text
 from caretier.functions.sql import named, quoted, rows_of
-from caretier.operators.frames import Tables, small_table, stack, top_rows
+from caretier.operators.frames import (
+    WHOLE_NUMBERS,
+    Tables,
+    small_table,
+    stack,
+    top_rows,
+    value_blocks,
+)
 from caretier.operators.validation import FULL_EXPORT_ROWS, RowRanges
 
 ColumnsByTable = Mapping[str, Sequence[str]]
@@ -15,6 +23,9 @@ ColumnsByTable = Mapping[str, Sequence[str]]
 # 2^14 registers give a HyperLogLog sketch a standard error of about 0.8%.
 SKETCH_REGISTER_BITS = 14
 
+# SQL that gives each value of these types a whole number of its own.
+AS_NUMBER = {**dict.fromkeys(WHOLE_NUMBERS, "bigint({})"), "date": "bigint(unix_date({}))"}
+
 
 def inventory(
     tables: Tables, expected_rows: RowRanges = FULL_EXPORT_ROWS, sizes: DataFrame | None = None
@@ -96,37 +107,44 @@ def most_missing_columns(tables: Tables, size: int = 20, above_percent: int = 20
     return top_rows(incomplete, order, size, "missing_rank")
 
 
-def _cells(tables: Tables, columns: ColumnsByTable) -> tuple[DataFrame, DataFrame]:
-    """Every cell of ``columns`` as text under a column number, and the list of those columns.
+def _cells(
+    tables: Tables, columns: ColumnsByTable, as_number: Mapping[str, str]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Every cell of ``columns`` under a column number, and the list of those columns.
 
-    All tables then share one aggregate, and its shuffle carries a number instead of two names.
+    ``as_number`` has SQL for the types whose cells become numbers; the others become text. There
+    is one frame for each of the two forms that occurs. All tables then share its aggregate, and
+    the shuffle carries a number instead of two names.
     """
-    listed, parts = [], []
+    listed, parts = [], defaultdict(list)
     for name, chosen in columns.items():
-        kinds = dict(tables[name].dtypes)
-        numbered = list(enumerate(chosen, start=len(listed)))
-        listed += [(number, name, column, kinds[column] == "string") for number, column in numbered]
-        cells = [(str(number), f"string(`{column}`)") for number, column in numbered]
-        parts.append(tables[name].select(rows_of(["column_number", "cell"], cells)))
+        kinds, by_form = dict(tables[name].dtypes), defaultdict(dict)
+        for number, column in enumerate(chosen, start=len(listed)):
+            kind = kinds[column]
+            listed.append((number, name, column, kind == "string"))
+            cell = as_number.get(kind, "string({})").format(f"`{column}`")
+            by_form[kind in as_number][str(number)] = cell
+        for form, cells in by_form.items():
+            long = tables[name].select(*named(**cells)).unpivot([], list(cells), "number", "cell")
+            parts[form].append(long.selectExpr("int(number) AS column_number", "cell"))
+    frames = [stack(of_form) for of_form in parts.values()]
     schema = "column_number int, table_name string, column_name string, is_text boolean"
-    return stack(parts), small_table(parts[0].sparkSession, listed, schema)
+    return frames, small_table(frames[0].sparkSession, listed, schema)
 
 
 def column_statistics(tables: Tables, columns: ColumnsByTable | None = None) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, summed characters of each column."""
-    cells, listed = _cells(tables, columns or {name: tables[name].columns for name in tables})
-    totals = (
-        cells.groupBy("column_number", "cell")
-        .count()
-        .groupBy("column_number")
-        .agg(
-            *named(
-                size="sum(count)",
-                empty="sum(if(cell IS NULL, count, 0))",
-                different="count(cell)",
-                characters="sum(count * length(cell))",
-            )
-        )
+    columns = columns or {name: tables[name].columns for name in tables}
+    frames, listed = _cells(tables, columns, AS_NUMBER)
+    figures = named(
+        size="sum(count)",
+        empty="sum(if(block IS NULL, count, 0))",
+        different="sum(different)",
+        characters="sum(count * length(block))",
+    )
+    totals = stack(
+        value_blocks(cells, "cell", ["column_number"]).groupBy("column_number").agg(*figures)
+        for cells in frames
     )
     return listed.join(totals, "column_number", "left").select(
         "table_name",
@@ -166,7 +184,7 @@ def date_groups(tables: Tables) -> DataFrame:
         name: [column for column in table.columns if column.endswith("_date")]
         for name, table in tables.items()
     }
-    cells, listed = _cells(tables, {name: chosen for name, chosen in dated.items() if chosen})
+    (cells,), listed = _cells(tables, dated, as_number={})
     unparsed = F.expr("if(cell IS NULL, 'missing', 'unreadable')")
     groups = (
         cells.groupBy("column_number", "cell")

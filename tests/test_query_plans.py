@@ -10,8 +10,9 @@ from caretier.functions.dates import parse_date
 from caretier.operators.baseline import distribution_steps
 from caretier.operators.class_profile import first_members
 from caretier.operators.features import OUTCOME_COUNTS, condition_counts, with_counts
-from caretier.operators.frames import broadcast_if_small
+from caretier.operators.frames import broadcast_if_small, small_table
 from caretier.operators.live_checks import count_by_step
+from caretier.operators.table_profile import column_statistics
 from caretier.plans.datasets.members import feature_integrity
 from caretier.plans.inputs import member_rows, run_scores
 from caretier.plans.monitoring.requests import request_payload_convert
@@ -140,3 +141,20 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, plan_of, size, broadca
     joined = spark.range(10).join(side, "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
     assert tuples(joined) == [(number, 2 * number) for number in range(size)]
+
+
+def test_column_statistics_count_numbers_and_dates_exactly_without_making_text(spark, plan_of):
+    numbers = [None, None, 0, 0, 1, 31, 32, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63)]
+    table = small_table(spark, zip(numbers), "id bigint").selectExpr(
+        "id", "date_from_unix_date(int(id % 2)) AS day", "string(id % 2) AS code"
+    )
+    statistics = column_statistics({"full": table, "empty": table.limit(0)})
+    assert "partial_bit_or" in plan_of(statistics)
+    assert tuples(statistics) == [
+        ("empty", "code", 0, 0, 0, 0),
+        ("empty", "day", 0, 0, 0, None),
+        ("empty", "id", 0, 0, 0, None),
+        ("full", "code", 14, 2, 3, 14),
+        ("full", "day", 14, 2, 3, None),
+        ("full", "id", 14, 2, 11, None),
+    ]
