@@ -5,22 +5,25 @@ differ. File contents stream from store to store and never enter a row.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretier.functions.sql import named, quoted
-from caretier.operators.frames import stack
+from caretier.functions.sql import named
 from caretier.runtime import materialize
 from caretier.sources import files
 from caretier.sources.exports import MANIFEST, current_paths
-from caretier.sources.formats import read_csv
 from caretier.sources.tables import list_files
 
+# A record must fit into one block.
+CSV_BLOCK_BYTES = 8 << 20
+
 
 def _list_files(spark: SparkSession, root: str, entries: Iterable[str]) -> DataFrame:
     """The ``file`` names, relative to ``root``, and ``bytes`` of all files under ``entries``."""
@@ -35,11 +38,13 @@ def _list_current(spark: SparkSession, root: str, entries: Iterable[str]) -> Dat
     return list_files(spark, root, paths).select("file", "bytes")
 
 
+def _arrow_uri(root: str) -> str:
+    return quote(root.replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def _copy_stale(listed: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Pass the rows through, copying each ``stale`` file on the way."""
-    source_uri, target_uri = (
-        quote(root.replace("s3a://", "s3://", 1), safe=":/@") for root in (source_root, target_root)
-    )
+    source_uri, target_uri = _arrow_uri(source_root), _arrow_uri(target_root)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, source_path = pyarrow.fs.FileSystem.from_uri(source_uri)
@@ -111,17 +116,47 @@ def landed_sizes(spark: SparkSession, raw_dir: str, entries: Mapping[str, str])
 
 
 def landed_records(spark: SparkSession, raw_dir: str, entries: Mapping[str, str]) -> DataFrame:
-    """The ``landed_rows`` of each table: the CSV records of its files, less a header for each."""
-    any_columns = {"header": "false", "mode": "PERMISSIVE"}
-    paths = {table: current_paths(spark, raw_dir, entry) for table, entry in entries.items()}
-    records = stack(
-        read_csv(spark, paths[table], "first string", **any_columns).selectExpr(
-            f"{quoted(table)} AS table_name", "_metadata.file_path"
-        )
-        for table in entries
-    )
-    per_file = records.groupBy("table_name", "file_path").count()
-    return per_file.groupBy("table_name").agg(*named(landed_rows="sum(count - 1)"))
+    """The ``landed_rows`` of each table: the CSV records of its files, less a header for each.
+
+    Executors unpack and parse every file to its end, block by block, without making rows of it.
+    """
+    root = files.qualified(spark, raw_dir)
+    uri = _arrow_uri(root)
+
+    def count_records(content: pa.NativeFile) -> int:
+        """The records of a CSV stream after its header, however many fields each of them has."""
+        ragged = count()
+
+        def note_ragged(_: pyarrow.csv.InvalidRow) -> str:
+            next(ragged)
+            return "skip"
+
+        try:
+            blocks = pyarrow.csv.open_csv(
+                content,
+                pyarrow.csv.ReadOptions(
+                    use_threads=False, block_size=CSV_BLOCK_BYTES, autogenerate_column_names=True
+                ),
+                pyarrow.csv.ParseOptions(newlines_in_values=True, invalid_row_handler=note_ragged),
+                pyarrow.csv.ConvertOptions(include_columns=["f0"], column_types={"f0": "binary"}),
+            )
+        except pa.ArrowInvalid as error:
+            if "Empty CSV file" in str(error):
+                return 0
+            raise
+        return sum(block.num_rows for block in blocks) + next(ragged) - 1
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for file in batch["file"].to_pylist():
+                with store.open_input_stream(f"{path}/{file}") as content:
+                    yield pa.record_batch({"file": [file], "records": [count_records(content)]})
+
+    listed = _list_current(spark, root, entries.values()).select("file")
+    dealt = listed.repartition(spark.sparkContext.defaultParallelism)
+    counted = dealt.mapInArrow(measure, "file string, records bigint")
+    return _by_table(counted, entries, landed_rows="sum(records)")
 
 
 def _by_table(listed: DataFrame, entries: Mapping[str, str], **aggregates: str) -> DataFrame:

@@ -121,3 +121,16 @@ def test_an_export_with_renamed_or_fewer_files_replaces_the_landed_one(spark, tm
         assert tuples(read_export(spark, raw, "plain", required=[])["person"]) == members
         assert (landed.surplus_files, landed.landed_rows) == (surplus, len(members))
         assert landed.landed_bytes == landed.export_bytes
+
+
+def test_records_are_counted_without_becoming_rows(spark, tmp_path, capsys):
+    ragged = [[1], [2, "two\nlines", "extra"], *enumerate(DIRECTIONS * 400)]
+    write_csv(tmp_path / "CDM_NOTE.csv.bz2/a.csv.gz", ["id", "text"], ragged)
+    write_csv(tmp_path / "CDM_NOTE.csv.bz2/b.csv.bz2", ["id", "text"], [])
+    (tmp_path / "CDM_DEATH.csv.bz2").write_bytes(bz2.compress(b""))
+    (tmp_path / "CDM_PERSON.csv.bz2").write_bytes(bz2.compress(b'id,height\r\n1,5"\r\n\r\n2,6'))
+    measured = measure_export(spark, str(tmp_path), "prefixed")
+    measured.explain()
+    assert "FileScan csv" not in capsys.readouterr().out
+    counts = tuples(measured, "table_name", "landed_rows")
+    assert counts == [("death", 0), ("note", 4002), ("person", 2)]
