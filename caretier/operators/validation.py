@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from caretier.errors import ChecksFailed
 from caretier.functions.sql import named, quoted, rows_of
-from caretier.operators.frames import Tables, stack
+from caretier.operators.frames import Tables, stack, value_blocks
 
 RowRanges = Mapping[str, tuple[int, int]]
 
@@ -56,8 +56,10 @@ def _size_and_key_checks(name: str, table: DataFrame, expected_rows: RowRanges)
         checks.append(_check("expected_row_count", name, "size", plausible, detail))
     key = IRREGULAR_KEYS.get(name, f"{name}_id")
     if key in table.columns:
-        figures = named(size="coalesce(sum(count), 0)", surplus="coalesce(sum(count - 1), 0)")
-        totals = table.groupBy(key).count().agg(*figures)
+        # Rows without a key repeat each other.
+        surplus = "coalesce(sum(count - greatest(different, 1)), 0)"
+        figures = named(size="coalesce(sum(count), 0)", surplus=surplus)
+        totals = value_blocks(table, key).agg(*figures)
         detail = f" rows repeat a {key}"
         checks.append(_check("primary_key_unique", name, "surplus", "surplus = 0", detail))
     else:

@@ -10,9 +10,10 @@ from caretier.functions.dates import parse_date
 from caretier.operators.baseline import distribution_steps
 from caretier.operators.class_profile import first_members
 from caretier.operators.features import OUTCOME_COUNTS, condition_counts, with_counts
-from caretier.operators.frames import broadcast_if_small, small_table
+from caretier.operators.frames import broadcast_if_small, small_table, value_blocks
 from caretier.operators.live_checks import count_by_step
 from caretier.operators.table_profile import column_statistics
+from caretier.operators.validation import validate_claims
 from caretier.plans.datasets.members import feature_integrity
 from caretier.plans.inputs import member_rows, run_scores
 from caretier.plans.monitoring.requests import request_payload_convert
@@ -158,3 +159,14 @@ def test_column_statistics_count_numbers_and_dates_exactly_without_making_text(s
         ("full", "day", 14, 2, 3, None),
         ("full", "id", 14, 2, 11, None),
     ]
+
+
+def test_the_key_check_shuffles_blocks_of_ids_and_finds_every_repeat(spark, plan_of):
+    others = small_table(spark, zip([5, 5, 63, -1, None, None]), "id bigint")
+    person = spark.range(640).union(others).toDF("person_id")
+    assert value_blocks(person, "person_id").count() == 12
+    assert "partial_bit_or" in plan_of(validate_claims({"person": person}))
+    for table in (person, person.selectExpr("string(person_id) AS person_id")):
+        report = validate_claims({"person": table}, expected_rows={})
+        observed = tuples(report, "check_name", "observed")
+        assert observed == [("primary_key_unique", 4), ("row_count>0", 646)]
