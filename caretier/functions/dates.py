@@ -1,5 +1,7 @@
 """Claim dates, coverage spans and UTC time buckets. Columns are given by name."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -9,6 +11,9 @@ from caretier.study import DateWindow
 DAYS_PER_MONTH = 30.4375
 HOUR_SECONDS = 3600
 
+# The days of a window travel with the query plan, so a longer window's dates are parsed instead.
+MAX_LISTED_DAYS = 4_000
+
 
 def _parsed(column: str) -> str:
     text = f"string(`{column}`)"
@@ -21,6 +26,15 @@ def _parsed(column: str) -> str:
         END AS date)"""
 
 
+def _digits(day: date) -> str:
+    return day.isoformat().replace("-", "")
+
+
+def _not_later(text: str, last: date) -> str:
+    # The bound lies just past the last day, as that day's digits may be followed by dashes.
+    return f"{text} < '{int(_digits(last)) + 1:08d}'"
+
+
 def _is_typed(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, DateType)
 
@@ -51,17 +65,24 @@ def maybe_within(frame: DataFrame, column: str, window: DateWindow | None) -> Co
     if window is None or _is_typed(frame, column):
         return within(column, window)
     text = f"string(`{column}`)"
-    first, last = (day.isoformat().replace("-", "") for day in (window.first, window.last))
-    # The bound lies just past the last day, as that day's digits may be followed by dashes.
-    not_later = f"{text} < '{int(last) + 1:08d}'"
+    first, last = _digits(window.first), _digits(window.last)
+    not_later = _not_later(text, window.last)
     return F.expr(f"{not_later} AND replace({text}, '-') BETWEEN '{first}' AND '{last}'")
 
 
 def dated_within(frame: DataFrame, column: str, window: DateWindow | None) -> Column:
-    """A filter for exactly the rows of ``frame`` whose date in ``column`` lies in ``window``."""
+    """A filter for exactly the rows of ``frame`` whose date in ``column`` lies in ``window``.
+
+    Text is looked up among the days of the window, which is several times faster than parsing it.
+    """
     if window is None or _is_typed(frame, column):
         return within(column, window)
-    return maybe_within(frame, column, window) & parse_date(column).isNotNull()
+    length = (window.last - window.first).days + 1
+    if length > MAX_LISTED_DAYS:
+        return maybe_within(frame, column, window) & parse_date(column).isNotNull()
+    text = f"string(`{column}`)"
+    days = ", ".join(f"'{_digits(window.first + timedelta(step))}'" for step in range(length))
+    return F.expr(f"{_not_later(text, window.last)} AND replace({text}, '-') IN ({days})")
 
 
 def span_months(start: str, end: str, window: DateWindow | None = None) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -15,7 +15,9 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA, VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ TASKS_PER_GROVE = 4
 # MLlib adds a task's number to the seed, so seeds that lie close would repeat each other's draws.
 GROVE_SEED_STEP = 1_000_003
 
+# Rotating a row takes the square of its width, which beyond this outweighs the passes it saves.
+MAX_ROTATED_INPUTS = 500
+# An axis is flat if its variance is under this share of the penalty. The same share then bounds
+# the standard deviation of what the axis could add to the log odds.
+FLAT_AXIS_SHARE = 1e-6
+
 
 def _require_depth(depth: int) -> None:
     if not 1 <= depth <= DEEPEST_TREE:
@@ -80,6 +88,11 @@ class Examples:
         """The number of rows."""
         return sum(self.class_sizes)
 
+    @property
+    def width(self) -> int:
+        """The number of inputs in a row."""
+        return len(self.rows.first().vector)
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -106,11 +119,44 @@ class Learner(ABC):
         return {"model": self.kind, "hyperparameters": asdict(self)}
 
 
+def _fit_along_principal_axes(estimator: LogisticRegression, examples: Examples) -> Model:
+    """Solve for uncorrelated inputs, and return the solution as a model of the original ones.
+
+    A rotation changes neither the loss nor the sum of squared weights, so the optimum is the same.
+    Flat axes get no weight, since MLlib would scale their rounding errors up to full inputs.
+    """
+    rotation = PCA(k=examples.width, inputCol="vector", outputCol="rotated")
+    selector = VarianceThresholdSelector(
+        featuresCol="rotated",
+        outputCol="varying",
+        varianceThreshold=FLAT_AXIS_SHARE * estimator.getRegParam(),
+    )
+    projection = Pipeline(stages=[rotation, selector]).fit(examples.rows)
+    axes, varying = projection.stages
+    if not varying.selectedFeatures:
+        return estimator.fit(examples.rows)
+    solved = estimator.fit(projection.transform(examples.rows), {estimator.featuresCol: "varying"})
+    weights = solved.coefficientMatrix.toArray() @ axes.pc.toArray()[:, varying.selectedFeatures].T
+    coefficients = DenseMatrix(*weights.shape, weights.ravel(order="F"))
+    # MLlib makes a model only by fitting. Bounds that meet hand it the solution in no iterations.
+    solution = {
+        estimator.lowerBoundsOnCoefficients: coefficients,
+        estimator.upperBoundsOnCoefficients: coefficients,
+        estimator.lowerBoundsOnIntercepts: solved.interceptVector,
+        estimator.upperBoundsOnIntercepts: solved.interceptVector,
+    }
+    return estimator.fit(examples.rows, solution)
+
+
 @dataclass(frozen=True)
 class Logistic(Learner):
     """Multinomial logistic regression on unscaled inputs.
 
     It minimises the summed log loss plus the squared weights over twice ``inverse_penalty``.
+
+    The counts rise together and the marks of a category add up to 1, so some directions are held
+    by little but the penalty, and a direct fit can take hundreds of passes. Rows that fill more
+    than one task are therefore fitted along their principal axes, which takes a few dozen.
     """
 
     kind = "logistic"
@@ -130,7 +176,10 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return [estimator.fit(examples.rows)]
+        one_class = max(examples.class_sizes) == examples.size
+        if one_class or examples.size <= self.task_cost or examples.width > MAX_ROTATED_INPUTS:
+            return [estimator.fit(examples.rows)]
+        return [_fit_along_principal_axes(estimator, examples)]
 
 
 @dataclass(frozen=True)

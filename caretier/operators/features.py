@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretier.functions.codes import age_band, code_prefix, decode, family_marks
-from caretier.functions.dates import dated_within, maybe_within, read_date, span_months, within
+from caretier.functions.dates import dated_within, maybe_within, read_date, span_months
 from caretier.functions.sql import named
 from caretier.operators.frames import Tables
 from caretier.schemas import MEMBER_FEATURES
@@ -89,9 +89,11 @@ def _mark_windows(
 ) -> DataFrame:
     """Read the days that the windows span and mark each row for both, so one scan serves both."""
     span = window.extended_over(outcome) if window and outcome else window
-    marks = {"counted": within("day", window), "in_outcome": within("day", outcome)}
-    needed = facts.where(maybe_within(facts, date_column, span))
-    return needed.withColumn("day", read_date(facts, date_column)).withColumns(marks)
+    marks = {
+        "counted": dated_within(facts, date_column, window),
+        "in_outcome": dated_within(facts, date_column, outcome),
+    }
+    return facts.where(maybe_within(facts, date_column, span)).withColumns(marks)
 
 
 def visit_counts(

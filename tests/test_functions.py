@@ -4,6 +4,7 @@ import json
 import random
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -66,6 +67,26 @@ def test_dates_are_parsed_and_filtered_like_python(spark, texts):
     assert [text for (text,) in kept.collect()] == in_2008
 
 
+@pytest.mark.parametrize(
+    "window",
+    [
+        DateWindow(date(2008, 2, 29), date(2008, 2, 29)),
+        DateWindow(date(2008, 2, 15), date(2009, 3, 9)),
+        DateWindow.years(1900, 2008),
+    ],
+    ids=str,
+)
+def test_a_window_of_any_length_keeps_exactly_its_days(spark, window):
+    forms = ("{}-{:02}-{:02}", "{}{:02}{:02}", "-{}{:02}-{:02}-", "{}-{}-{}")
+    days = product(range(2007, 2011), range(14), range(33))
+    texts = [*DATES, *(form.format(*day) for day in days for form in forms)]
+    rows = small_table(spark, zip(texts), f"{VALUE} string")
+    kept = rows.where(dated_within(rows, VALUE, window))
+    dated = zip(texts, map(python_date, texts))
+    expected = [text for text, day in dated if day and window.first <= day <= window.last]
+    assert [text for (text,) in kept.collect()] == expected
+
+
 @pytest.mark.parametrize(
     ("start", "end", "months", "months_in_2008"),
     [

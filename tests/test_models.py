@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from caretier.errors import ChecksFailed
@@ -418,3 +419,72 @@ def test_a_few_held_out_rows_are_scored_in_one_task(spark, table, tmp_path):
         assert len(list(tmp_path.glob(f"runs/run/{split}_predictions/*.csv"))) == 1
         expected = tuples(table.where(table.split == split), "person_id", "risk_class")
         assert tuples(run.predictions(split), "person_id", "y_true") == expected
+
+
+def correlated_members(spark, size):
+    """Made-up encoded rows: counts that rise together, their total, a constant and two categories.
+
+    Member 0 is the only one at the last level of the second category.
+    """
+    random = np.random.default_rng(7)
+    need = random.gamma(2, size=size)
+    counts = random.poisson(np.outer(need, [0.2, 1, 3, 8, 20, 40]))
+    bands, states = random.integers(4, size=size), random.geometric(0.2, size).clip(max=19) - 1
+    states[0] = 19
+    inputs = [counts, counts.sum(axis=1), np.full(size, 12), np.eye(4)[bands], np.eye(20)[states]]
+    tiers = np.digitize(need + bands / 5 + random.logistic(0, 0.5, size), [1.5, 2.8])
+    rows = zip(range(size), tiers.tolist(), np.column_stack(inputs).tolist())
+    return small_table(spark, rows, "person_id bigint, label_index int, features array<double>")
+
+
+def assert_penalised_optimum(model, rows):
+    scored = model.score_vectors(rows).toPandas()
+    errors = scored[PROBABILITIES].to_numpy() - np.eye(3)[scored.label_index]
+    inputs = np.stack(scored.features)
+    penalty = model.parts[0].coefficientMatrix.toArray() / model.learner.inverse_penalty
+    assert np.abs((errors.T @ inputs + penalty) / np.linalg.norm(inputs, axis=0)).max() < 1e-3
+    assert np.abs(errors.mean(axis=0)).max() < 1e-5
+
+
+@pytest.mark.parametrize("size", [5_000, 50_000])
+def test_the_logistic_fit_takes_few_passes_however_many_rows(spark, monkeypatch, size):
+    iterations, fit = [], LogisticRegression.fit
+
+    def counted(*arguments):
+        part = fit(*arguments)
+        iterations.append(part.summary.totalIterations)
+        return part
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    rows = correlated_members(spark, size)
+    parts = Logistic().fit(Examples.of(rows, Logistic.task_cost))
+    assert 0 < sum(iterations) <= 50
+    assert_penalised_optimum(RiskModel(Logistic(), Encoding({}), parts), rows)
+
+
+@pytest.mark.parametrize(
+    ("tier", "inputs"),
+    [
+        ("least(label_index, 1)", "features"),
+        ("1", "features"),
+        ("label_index", "array(12D, 1D)"),
+        ("label_index", "transform(features, (x, i) -> if(person_id = 1 AND i < 7, 1e4 * x, x))"),
+    ],
+    ids=["two classes", "one class", "equal inputs", "catch-all member"],
+)
+def test_a_large_logistic_fit_is_the_optimum_on_lopsided_rows(spark, tier, inputs):
+    columns = ("person_id", f"{tier} AS label_index", f"{inputs} AS features")
+    rows = correlated_members(spark, 5_000).selectExpr(*columns)
+    learner = Logistic(inverse_penalty=4)
+    parts = learner.fit(Examples.of(rows, learner.task_cost))
+    assert_penalised_optimum(RiskModel(learner, Encoding({}), parts), rows)
+
+
+def test_a_large_logistic_model_scores_the_same_when_reloaded(spark, table, tmp_path):
+    enlarged = table.replace("production", "train", "split")
+    run = Run.under(spark, str(tmp_path), "run").train(enlarged, Logistic())
+    assert run.metrics().first().n_train > Logistic.task_cost
+    model, columns = run.model(), ("person_id", *PROBABILITIES)
+    scored = model.score(table.where("split = 'test'"))
+    assert tuples(scored, *columns) == tuples(run.predictions(), *columns)
+    assert_penalised_optimum(model, model.encoding.encode(enlarged.where("split = 'train'")))

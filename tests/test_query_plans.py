@@ -106,6 +106,16 @@ def test_both_ends_of_the_windows_in_use_reach_typed_scans(
         assert f"GreaterThanOrEqual({day},{first_day}), LessThanOrEqual({day},2010-12-31)" in plan
 
 
+def test_claims_are_placed_in_their_windows_without_parsing_dates(spark, small_data, plan_of):
+    names = ("visit_occurrence", "drug_era", "drug_exposure", "procedure_occurrence")
+    tables = {name: read_table(spark, small_data, name) for name in names}
+    counts = (*OUTCOME_COUNTS, "total_visits", "drug_eras", "drug_exposures", "procedures")
+    members, study = spark.range(5).toDF("person_id"), DEFAULT_STUDY
+    plan = plan_of(with_counts(members, tables, counts, study.history, study.outcome))
+    assert plan.count("FileScan") == 4
+    assert not re.search("RLIKE|as date", plan)
+
+
 def test_the_raw_profile_reads_each_large_table_at_most_three_times(spark, small_data, monkeypatch):
     plans = []
 
